@@ -35,7 +35,7 @@ def dotted(key: Column | str) -> Column:
     value = F.col(key) if isinstance(key, str) else key
     return F.concat_ws(
         ".",
-        *[F.bitwise_and(F.shiftright(value, shift), F.lit(255)).cast("string") for shift in (24, 16, 8, 0)],
+        *[F.shiftright(value, shift).bitwiseAND(F.lit(255)).cast("string") for shift in (24, 16, 8, 0)],
     )
 
 

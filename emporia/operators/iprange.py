@@ -13,13 +13,15 @@ per address.
 from __future__ import annotations
 
 import heapq
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.functions.ip import BUCKET_BITS, dotted, ip_bucket, ip_key
-from emporia.operators.lookups import broadcast_if_small
+from emporia.functions.ip import dotted, ip_bucket, ip_key
+from emporia.operators.lookups import small_enough
 
 # Labels of the range table (the IP database's own conventions): the network
 # placeholder, what it stands for, and the labels of an address not found.
@@ -29,7 +31,6 @@ UNKNOWN_COUNTRY = "未知国家"
 UNKNOWN_AREA = "未知地区"
 
 _ASCII_SPACE = "[ \\t\\n\\r\\f\\u000B]"
-BLOCK = 1 << BUCKET_BITS
 
 
 def clean_ip_ranges(ranges: DataFrame) -> DataFrame:
@@ -98,23 +99,29 @@ def ip_range_overlaps(ranges: DataFrame) -> DataFrame:
     return pairs.unionByName(inverted)
 
 
-TILE_SCHEMA = "block BIGINT, lo BIGINT, hi BIGINT, country STRING, area STRING"
+TILE_SCHEMA = "zone BIGINT, lo BIGINT, hi BIGINT, country STRING, area STRING"
 
+# Tiles are computed per zone of 2^24 addresses (a /8): at most 256 groups,
+# each holding only the ranges that touch it.
+ZONE_BITS = 24
 
-def _tile_block(block_ranges: pd.DataFrame) -> pd.DataFrame:
-    """Disjoint tiles of one /16 block; each address maps to the containing range
-    with the greatest beginIp."""
-    block = int(block_ranges["block"].iloc[0])
-    start, stop = block * BLOCK, block * BLOCK + BLOCK - 1
-    lo = block_ranges["beginIp"].clip(lower=start).to_numpy()
-    hi = block_ranges["endIp"].clip(upper=stop).to_numpy()
-    begin = block_ranges["beginIp"].to_numpy()
-    country = block_ranges["country"].to_numpy()
-    area = block_ranges["area"].to_numpy()
+
+def _tile_zone(zone_ranges: pd.DataFrame) -> pd.DataFrame:
+    """Disjoint tiles of one zone; each address maps to the containing range
+    with the greatest beginIp.  A sweep over the range ends with a heap of the
+    ranges started so far, ordered by beginIp."""
+    zone = int(zone_ranges["zone"].iloc[0])
+    start, stop = zone << ZONE_BITS, ((zone + 1) << ZONE_BITS) - 1
+    lo = zone_ranges["beginIp"].clip(lower=start).to_numpy()
+    hi = zone_ranges["endIp"].clip(upper=stop).to_numpy()
+    begin = zone_ranges["beginIp"].to_numpy()
+    country = zone_ranges["country"].to_numpy()
+    area = zone_ranges["area"].to_numpy()
     points = sorted(set(lo.tolist()) | {h + 1 for h in hi.tolist() if h < stop})
     order = sorted(range(len(lo)), key=lambda i: lo[i])
-    active: list[tuple[int, int]] = []  # (-beginIp, index) of ranges started so far
-    out, pushed = [], 0
+    active: list[tuple[int, int]] = []
+    out: list[list[int]] = []
+    pushed = 0
     for j, p in enumerate(points):
         while pushed < len(order) and lo[order[pushed]] <= p:
             i = order[pushed]
@@ -126,36 +133,60 @@ def _tile_block(block_ranges: pd.DataFrame) -> pd.DataFrame:
             continue
         i = active[0][1]
         end = (points[j + 1] - 1) if j + 1 < len(points) else stop
-        if out and out[-1][4] == i and out[-1][2] == p - 1:
-            out[-1][2] = end
+        if out and out[-1][2] == i and out[-1][1] == p - 1:
+            out[-1][1] = end
         else:
-            out.append([block, p, end, None, i])
-    rows = [(b, s, e, country[i], area[i]) for b, s, e, _, i in out]
-    return pd.DataFrame(rows, columns=["block", "lo", "hi", "country", "area"])
+            out.append([p, end, i])
+    rows = [(zone, s, e, country[i], area[i]) for s, e, i in out]
+    return pd.DataFrame(rows, columns=["zone", "lo", "hi", "country", "area"])
+
+
+# The tiling function travels with each task by value, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
+def has_overlaps(ranges: DataFrame) -> bool:
+    """True when two ranges share an address (a cheap check on the range table)."""
+    return ip_range_overlaps(ranges).filter(F.col("otherBeginIp").isNotNull()).limit(1).count() > 0
 
-def location_tiles(ranges: DataFrame) -> DataFrame:
-    """Cleaned ranges cut into disjoint tiles keyed by /16 block.
 
-    Each block is tiled by one pandas task (a block holds at most 65,536
-    addresses, so a group is bounded); the blocks are spread over the cluster.
+def location_tiles(ranges: DataFrame, disjoint: bool | None = None) -> DataFrame:
+    """Cleaned ranges cut into disjoint tiles, keyed by the /16 blocks they cover.
+
+    Disjoint ranges are their own tiles.  Otherwise the tiles of each /8 zone
+    come from one pandas sweep.  ``disjoint=None`` checks the table first.  A
+    tile spanning several /16 blocks is listed once per block so that the
+    lookup can join on the block; at most one tile contains an address.
     """
-    return (
-        _blocks(clean_ip_ranges(ranges))
-        .groupBy("block")
-        .applyInPandas(_tile_block, schema=TILE_SCHEMA)
+    valid = clean_ip_ranges(ranges).filter(F.col("beginIp") <= F.col("endIp"))
+    if disjoint is None:
+        disjoint = not has_overlaps(ranges)
+    if disjoint:
+        tiles = valid.select(F.col("beginIp").alias("lo"), F.col("endIp").alias("hi"), "country", "area")
+    else:
+        zoned = valid.withColumn(
+            "zone",
+            F.explode(F.sequence(F.shiftright("beginIp", ZONE_BITS), F.shiftright("endIp", ZONE_BITS))),
+        )
+        tiles = zoned.groupBy("zone").applyInPandas(_tile_zone, schema=TILE_SCHEMA)
+    return tiles.select(
+        F.explode(F.sequence(ip_bucket("lo"), ip_bucket("hi"))).alias("block"), "lo", "hi", "country", "area"
     )
 
 
 def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
-                       country: str = "country", area: str = "area") -> DataFrame:
-    """Add the place and network label of each address; misses get the unknown labels."""
+                       country: str = "country", area: str = "area", broadcast: bool = True) -> DataFrame:
+    """Add the place and network label of each address; misses get the unknown labels.
+
+    ``broadcast`` ships the tiles to every task; see :func:`tiles_broadcastable`.
+    """
     key = ip_key(ip)
     tagged = facts.withColumn("_ipKey", key)
-    t = broadcast_if_small(
-        tiles.select(F.col("block").alias("_block"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
+    t = tiles.select(F.col("block").alias("_block"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
                      F.col("country").alias("_country"), F.col("area").alias("_area"))
-    )
+    if broadcast:
+        t = F.broadcast(t)
     cond = (
         (ip_bucket(F.col("_ipKey")) == F.col("_block"))
         & (F.col("_lo") <= F.col("_ipKey")) & (F.col("_ipKey") <= F.col("_hi"))
@@ -167,3 +198,13 @@ def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
         F.when(found, F.col("_country")).otherwise(F.lit(UNKNOWN_COUNTRY)).alias(country),
         F.when(found, F.col("_area")).otherwise(F.lit(UNKNOWN_AREA)).alias(area),
     )
+
+
+# Disjoint tiles number at most twice the ranges plus one per zone, and their
+# block listing adds at most one row per /16 block (65,536).
+MAX_BROADCAST_RANGES = 1_000_000
+
+
+def tiles_broadcastable(ranges: DataFrame, max_ranges: int | None = MAX_BROADCAST_RANGES) -> bool:
+    """True when the range table is small enough for its tiles to be broadcast."""
+    return small_enough(ranges, max_ranges)
