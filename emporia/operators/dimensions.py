@@ -43,10 +43,11 @@ SNAPSHOTS = {
 }
 
 # Position given to snapshot rows: before every change.
-_SNAPSHOT_POSITION = F.struct(
-    F.lit(-1).cast("bigint").alias("file"), F.lit(-1).cast("bigint").alias("offset"),
-    F.lit(-1).alias("row"),
-)
+def _snapshot_position() -> Column:
+    return F.struct(
+        F.lit(-1).cast("bigint").alias("file"), F.lit(-1).cast("bigint").alias("offset"),
+        F.lit(-1).alias("row"),
+    )
 
 
 def _store_row(dimension: str, value_of) -> list[Column]:
@@ -108,9 +109,10 @@ def dimension_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_state(rows: DataFrame, act: str = "upsert") -> DataFrame:
+def as_versions(rows: DataFrame, act: str = "upsert") -> DataFrame:
+    """Store rows as versions older than every change."""
     return rows.select(*DIMENSION_STORE_COLUMNS, F.lit(act).alias("action"),
-                       _SNAPSHOT_POSITION.alias("position"))
+                       _snapshot_position().alias("position"))
 
 
 def latest_state(versions: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def sync(changes: DataFrame, base_state: DataFrame | None = None) -> DataFrame:
 
 def bootstrap_then_sync(snapshots: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
     """Current rows: the snapshots, then every dimension change in log order."""
-    return live_rows(sync(changes, _with_state(bootstrap(snapshots))))
+    return live_rows(sync(changes, as_versions(bootstrap(snapshots))))
 
 
 def apply_upserts(changes: DataFrame, dimension: str = "goods") -> DataFrame:

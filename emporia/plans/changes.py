@@ -82,3 +82,13 @@ def project_dim_org(spark: SparkSession, base: str) -> DataFrame:
 
 def project_dim_shop_cats(spark: SparkSession, base: str) -> DataFrame:
     return _project_dimension(spark, base, "shop_cats")
+
+
+# Dimension changes with their action (DuckDB SQL).
+CLASSIFY_ACTION_SQL = """
+SELECT logfileName, logfileOffset, rowIndex, tableName,
+       CASE WHEN eventType IN ('insert', 'update') THEN 'upsert' ELSE 'delete' END AS action
+FROM change_rows
+WHERE tableName IN ('goods', 'shops', 'goods_cats', 'shop_cats', 'org')
+  AND eventType IN ('insert', 'update', 'delete')
+"""

@@ -58,3 +58,13 @@ __all__ = [
     "dimension_delete", "dimension_documents", "dimension_duplicate_ids", "export_json_rows",
     "DIMENSION_STORE_COLUMNS",
 ]
+
+
+# Ids held by two or more rows of a snapshot (DuckDB SQL).
+DUPLICATE_IDS_SQL = """
+SELECT 'goods' AS dimension, goodsId AS id, count(*) AS copies FROM goods_snapshot GROUP BY goodsId HAVING count(*) > 1
+UNION ALL SELECT 'shops', shopId, count(*) FROM shop_snapshot GROUP BY shopId HAVING count(*) > 1
+UNION ALL SELECT 'goods_cats', catId, count(*) FROM goods_cat_snapshot GROUP BY catId HAVING count(*) > 1
+UNION ALL SELECT 'org', orgId, count(*) FROM org_snapshot GROUP BY orgId HAVING count(*) > 1
+UNION ALL SELECT 'shop_cats', catId, count(*) FROM shop_cat_snapshot GROUP BY catId HAVING count(*) > 1
+"""

@@ -93,3 +93,47 @@ def lookup_org_path(spark: SparkSession, base: str) -> DataFrame:
         "shopId", "areaId", F.col("cityId").cast("int").alias("cityId"), "cityName",
         F.col("regionId").cast("int").alias("regionId"), "regionName",
     )
+
+
+# Each shop's city and region, misses giving the default record (DuckDB SQL).
+LOOKUP_ORG_PATH_SQL = """
+WITH c AS (
+  SELECT s.shopId, s.areaId,
+         CASE WHEN o.orgId IS NULL THEN 0 ELSE o.orgId END AS cityId,
+         CASE WHEN o.orgId IS NULL THEN '' ELSE o.orgName END AS cityName,
+         CASE WHEN o.orgId IS NULL THEN 0 ELSE o.parentId END AS cityParent
+  FROM shop_snapshot s LEFT JOIN org_snapshot o ON o.orgId = s.areaId)
+SELECT c.shopId, c.areaId, CAST(c.cityId AS INTEGER) AS cityId, c.cityName,
+       CAST(CASE WHEN o.orgId IS NULL THEN 0 ELSE o.orgId END AS INTEGER) AS regionId,
+       CASE WHEN o.orgId IS NULL THEN '' ELSE o.orgName END AS regionName
+FROM c LEFT JOIN org_snapshot o ON o.orgId = c.cityParent
+"""
+
+# Each goods row's shop, the default record on a miss (DuckDB SQL).
+LOOKUP_SHOP_SQL = """
+SELECT g.goodsId, g.shopId,
+       CASE WHEN s.shopId IS NULL THEN 0 ELSE s.shopId END AS dimShopId,
+       CASE WHEN s.shopId IS NULL THEN 0 ELSE s.areaId END AS areaId,
+       CASE WHEN s.shopId IS NULL THEN '' ELSE s.shopName END AS shopName,
+       CASE WHEN s.shopId IS NULL THEN '' ELSE s.shopCompany END AS shopCompany
+FROM goods_snapshot g LEFT JOIN shop_snapshot s ON s.shopId = g.shopId
+"""
+
+# Each goods row's category levels three, two and one (DuckDB SQL).
+LOOKUP_CATEGORY_PATH_SQL = """
+WITH c3 AS (
+  SELECT g.goodsId, CASE WHEN c.catId IS NULL THEN 0 ELSE c.catId END AS id3,
+         CASE WHEN c.catId IS NULL THEN '' ELSE c.catName END AS name3,
+         CASE WHEN c.catId IS NULL THEN 0 ELSE c.parentId END AS p3
+  FROM goods_snapshot g LEFT JOIN goods_cat_snapshot c ON c.catId = g.goodsCatId),
+c2 AS (
+  SELECT c3.*, CASE WHEN c.catId IS NULL THEN 0 ELSE c.catId END AS id2,
+         CASE WHEN c.catId IS NULL THEN '' ELSE c.catName END AS name2,
+         CASE WHEN c.catId IS NULL THEN 0 ELSE c.parentId END AS p2
+  FROM c3 LEFT JOIN goods_cat_snapshot c ON c.catId = c3.p3)
+SELECT goodsId, CAST(id3 AS INTEGER) AS goodsThirdCatId, name3 AS goodsThirdCatName,
+       CAST(id2 AS INTEGER) AS goodsSecondCatId, name2 AS goodsSecondCatName,
+       CAST(CASE WHEN c.catId IS NULL THEN 0 ELSE c.catId END AS INTEGER) AS goodsFirstCatId,
+       CASE WHEN c.catId IS NULL THEN '' ELSE c.catName END AS goodsFirstCatName
+FROM c2 LEFT JOIN goods_cat_snapshot c ON c.catId = c2.p2
+"""

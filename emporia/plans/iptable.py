@@ -38,3 +38,13 @@ def derive_cart_region(spark: SparkSession, base: str) -> DataFrame:
     return Warehouse(spark, base).table("ip_ranges").select(
         "beginIp", "country", province.alias("clientProvince"), city.alias("clientCity")
     )
+
+
+# Range bounds as dotted text (DuckDB SQL).
+FORMAT_IP_RANGES_SQL = """
+SELECT beginIp, endIp,
+       concat_ws('.', (beginIp >> 24) & 255, (beginIp >> 16) & 255, (beginIp >> 8) & 255, beginIp & 255)
+         AS beginText,
+       concat_ws('.', (endIp >> 24) & 255, (endIp >> 16) & 255, (endIp >> 8) & 255, endIp & 255) AS endText
+FROM ip_ranges
+"""

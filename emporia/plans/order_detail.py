@@ -132,3 +132,82 @@ def lookup_goods(spark: SparkSession, base: str) -> DataFrame:
                 "dimGoodsCatId": d["goodsCatId"], "dimShopPrice": d["shopPrice"]}
     lines = order_lines(wh.table("change_rows")).select("ogId", "goodsId")
     return lookups.attach(lines, goods, F.col("goodsId"), "goodsId", fields, defaults)
+
+
+def _number(key: str, dtype: str) -> str:
+    """SQL reading ``columns[key]`` as a number by the strict text rule."""
+    pattern = "[+-]?[0-9]+" if dtype in ("BIGINT", "INTEGER") else "[+-]?[0-9]+([.][0-9]+)?"
+    text = f"trim(columns['{key}'], ' ')"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {dtype}) END"
+
+
+# Order lines of the change feed, read by the strict number rule (DuckDB SQL).
+ORDER_LINES_SQL = f"""
+SELECT {_number('ogId', 'BIGINT')} AS ogId, {_number('orderId', 'BIGINT')} AS orderId,
+       {_number('goodsId', 'BIGINT')} AS goodsId, {_number('goodsNum', 'BIGINT')} AS goodsNum,
+       {_number('goodsPrice', 'DOUBLE')} AS goodsPrice, columns['goodsName'] AS goodsName
+FROM change_rows WHERE tableName = 'order_goods'
+"""
+
+PROJECT_ORDER_LINES_SQL = f"""
+SELECT * FROM ({ORDER_LINES_SQL}) l
+WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goodsNum IS NOT NULL
+  AND goodsPrice IS NOT NULL
+"""
+
+# The flagship as seven chained left joins, each miss giving the default record
+# (ids 0, text '') whose ids key the next lookup (DuckDB SQL).
+ORDER_DETAIL_WIDE_SQL = f"""
+WITH l AS ({PROJECT_ORDER_LINES_SQL}),
+g AS (
+  SELECT l.*, CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.shopId END AS gShopId,
+         CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.goodsCatId END AS gCatId
+  FROM l LEFT JOIN goods_snapshot d ON d.goodsId = l.goodsId),
+s AS (
+  SELECT g.*, CASE WHEN d.shopId IS NULL THEN 0 ELSE d.shopId END AS sShopId,
+         CASE WHEN d.shopId IS NULL THEN 0 ELSE d.areaId END AS sAreaId,
+         CASE WHEN d.shopId IS NULL THEN '' ELSE d.shopName END AS sShopName,
+         CASE WHEN d.shopId IS NULL THEN '' ELSE d.shopCompany END AS sShopCompany
+  FROM g LEFT JOIN shop_snapshot d ON d.shopId = g.gShopId),
+c3 AS (
+  SELECT s.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c3Id,
+         CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c3Name,
+         CASE WHEN d.catId IS NULL THEN 0 ELSE d.parentId END AS c3Parent
+  FROM s LEFT JOIN goods_cat_snapshot d ON d.catId = s.gCatId),
+c2 AS (
+  SELECT c3.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c2Id,
+         CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c2Name,
+         CASE WHEN d.catId IS NULL THEN 0 ELSE d.parentId END AS c2Parent
+  FROM c3 LEFT JOIN goods_cat_snapshot d ON d.catId = c3.c3Parent),
+c1 AS (
+  SELECT c2.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c1Id,
+         CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c1Name
+  FROM c2 LEFT JOIN goods_cat_snapshot d ON d.catId = c2.c2Parent),
+o1 AS (
+  SELECT c1.*, CASE WHEN d.orgId IS NULL THEN 0 ELSE d.orgId END AS cityId,
+         CASE WHEN d.orgId IS NULL THEN '' ELSE d.orgName END AS cityName,
+         CASE WHEN d.orgId IS NULL THEN 0 ELSE d.parentId END AS cityParent
+  FROM c1 LEFT JOIN org_snapshot d ON d.orgId = c1.sAreaId),
+o2 AS (
+  SELECT o1.*, CASE WHEN d.orgId IS NULL THEN 0 ELSE d.orgId END AS regionId,
+         CASE WHEN d.orgId IS NULL THEN '' ELSE d.orgName END AS regionName
+  FROM o1 LEFT JOIN org_snapshot d ON d.orgId = o1.cityParent)
+SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName, CAST(sShopId AS BIGINT) AS shopId,
+       CAST(c3Id AS INTEGER) AS goodsThirdCatId, c3Name AS goodsThirdCatName,
+       CAST(c2Id AS INTEGER) AS goodsSecondCatId, c2Name AS goodsSecondCatName,
+       CAST(c1Id AS INTEGER) AS goodsFirstCatId, c1Name AS goodsFirstCatName,
+       CAST(sAreaId AS INTEGER) AS areaId, sShopName AS shopName, sShopCompany AS shopCompany,
+       CAST(cityId AS INTEGER) AS cityId, cityName, CAST(regionId AS INTEGER) AS regionId, regionName
+FROM o2
+"""
+
+# Each order line with its goods record, the default record on a miss (DuckDB SQL).
+LOOKUP_GOODS_SQL = f"""
+SELECT l.ogId, l.goodsId,
+       CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.goodsId END AS dimGoodsId,
+       CASE WHEN d.goodsId IS NULL THEN '' ELSE d.goodsName END AS dimGoodsName,
+       CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.shopId END AS dimShopId,
+       CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.goodsCatId END AS dimGoodsCatId,
+       CASE WHEN d.goodsId IS NULL THEN 0.0 ELSE d.shopPrice END AS dimShopPrice
+FROM ({PROJECT_ORDER_LINES_SQL}) l LEFT JOIN goods_snapshot d ON d.goodsId = l.goodsId
+"""
