@@ -87,13 +87,14 @@ def rejected(ingested: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ access log
 
-_TOKEN = r"([^ ]+)"
-_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+_TOKEN = r"([^ ]++)"
+# Possessive quantifiers: a quoted field never backtracks into itself.
+_QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 # '%u %h %l %t "%r" %>s %b "%{Referer}i" "%{User-Agent}i"': user first, then client address.
 ACCESS_LOG_LINE = (
-    r"(?s)^" + " ".join([_TOKEN, _TOKEN, _TOKEN, r"\[([^\]]*)\]", _QUOTED, _TOKEN, _TOKEN, _QUOTED, _QUOTED])
+    r"(?s)^" + " ".join([_TOKEN, _TOKEN, _TOKEN, r"\[([^\]]*+)\]", _QUOTED, _TOKEN, _TOKEN, _QUOTED, _QUOTED])
 )
-_TRAILING = r'((?: "(?:[^"\\]|\\.)*")*)'
+_TRAILING = r'((?: "(?:[^"\\]++|\\.)*+")*+)'
 
 
 def _dash_null(value: Column) -> Column:

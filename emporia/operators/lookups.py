@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest lookup table (in rows) that is shipped to every task.
@@ -84,14 +84,6 @@ def attach(
     return joined.select(*kept, *[v.alias(k) for k, v in added.items()])
 
 
-def _one_row(spark: SparkSession, record: dict[str, Any], ddl: str) -> DataFrame:
-    return spark.createDataFrame([tuple(record.values())], ddl)
-
-
-def _as_dict(row: Row) -> dict[str, Any]:
-    return row.asDict()
-
-
 # ---------------------------------------------------------------- org path
 
 
@@ -134,51 +126,11 @@ def category_path(facts: DataFrame, cats: DataFrame, leaf_key: Column) -> DataFr
     return step.drop("_l3Parent", "_l2Parent", "_l1Parent")
 
 
-def category_paths(cats: DataFrame) -> DataFrame:
-    """Category path of every category id, keyed by ``catId``."""
-    small = broadcast_if_small(cats.select("catId", "parentId", "catName"))
-    return category_path(small.select(F.col("catId").alias("pathKey")), small, F.col("pathKey"))
-
-
-def default_category_path(spark: SparkSession, cats: DataFrame) -> dict[str, Any]:
-    """Path reached from a category miss: level 3 is the default record."""
-    seed = _one_row(spark, {"k": CATEGORY_DEFAULT["parentId"]}, "k bigint")
-    path = category_path(seed, cats.select("catId", "parentId", "catName"), F.col("k"))
-    found = _as_dict(path.first())
-    # Level 3 is the default record itself; levels 2 and 1 follow its parentId.
-    return {
-        "l3Id": CATEGORY_DEFAULT["catId"], "l3Name": CATEGORY_DEFAULT["catName"],
-        "l2Id": found["l3Id"], "l2Name": found["l3Name"],
-        "l1Id": found["l2Id"], "l1Name": found["l2Name"],
-    }
-
-
 # ---------------------------------------------------------------- shop profile
 
 SHOP_PROFILE_FIELDS = ["pShopId", "areaId", "shopName", "shopCompany"] + ORG_PATH_FIELDS
 
 
-def shop_profiles(shops: DataFrame, org: DataFrame) -> DataFrame:
-    """Every shop with its city and region, keyed by ``shopKey``."""
-    small_org = broadcast_if_small(org.select("orgId", "parentId", "orgName"))
-    base = shops.select(
-        F.col("shopId").alias("shopKey"), F.col("shopId").alias("pShopId"),
-        "areaId", "shopName", "shopCompany",
-    )
-    return org_path(base, small_org, F.col("areaId"))
-
-
-def default_shop_profile(spark: SparkSession, org: DataFrame) -> dict[str, Any]:
-    """Profile of the default shop record: what a shop miss yields."""
-    seed = _one_row(
-        spark,
-        {"pShopId": SHOP_DEFAULT["shopId"], "areaId": SHOP_DEFAULT["areaId"],
-         "shopName": SHOP_DEFAULT["shopName"], "shopCompany": SHOP_DEFAULT["shopCompany"]},
-        "pShopId bigint, areaId bigint, shopName string, shopCompany string",
-    )
-    return _as_dict(org_path(seed, org.select("orgId", "parentId", "orgName"), F.col("areaId")).first())
-
-
 # ---------------------------------------------------------------- goods profile
 
 GOODS_PROFILE_FIELDS = (
@@ -204,30 +156,74 @@ class Dimensions:
             self._cache[name] = build()
         return self._cache[name]
 
+    # Default records are resolved by point lookups: a miss follows key 0 and
+    # parent ids, so only a handful of single rows are read, each once.
+
+    def _row(self, table: str, key: Any) -> dict[str, Any] | None:
+        def fetch():
+            df, id_column = {"goods": (self.goods, "goodsId"), "shops": (self.shops, "shopId"),
+                             "cats": (self.cats, "catId"), "org": (self.org, "orgId")}[table]
+            found = df.filter(F.col(id_column) == F.lit(key)).limit(1).collect()
+            return found[0].asDict() if found else None
+        return self._memo(f"row:{table}:{key}", fetch)
+
+    def _org_path_of(self, area_id: Any) -> dict[str, Any]:
+        city = self._row("org", area_id) if area_id is not None else None
+        city = city or ORG_DEFAULT
+        parent = city["parentId"]
+        region = (self._row("org", parent) if parent is not None else None) or ORG_DEFAULT
+        return {"cityId": city["orgId"], "cityName": city["orgName"],
+                "regionId": region["orgId"], "regionName": region["orgName"]}
+
+    def _shop_profile_of(self, shop: dict[str, Any]) -> dict[str, Any]:
+        return {"pShopId": shop["shopId"], "areaId": shop["areaId"], "shopName": shop["shopName"],
+                "shopCompany": shop["shopCompany"], **self._org_path_of(shop["areaId"])}
+
+    def _category_path_of(self, leaf: Any) -> dict[str, Any]:
+        out, key = {}, leaf
+        for level in (3, 2, 1):
+            found = (self._row("cats", key) if key is not None else None) or CATEGORY_DEFAULT
+            out[f"l{level}Id"], out[f"l{level}Name"] = found["catId"], found["catName"]
+            key = found["parentId"]
+        return out
+
     def shop_default(self) -> dict[str, Any]:
-        return self._memo("shop_default", lambda: default_shop_profile(self.spark, self.org))
+        """Profile of the default shop record: what a shop miss yields."""
+        return self._shop_profile_of(SHOP_DEFAULT)
 
     def category_default(self) -> dict[str, Any]:
-        return self._memo("category_default", lambda: default_category_path(self.spark, self.cats))
+        """Path reached from a category miss: level 3 is the default record."""
+        rest = self._category_path_of(CATEGORY_DEFAULT["parentId"])
+        return {"l3Id": CATEGORY_DEFAULT["catId"], "l3Name": CATEGORY_DEFAULT["catName"],
+                "l2Id": rest["l3Id"], "l2Name": rest["l3Name"], "l1Id": rest["l2Id"], "l1Name": rest["l2Name"]}
+
+    def small(self, table: str) -> bool:
+        """Memoised bounded size check of one of the four dimensions."""
+        df = {"goods": self.goods, "shops": self.shops, "cats": self.cats, "org": self.org}[table]
+        return self._memo(f"small:{table}", lambda: small_enough(df, self.broadcast_rows))
 
     def shop_profiles(self) -> DataFrame:
-        return self._memo("shop_profiles", lambda: shop_profiles(self.shops, self.org))
+        org = F.broadcast(self.org) if self.small("org") else self.org
+        return self._memo("shop_profiles", lambda: org_path(
+            self.shops.select(F.col("shopId").alias("shopKey"), F.col("shopId").alias("pShopId"),
+                              "areaId", "shopName", "shopCompany"), org, F.col("areaId")))
 
     def category_paths(self) -> DataFrame:
-        return self._memo("category_paths", lambda: category_paths(self.cats))
+        cats = F.broadcast(self.cats) if self.small("cats") else self.cats
+        return self._memo("category_paths", lambda: category_path(
+            cats.select(F.col("catId").alias("pathKey")), cats, F.col("pathKey")))
 
     def _goods_chain(self, goods_records: DataFrame) -> DataFrame:
         """Shop profile and category path of each goods record (columns pGoodsId.. pShopPrice, shopId, goodsCatId)."""
         shops = self.shop_profiles()
-        if small_enough(self.shops, self.broadcast_rows):
+        if self.small("shops"):
             shops = F.broadcast(shops)
         step = attach(
             goods_records, shops, F.col("shopId"), "shopKey",
             {f: f for f in SHOP_PROFILE_FIELDS}, self.shop_default(),
         )
         return attach(
-            step, F.broadcast(self.category_paths()) if small_enough(self.cats, self.broadcast_rows)
-            else self.category_paths(),
+            step, F.broadcast(self.category_paths()) if self.small("cats") else self.category_paths(),
             F.col("goodsCatId").cast("bigint"), "pathKey",
             {f: f for f in CATEGORY_PATH_FIELDS}, self.category_default(),
         )
@@ -245,16 +241,13 @@ class Dimensions:
 
     def goods_default(self) -> dict[str, Any]:
         """Profile of the default goods record: what a goods miss yields."""
-        def build():
-            d = GOODS_DEFAULT
-            seed = _one_row(
-                self.spark,
-                {"pGoodsId": d["goodsId"], "pGoodsName": d["goodsName"], "pShopPrice": d["shopPrice"],
-                 "shopId": d["shopId"], "goodsCatId": d["goodsCatId"]},
-                "pGoodsId bigint, pGoodsName string, pShopPrice double, shopId bigint, goodsCatId int",
-            )
-            return _as_dict(self._goods_chain(seed).drop("shopId", "goodsCatId").first())
-        return self._memo("goods_default", build)
+        d = GOODS_DEFAULT
+        shop = self._row("shops", d["shopId"])
+        shop_part = self._shop_profile_of(shop) if shop else self.shop_default()
+        cat = self._row("cats", d["goodsCatId"])
+        cat_part = self._category_path_of(d["goodsCatId"]) if cat else self.category_default()
+        return {"pGoodsId": d["goodsId"], "pGoodsName": d["goodsName"], "pShopPrice": d["shopPrice"],
+                **shop_part, **cat_part}
 
     def lookup_goods_profile(self, facts: DataFrame, key: Column, by_text: bool = False,
                              hit: str | None = None) -> DataFrame:
@@ -262,7 +255,7 @@ class Dimensions:
         profiles = self.goods_profiles()
         if by_text:
             profiles = profiles.withColumn("goodsKey", F.col("goodsKey").cast("string"))
-        if small_enough(self.goods, self.broadcast_rows):
+        if self.small("goods"):
             profiles = F.broadcast(profiles)
         return attach(facts, profiles, key, "goodsKey",
                       {f: f for f in GOODS_PROFILE_FIELDS}, self.goods_default(), hit=hit)
@@ -271,7 +264,7 @@ class Dimensions:
         profiles = self.shop_profiles()
         if by_text:
             profiles = profiles.withColumn("shopKey", F.col("shopKey").cast("string"))
-        if small_enough(self.shops, self.broadcast_rows):
+        if self.small("shops"):
             profiles = F.broadcast(profiles)
         return attach(facts, profiles, key, "shopKey", {f: f for f in SHOP_PROFILE_FIELDS},
                       self.shop_default())
@@ -280,7 +273,7 @@ class Dimensions:
         paths = self.category_paths()
         if by_text:
             paths = paths.withColumn("pathKey", F.col("pathKey").cast("string"))
-        if small_enough(self.cats, self.broadcast_rows):
+        if self.small("cats"):
             paths = F.broadcast(paths)
         return attach(facts, paths, key, "pathKey", {f: f for f in CATEGORY_PATH_FIELDS},
                       self.category_default())
