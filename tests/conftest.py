@@ -9,13 +9,9 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    from emporia.session import configure
+
+    session = configure(SparkSession.builder.master("local[*]"), 8).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
