@@ -61,6 +61,7 @@ def rejected(projected: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ orders
 
+ORDER_FIELDS_TYPED = ORDER_FIELDS
 ORDER_COLUMNS = [n for n, _ in ORDER_FIELDS]
 ORDER_LINE_COLUMNS = [n for n, _ in ORDER_LINE_FIELDS]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import cdc, project
 from emporia.plans.common import Warehouse
+from emporia.schemas import DIMENSION_FIELDS, ORDER_FIELDS
 
 
 def cdc_flatten_row_images(spark: SparkSession, base: str) -> DataFrame:
@@ -92,3 +93,51 @@ FROM change_rows
 WHERE tableName IN ('goods', 'shops', 'goods_cats', 'shop_cats', 'org')
   AND eventType IN ('insert', 'update', 'delete')
 """
+
+
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}
+
+
+def _value_sql(name: str, dtype: str) -> str:
+    """SQL for one image field: text copied, numbers read by the strict text rule."""
+    if dtype == "string":
+        return f"columns['{name}']"
+    pattern = "[+-]?[0-9]+([.][0-9]+)?" if dtype == "double" else "[+-]?[0-9]+"
+    text = f"trim(columns['{name}'], ' ')"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {_SQL_TYPES[dtype]}) END"
+
+
+def _projection_sql(table: str, fields: list[tuple[str, str]], required: list[str], extra: str = "",
+                    where: str = "") -> str:
+    columns = ",\n       ".join(f"{_value_sql(n, t)} AS {n}" for n, t in fields)
+    checks = " AND ".join(f"{n} IS NOT NULL" for n in required)
+    return (f"SELECT * FROM (SELECT {columns}{extra}\nFROM change_rows WHERE tableName = '{table}'{where}) p "
+            f"WHERE {checks}")
+
+
+# The 51-column order of every orders change with all numbers readable (DuckDB SQL).
+PROJECT_ORDERS_SQL = _projection_sql("orders", ORDER_FIELDS, [n for n, t in ORDER_FIELDS if t != "string"])
+
+# Goods-image fields as text, goodsId read as a number (DuckDB SQL).
+PROJECT_GOODS_SQL = _projection_sql("goods", project.GOODS_IMAGE_FIELDS, ["goodsId"])
+
+_ACTION_SQL = ",\n       CASE WHEN eventType IN ('insert', 'update') THEN 'upsert' ELSE 'delete' END AS action"
+_APPLIED_SQL = " AND eventType IN ('insert', 'update', 'delete')"
+
+# Typed dimension records of each dimension's inserts, updates and deletes (DuckDB SQL).
+PROJECT_DIM_GOODS_SQL = _projection_sql("goods", DIMENSION_FIELDS["goods"], ["goodsId"], _ACTION_SQL, _APPLIED_SQL)
+PROJECT_DIM_SHOPS_SQL = _projection_sql("shops", DIMENSION_FIELDS["shops"], ["shopId"], _ACTION_SQL, _APPLIED_SQL)
+PROJECT_DIM_GOODS_CATS_SQL = _projection_sql("goods_cats", DIMENSION_FIELDS["goods_cats"], ["catId"],
+                                             _ACTION_SQL, _APPLIED_SQL)
+PROJECT_DIM_ORG_SQL = _projection_sql("org", DIMENSION_FIELDS["org"], ["orgId"], _ACTION_SQL, _APPLIED_SQL)
+PROJECT_DIM_SHOP_CATS_SQL = _projection_sql("shop_cats", DIMENSION_FIELDS["shop_cats"], ["catId"],
+                                            _ACTION_SQL, _APPLIED_SQL)
+
+# Change rows of one table, of the dimension tables, and of subscribed schemas (DuckDB SQL).
+CDC_ROUTE_BY_TABLE_SQL = "SELECT * FROM change_rows WHERE tableName = 'order_goods'"
+CDC_FILTER_DIMENSIONS_SQL = (
+    "SELECT * FROM change_rows WHERE tableName IN ('goods', 'shops', 'goods_cats', 'shop_cats', 'org')"
+)
+CDC_SUBSCRIBE_FILTER_SQL = (
+    "SELECT * FROM change_rows WHERE regexp_full_match(schemaName || '.' || tableName, 'shop\\..*')"
+)

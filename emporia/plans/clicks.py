@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +82,79 @@ def normalize_log_time(spark: SparkSession, base: str) -> DataFrame:
 def derive_referrer_domain(spark: SparkSession, base: str) -> DataFrame:
     clicks = click_rows(Warehouse(spark, base).table("access_log"))
     return clicks.select("topic_offset", "referer", "refererDomain")
+
+
+# The user-first access-log line, as RE2 reads it: user, host, logname, [time],
+# "request", status, bytes, "referrer", "agent".
+_LINE_RE2 = (r'(?s)^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "((?:[^"\\]|\\.)*)" ([^ ]+) ([^ ]+) '
+             r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"')
+_TRAILING_RE2 = r'((?: "(?:[^"\\]|\\.)*")*)'
+_HOST_RE2 = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def _structured_sql(headers: bool) -> str:
+    pattern = _LINE_RE2 + (_TRAILING_RE2 if headers else "") + "$"
+    g = {i: f"regexp_extract(value, '{pattern}', {i})" for i in range(1, 10)}
+    if headers:
+        # Group indexes stop at 9, so the trailing fields come from a pattern
+        # whose leading groups do not capture.
+        leading = re.sub(r"\((?!\?)", "(?:", _LINE_RE2)
+        g[10] = f"regexp_extract(value, '{leading}{_TRAILING_RE2}$', 1)"
+    req = f"NULLIF({g[5]}, '-')"
+    part = lambda i: f"CASE WHEN len(string_split({req}, ' ')) = 3 THEN string_split({req}, ' ')[{i}] END"
+    referer = f"NULLIF({g[8]}, '-')"
+    extra = (f", regexp_extract_all({g[10]}, '\"((?:[^\"\\\\]|\\\\.)*)\"', 1) AS extra_headers" if headers else "")
+    return f"""
+SELECT topic_offset, NULLIF({g[1]}, '-') AS connectionClientUser, NULLIF({g[2]}, '-') AS connectionClientHost,
+       {g[4]} AS requestTime, {part(1)} AS method, {part(2)} AS resolution, {part(3)} AS requestProtocol,
+       NULLIF({g[6]}, '-') AS requestStatus, NULLIF({g[7]}, '-') AS responseBodyBytes, {referer} AS referer,
+       NULLIF({g[9]}, '-') AS userAgent, NULLIF(regexp_extract({referer}, '{_HOST_RE2}', 1), '') AS refererDomain
+       {extra}
+FROM access_log WHERE regexp_full_match(value, '{pattern}')
+"""
+
+
+def _log_time_sql(column: str) -> str:
+    return (f"COALESCE(strftime(try_strptime(substr({column}, 1, 20), '%d/%b/%Y:%H:%M:%S'), "
+            f"'%Y-%m-%d %H:%M:%S'), '')")
+
+
+# Access-log lines that match the format, as the eleven click fields (DuckDB SQL).
+INGEST_ACCESS_LOG_SQL = _structured_sql(False)
+INGEST_ACCESS_LOG_HEADERS_SQL = _structured_sql(True)
+
+# Log times as wall-clock text, '' when unreadable (DuckDB SQL).
+NORMALIZE_LOG_TIME_SQL = (f"SELECT topic_offset, requestTime, {_log_time_sql('requestTime')} AS timestamp "
+                          f"FROM ({INGEST_ACCESS_LOG_SQL}) s")
+
+# The referrer's host (DuckDB SQL).
+DERIVE_REFERRER_DOMAIN_SQL = f"SELECT topic_offset, referer, refererDomain FROM ({INGEST_ACCESS_LOG_SQL}) s"
+
+# The eleven fields under their wide names, with empty place and time (DuckDB SQL).
+PROJECT_CLICK_COLUMNS_SQL = f"""
+SELECT topic_offset, connectionClientUser AS uid, connectionClientHost AS ip, requestTime,
+       method AS requestMethod, resolution AS requestUrl, requestProtocol, requestStatus AS responseStatus,
+       responseBodyBytes, referer AS referrer, userAgent, refererDomain AS referDomain,
+       '' AS province, '' AS city, '' AS timestamp
+FROM ({INGEST_ACCESS_LOG_SQL}) s
+"""
+
+
+def _click_wide_sql(headers: bool) -> str:
+    from emporia.plans.iptable import click_region_sql, ip_key_sql, ip_location_sql
+
+    structured = INGEST_ACCESS_LOG_HEADERS_SQL if headers else INGEST_ACCESS_LOG_SQL
+    keyed = f"SELECT *, {ip_key_sql('connectionClientHost')} AS ipKey FROM ({structured}) s"
+    province, city = click_region_sql("country")
+    return f"""
+SELECT connectionClientUser AS uid, connectionClientHost AS ip, requestTime, method AS requestMethod,
+       resolution AS requestUrl, requestProtocol, requestStatus AS responseStatus, responseBodyBytes,
+       referer AS referrer, userAgent, refererDomain AS referDomain, {province} AS province, {city} AS city,
+       {_log_time_sql('requestTime')} AS timestamp{', extra_headers' if headers else ''}
+FROM ({ip_location_sql(keyed, 'ipKey', 'topic_offset')}) l
+"""
+
+
+# Each matching line as 14 text columns with client place and time (DuckDB SQL).
+CLICK_LOG_WIDE_SQL = _click_wide_sql(False)
+CLICK_LOG_WIDE_HEADERS_SQL = _click_wide_sql(True)

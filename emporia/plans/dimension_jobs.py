@@ -68,3 +68,88 @@ UNION ALL SELECT 'goods_cats', catId, count(*) FROM goods_cat_snapshot GROUP BY
 UNION ALL SELECT 'org', orgId, count(*) FROM org_snapshot GROUP BY orgId HAVING count(*) > 1
 UNION ALL SELECT 'shop_cats', catId, count(*) FROM shop_cat_snapshot GROUP BY catId HAVING count(*) > 1
 """
+
+
+def _store_rows_sql() -> str:
+    """Snapshot rows of all five dimensions in the store layout (DuckDB SQL)."""
+    return """
+SELECT 'goods' AS dimension, goodsId AS id, CAST(NULL AS BIGINT) AS parentId, goodsName AS name,
+       shopId, goodsCatId, shopPrice, CAST(NULL AS BIGINT) AS areaId, CAST(NULL AS VARCHAR) AS shopCompany,
+       CAST(NULL AS VARCHAR) AS level FROM goods_snapshot
+UNION ALL SELECT 'shops', shopId, NULL, shopName, NULL, NULL, NULL, areaId, shopCompany, NULL FROM shop_snapshot
+UNION ALL SELECT 'goods_cats', catId, parentId, catName, NULL, NULL, NULL, NULL, NULL, CAST(cat_level AS VARCHAR)
+  FROM goods_cat_snapshot
+UNION ALL SELECT 'org', orgId, parentId, orgName, NULL, NULL, NULL, NULL, NULL, CAST(orgLevel AS VARCHAR)
+  FROM org_snapshot
+UNION ALL SELECT 'shop_cats', catId, parentId, catName, NULL, NULL, NULL, NULL, NULL, CAST(catSort AS VARCHAR)
+  FROM shop_cat_snapshot
+"""
+
+
+def _change_versions_sql() -> str:
+    """Applicable dimension changes in the store layout, with action and position (DuckDB SQL)."""
+    from emporia.plans.changes import _value_sql
+
+    position = ("CAST(string_split(logfileName, '.')[-1] AS BIGINT) AS fileNo, logfileOffset, rowIndex, "
+                "CASE WHEN eventType = 'delete' THEN 'delete' ELSE 'upsert' END AS action")
+    where = "eventType IN ('insert', 'update', 'delete')"
+    v = _value_sql
+    parts = [
+        f"SELECT 'goods' AS dimension, {v('goodsId', 'bigint')} AS id, CAST(NULL AS BIGINT) AS parentId, "
+        f"{v('goodsName', 'string')} AS name, {v('shopId', 'bigint')} AS shopId, "
+        f"{v('goodsCatId', 'int')} AS goodsCatId, {v('shopPrice', 'double')} AS shopPrice, "
+        f"CAST(NULL AS BIGINT) AS areaId, CAST(NULL AS VARCHAR) AS shopCompany, CAST(NULL AS VARCHAR) AS level, "
+        f"{position} FROM change_rows WHERE tableName = 'goods' AND {where}",
+        f"SELECT 'shops', {v('shopId', 'bigint')}, NULL, {v('shopName', 'string')}, NULL, NULL, NULL, "
+        f"{v('areaId', 'bigint')}, {v('shopCompany', 'string')}, NULL, {position} "
+        f"FROM change_rows WHERE tableName = 'shops' AND {where}",
+        f"SELECT 'goods_cats', {v('catId', 'bigint')}, {v('parentId', 'bigint')}, {v('catName', 'string')}, "
+        f"NULL, NULL, NULL, NULL, NULL, {v('cat_level', 'string')}, {position} "
+        f"FROM change_rows WHERE tableName = 'goods_cats' AND {where}",
+        f"SELECT 'org', {v('orgId', 'bigint')}, {v('parentId', 'bigint')}, {v('orgName', 'string')}, "
+        f"NULL, NULL, NULL, NULL, NULL, {v('orgLevel', 'string')}, {position} "
+        f"FROM change_rows WHERE tableName = 'org' AND {where}",
+        f"SELECT 'shop_cats', {v('catId', 'bigint')}, {v('parentId', 'bigint')}, {v('catName', 'string')}, "
+        f"NULL, NULL, NULL, NULL, NULL, {v('catSort', 'string')}, {position} "
+        f"FROM change_rows WHERE tableName = 'shop_cats' AND {where}",
+    ]
+    return "SELECT * FROM (" + "\nUNION ALL ".join(parts) + ") c WHERE id IS NOT NULL"
+
+
+_STORE_COLUMNS = "dimension, id, parentId, name, shopId, goodsCatId, shopPrice, areaId, shopCompany, level"
+
+
+def _latest_sql(versions: str) -> str:
+    return f"""
+SELECT {_STORE_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY dimension, id
+                               ORDER BY fileNo DESC, logfileOffset DESC, rowIndex DESC) AS rn
+  FROM ({versions}) v)
+WHERE rn = 1 AND action = 'upsert'
+"""
+
+
+# The five snapshots loaded into an empty store (DuckDB SQL).
+DIMENSION_BOOTSTRAP_SQL = _store_rows_sql()
+
+# The store built from the change feed alone, latest position deciding (DuckDB SQL).
+DIMENSION_SYNC_SQL = _latest_sql(_change_versions_sql())
+
+# Snapshots first (older than every change), then every dimension change (DuckDB SQL).
+DIMENSION_BOOTSTRAP_THEN_SYNC_SQL = _latest_sql(
+    f"SELECT *, -1 AS fileNo, -1 AS logfileOffset, -1 AS rowIndex, 'upsert' AS action FROM ({_store_rows_sql()}) s "
+    f"UNION ALL {_change_versions_sql()}"
+)
+
+# Goods records after the goods upserts alone (DuckDB SQL).
+DIMENSION_UPSERT_SQL = f"""
+SELECT id AS goodsId, name AS goodsName, shopId, goodsCatId, shopPrice
+FROM ({_latest_sql(f"SELECT * FROM ({_change_versions_sql()}) c WHERE dimension = 'goods' AND action = 'upsert'")}) u
+"""
+
+# The goods snapshot without the ids that goods deletes name (DuckDB SQL).
+DIMENSION_DELETE_SQL = f"""
+SELECT goodsId, goodsName, shopId, goodsCatId, shopPrice FROM goods_snapshot
+WHERE goodsId NOT IN (SELECT id FROM ({_change_versions_sql()}) c
+                      WHERE dimension = 'goods' AND action = 'delete')
+"""

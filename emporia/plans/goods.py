@@ -137,3 +137,58 @@ SELECT goodsId, CAST(id3 AS INTEGER) AS goodsThirdCatId, name3 AS goodsThirdCatN
        CASE WHEN c.catId IS NULL THEN '' ELSE c.catName END AS goodsFirstCatName
 FROM c2 LEFT JOIN goods_cat_snapshot c ON c.catId = c2.p2
 """
+
+
+def _goods_wide_sql() -> str:
+    from emporia.plans.changes import PROJECT_GOODS_SQL
+
+    names = {
+        "goodsThirdCatId": "CAST(c3Id AS INTEGER)", "goodsThirdCatName": "c3Name",
+        "goodsSecondCatId": "CAST(c2Id AS INTEGER)", "goodsSecondCatName": "c2Name",
+        "goodsFirstCatId": "CAST(c1Id AS INTEGER)", "goodsFirstCatName": "c1Name",
+        "shopName": "sShopName", "shopCatId1": "k1Id", "shopCatName1": "k1Name",
+        "shopCatId2": "k2Id", "shopCatName2": "k2Name",
+        "cityId": "CAST(cityId AS INTEGER)", "cityName": "cityName",
+        "regionId": "CAST(regionId AS INTEGER)", "regionName": "regionName",
+    }
+    select = ", ".join(f"{names[c]} AS {c}" if c in names else f"g.{c}" for c in GOODS_WIDE_COLUMNS)
+    return f"""
+WITH g0 AS ({PROJECT_GOODS_SQL}),
+s AS (SELECT g0.*, CASE WHEN d.shopId IS NULL THEN '' ELSE d.shopName END AS sShopName,
+             CASE WHEN d.shopId IS NULL THEN 0 ELSE d.areaId END AS sAreaId
+      FROM g0 LEFT JOIN shop_snapshot d ON CAST(d.shopId AS VARCHAR) = g0.shopId),
+c3 AS (SELECT s.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c3Id,
+              CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c3Name,
+              CASE WHEN d.catId IS NULL THEN 0 ELSE d.parentId END AS c3Parent
+       FROM s LEFT JOIN goods_cat_snapshot d ON CAST(d.catId AS VARCHAR) = s.goodsCatId),
+c2 AS (SELECT c3.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c2Id,
+              CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c2Name,
+              CASE WHEN d.catId IS NULL THEN 0 ELSE d.parentId END AS c2Parent
+       FROM c3 LEFT JOIN goods_cat_snapshot d ON d.catId = c3.c3Parent),
+c1 AS (SELECT c2.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c1Id,
+              CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c1Name
+       FROM c2 LEFT JOIN goods_cat_snapshot d ON d.catId = c2.c2Parent),
+k1 AS (SELECT c1.*, CASE WHEN d.catId IS NULL THEN '0' ELSE CAST(d.catId AS VARCHAR) END AS k1Id,
+              CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS k1Name
+       FROM c1 LEFT JOIN shop_cat_snapshot d ON CAST(d.catId AS VARCHAR) = c1.shopCatId1),
+k2 AS (SELECT k1.*, CASE WHEN d.catId IS NULL THEN '0' ELSE CAST(d.catId AS VARCHAR) END AS k2Id,
+              CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS k2Name
+       FROM k1 LEFT JOIN shop_cat_snapshot d ON CAST(d.catId AS VARCHAR) = k1.shopCatId2),
+o1 AS (SELECT k2.*, CASE WHEN d.orgId IS NULL THEN 0 ELSE d.orgId END AS cityId,
+              CASE WHEN d.orgId IS NULL THEN '' ELSE d.orgName END AS cityName,
+              CASE WHEN d.orgId IS NULL THEN 0 ELSE d.parentId END AS cityParent
+       FROM k2 LEFT JOIN org_snapshot d ON d.orgId = k2.sAreaId),
+g AS (SELECT o1.*, CASE WHEN d.orgId IS NULL THEN 0 ELSE d.orgId END AS regionId,
+             CASE WHEN d.orgId IS NULL THEN '' ELSE d.orgName END AS regionName
+      FROM o1 LEFT JOIN org_snapshot d ON d.orgId = o1.cityParent)
+SELECT {select} FROM g
+"""
+
+
+# Each goods change with shop, category path, shop categories, city and region (DuckDB SQL).
+GOODS_WIDE_SQL = _goods_wide_sql()
+
+# Each goods change's two shop categories by exact text key (DuckDB SQL).
+LOOKUP_SHOP_CATEGORIES_SQL = f"""
+SELECT goodsId, shopCatId1, shopCatName1, shopCatId2, shopCatName2 FROM ({GOODS_WIDE_SQL}) w
+"""

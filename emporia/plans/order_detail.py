@@ -157,8 +157,9 @@ WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goods
 
 # The flagship as seven chained left joins, each miss giving the default record
 # (ids 0, text '') whose ids key the next lookup (DuckDB SQL).
-ORDER_DETAIL_WIDE_SQL = f"""
-WITH l AS ({PROJECT_ORDER_LINES_SQL}),
+def _enriched_sql(lines: str) -> str:
+    return f"""
+WITH l AS ({lines}),
 g AS (
   SELECT l.*, CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.shopId END AS gShopId,
          CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.goodsCatId END AS gCatId
@@ -201,6 +202,33 @@ SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName, CAST(sShopId AS
 FROM o2
 """
 
+
+ORDER_DETAIL_WIDE_SQL = _enriched_sql(PROJECT_ORDER_LINES_SQL)
+
+# Lines with their log position, keeping each ogId's latest line (DuckDB SQL).
+LATEST_LINES_SQL = f"""
+SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName, eventType, logfileName, logfileOffset, rowIndex
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY ogId
+      ORDER BY CAST(string_split(logfileName, '.')[-1] AS BIGINT) DESC, logfileOffset DESC, rowIndex DESC) AS rn
+  FROM (SELECT {_number('ogId', 'BIGINT')} AS ogId, {_number('orderId', 'BIGINT')} AS orderId,
+               {_number('goodsId', 'BIGINT')} AS goodsId, {_number('goodsNum', 'BIGINT')} AS goodsNum,
+               {_number('goodsPrice', 'DOUBLE')} AS goodsPrice, columns['goodsName'] AS goodsName,
+               eventType, logfileName, logfileOffset, rowIndex
+        FROM change_rows WHERE tableName = 'order_goods') c
+  WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goodsNum IS NOT NULL
+    AND goodsPrice IS NOT NULL)
+WHERE rn = 1
+"""
+
+SINK_KEYED_UPSERT_SQL = LATEST_LINES_SQL
+
+ORDER_DETAIL_KEYED_TABLE_SQL = _enriched_sql(
+    "SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName FROM (" + LATEST_LINES_SQL + ") k"
+)
+
+
 # Each order line with its goods record, the default record on a miss (DuckDB SQL).
 LOOKUP_GOODS_SQL = f"""
 SELECT l.ogId, l.goodsId,

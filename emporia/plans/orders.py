@@ -21,3 +21,15 @@ def orders_wide(spark: SparkSession, base: str) -> DataFrame:
 
 def orders_wide_positions(spark: SparkSession, base: str) -> DataFrame:
     return orders_rows(Warehouse(spark, base).table("change_rows"), positions=True)
+
+
+def _orders_sql(positions: bool) -> str:
+    from emporia.plans.changes import _projection_sql
+    extra = ",\n       eventType, logfileName, logfileOffset, rowIndex" if positions else ""
+    return _projection_sql("orders", project.ORDER_FIELDS_TYPED, [n for n, t in project.ORDER_FIELDS_TYPED
+                                                                   if t != "string"], extra)
+
+
+# One typed row per readable orders change, without and with positions (DuckDB SQL).
+ORDERS_WIDE_SQL = _orders_sql(False)
+ORDERS_WIDE_POSITIONS_SQL = _orders_sql(True)

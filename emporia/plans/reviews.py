@@ -46,3 +46,33 @@ def ingest_comment_events(spark: SparkSession, base: str) -> DataFrame:
 
 def comment_rejects(spark: SparkSession, base: str) -> DataFrame:
     return ingest.rejected(ingest.ingest_comment_events(Warehouse(spark, base).table("review_messages")))
+
+
+def _json_text(field: str) -> str:
+    return f"json_extract_string(value, '$.{field}')"
+
+
+def _json_integer(field: str, dtype: str) -> str:
+    text = _json_text(field)
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {dtype}) END"
+
+
+# Review messages that are one JSON object with a readable score and time (DuckDB SQL).
+INGEST_COMMENT_EVENTS_SQL = f"""
+SELECT * FROM (
+  SELECT topic_offset, {_json_text('userId')} AS userId, {_json_text('userName')} AS userName,
+         {_json_text('orderGoodsId')} AS orderGoodsId, {_json_integer('starScore', 'INTEGER')} AS starScore,
+         {_json_text('comments')} AS comments, {_json_text('assetsViedoJSON')} AS assetsViedoJSON,
+         {_json_text('goodsId')} AS goodsId, {_json_integer('timestamp', 'BIGINT')} AS timestamp
+  FROM review_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT') r
+WHERE starScore IS NOT NULL AND timestamp IS NOT NULL
+"""
+
+# Each accepted review with its creation time and the goods name and shop (DuckDB SQL).
+COMMENTS_WIDE_SQL = f"""
+SELECT r.userId, r.userName, r.orderGoodsId, r.starScore, r.comments, r.assetsViedoJSON,
+       strftime(make_timestamp(r.timestamp * 1000), '%Y-%m-%d %H:%M:%S') AS createTime, r.goodsId,
+       CASE WHEN g.goodsId IS NULL THEN '' ELSE g.goodsName END AS goodsName,
+       CASE WHEN g.goodsId IS NULL THEN 0 ELSE g.shopId END AS shopId
+FROM ({INGEST_COMMENT_EVENTS_SQL}) r LEFT JOIN goods_snapshot g ON CAST(g.goodsId AS VARCHAR) = r.goodsId
+"""

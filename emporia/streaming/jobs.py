@@ -400,3 +400,10 @@ __all__ = [
     "goods_wide_live", "lookup_live_dimension", "cart_wide_live", "sink_debug_tap", "warehouse_all",
     "CHANGE_ROWS", "TOPIC",
 ]
+
+
+# Every stored message of the cart topic, as delivered (DuckDB SQL).
+SOURCE_TEXT_STREAM_SQL = "SELECT topic_offset, value FROM cart_messages"
+
+# The tapped cart stream behind its label (DuckDB SQL).
+SINK_DEBUG_TAP_SQL = "SELECT 'cart' AS label, topic_offset, value FROM cart_messages"
