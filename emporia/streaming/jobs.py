@@ -135,17 +135,21 @@ ORDER_DETAIL_SCHEMA = (
 )
 
 
+def run_order_detail(changes: DataFrame, dims: lookups.Dimensions, work: str, once: bool = True):
+    """The order-detail job over a change stream: JSON messages under ``work/json``,
+    the keyed table under ``work/keyed``, rejects under ``work/rejects``."""
+    process = order_detail_batches(lambda batch, batch_id: dims, f"{work}/json",
+                                   keyed_detail_table(f"{work}/keyed"), f"{work}/rejects")
+    return run(changes, process, f"{work}/checkpoint", once)
+
+
 def stream_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """The order-detail stream written to a JSON topic folder and a keyed table at once.
 
     Returns the parsed JSON messages; the keyed table is under the same run folder.
     """
-    wh = Warehouse(spark, base)
     work = new_work_dir(spark, "order-detail")
-    dims = wh.dimensions()
-    process = order_detail_batches(lambda batch, batch_id: dims, f"{work}/json",
-                                   keyed_detail_table(f"{work}/keyed"), f"{work}/rejects")
-    run(stream_table(spark, base, "change_rows"), process, f"{work}/checkpoint")
+    run_order_detail(stream_table(spark, base, "change_rows"), Warehouse(spark, base).dimensions(), work)
     return sinks.read_appended_json(spark, f"{work}/json", ORDER_DETAIL_SCHEMA)
 
 
@@ -157,7 +161,7 @@ def read_keyed_detail(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dimension_store(path: str) -> sinks.KeyedTable:
-    """All five dimensions with positions and tombstones, bucketed by (dimension, id)."""
+    """All five dimensions with positions and tombstones, filed by dimension and id range."""
     return sinks.KeyedTable(path, ["dimension", "id"], "position")
 
 

@@ -43,51 +43,54 @@ def read_appended_json(spark: SparkSession, path: str, schema: str) -> DataFrame
 
 
 class KeyedTable:
-    """A table holding the latest row per key, stored in hash buckets.
-
-    Each upsert rewrites only the buckets its keys touch (dynamic partition
-    overwrite), so a batch costs work proportional to its keys, not to the
-    table.  Rows carry an orderable ``position`` column; the greatest wins, so
-    late rows lose to later positions and replayed batches change nothing.
+    """A table holding the latest row per key, stored in key ranges.
+
+    The last key column must be numeric; rows are filed under
+    ``range = key div range_width`` (and under the other key columns, such as
+    the dimension name).  Ids mostly grow over time, so a batch touches few
+    ranges, and each upsert rewrites only the ranges its keys fall in
+    (dynamic partition overwrite): work per batch follows the batch, not the
+    table.  Rows carry an orderable ``position``; the greatest wins, so late
+    rows lose to later positions and a replayed batch changes nothing.
     """
 
-    def __init__(self, path: str, key: list[str], position: str = "position", buckets: int = 64):
+    def __init__(self, path: str, key: list[str], position: str = "position", range_width: int = 1_000_000):
         self.path = path
         self.key = key
         self.position = position
-        self.buckets = buckets
+        self.range_width = range_width
+        self.partitions = key[:-1] + ["keyRange"]
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+    def key_range(self) -> Column:
+        return F.floor(F.col(self.key[-1]) / F.lit(self.range_width)).cast("bigint")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """Current rows (with ``bucket``), or None when the table does not exist yet."""
+        """Current rows (with the partition columns), or None before the first write."""
         try:
             return spark.read.parquet(self.path)
         except AnalysisException:
             return None
 
-    def upsert(self, updates: DataFrame) -> None:
-        spark = updates.sparkSession
-        others = [c for c in updates.columns if c not in self.key]
-        latest = (
-            updates.groupBy(*self.key)
+    def _latest(self, rows: DataFrame, others: list[str]) -> DataFrame:
+        """Latest row per key: a max_by aggregate, combined map-side, so a hot key
+        reaches the shuffle as one row per task."""
+        return (
+            rows.groupBy(*self.key)
             .agg(F.max_by(F.struct(*others), F.col(self.position)).alias("_r"))
             .select(*self.key, "_r.*")
-            .withColumn("bucket", self.bucket_of())
+            .withColumn("keyRange", self.key_range())
         )
+
+    def upsert(self, updates: DataFrame) -> None:
+        spark = updates.sparkSession
+        others = [c for c in updates.columns if c not in self.key]
         # Cut the lineage before overwriting files that the merge reads.
-        latest = latest.checkpoint()
-        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
+        latest = self._latest(updates, others).checkpoint()
+        touched = latest.select(*self.partitions).distinct()
         current = self.read(spark)
         merged = latest
-        if current is not None and touched:
-            existing = current.filter(F.col("bucket").isin(touched)).select(*latest.columns)
-            merged = (
-                existing.unionByName(latest)
-                .groupBy(*self.key, "bucket")
-                .agg(F.max_by(F.struct(*others), F.col(self.position)).alias("_r"))
-                .select(*self.key, "_r.*", "bucket")
-            ).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        if current is not None:
+            existing = current.join(F.broadcast(touched), self.partitions, "left_semi").select(*latest.columns)
+            merged = self._latest(existing.unionByName(latest).drop("keyRange"), others).checkpoint()
+        (merged.select(*latest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partitions).parquet(self.path))
