@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.ip import dotted, ip_bucket, ip_key
-from emporia.operators.lookups import small_enough
+from emporia.operators.lookups import HOT_KEY_ROWS, HOT_KEY_SALTS, hot_keys, small_enough
 
 # Labels of the range table (the IP database's own conventions): the network
 # placeholder, what it stands for, and the labels of an address not found.
@@ -176,21 +176,33 @@ def location_tiles(ranges: DataFrame, disjoint: bool | None = None) -> DataFrame
 
 
 def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
-                       country: str = "country", area: str = "area", broadcast: bool = True) -> DataFrame:
+                       country: str = "country", area: str = "area", broadcast: bool = True,
+                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add the place and network label of each address; misses get the unknown labels.
 
     ``broadcast`` ships the tiles to every task; see :func:`tiles_broadcastable`.
     """
     key = ip_key(ip)
-    tagged = facts.withColumn("_ipKey", key)
+    tagged = facts.withColumn("_ipKey", key).withColumn("_ipBlock", ip_bucket(F.col("_ipKey")))
     t = tiles.select(F.col("block").alias("_block"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
                      F.col("country").alias("_country"), F.col("area").alias("_area"))
+    cond = (F.col("_ipBlock") == F.col("_block"))
     if broadcast:
         t = F.broadcast(t)
-    cond = (
-        (ip_bucket(F.col("_ipKey")) == F.col("_block"))
-        & (F.col("_lo") <= F.col("_ipKey")) & (F.col("_ipKey") <= F.col("_hi"))
-    )
+    else:
+        # A block can be hot (one crawler address sends a large share of all
+        # lines): salt its facts and repeat its tiles once per salt.
+        hot = hot_keys(tagged, F.col("_ipBlock"), hot_rows)
+        if hot:
+            tagged = tagged.withColumn("_salt", F.when(F.col("_ipBlock").isin(hot),
+                                                       F.pmod(F.xxhash64(*[F.col(c) for c, d in tagged.dtypes
+                                                                           if not d.startswith("map")]),
+                                                              F.lit(HOT_KEY_SALTS))).otherwise(F.lit(0)))
+            t = t.withColumn("_saltT", F.explode(F.when(F.col("_block").isin(hot),
+                                                        F.sequence(F.lit(0), F.lit(HOT_KEY_SALTS - 1)))
+                                                 .otherwise(F.array(F.lit(0)))))
+            cond = cond & (F.col("_salt") == F.col("_saltT"))
+    cond = cond & (F.col("_lo") <= F.col("_ipKey")) & (F.col("_ipKey") <= F.col("_hi"))
     joined = tagged.join(t, cond, "left")
     found = F.col("_block").isNotNull()
     return joined.select(

@@ -49,6 +49,24 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = DEFAULT_BROADCAS
     return F.broadcast(table) if small_enough(table, max_rows) else table
 
 
+# A fact key with at least this many rows is spread over several tasks when its
+# lookup table is too large to broadcast.
+HOT_KEY_ROWS = 1_000_000
+HOT_KEY_SALTS = 32
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(facts: DataFrame, fact_key: Column, min_rows: int = HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> list[Any]:
+    """Keys holding at least ``min_rows`` fact rows (a count combined map-side).
+
+    At most ``rows / min_rows`` keys can qualify, and at most ``max_keys`` are
+    returned, so the list is small by construction.
+    """
+    counts = facts.select(fact_key.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").count()
+    return [r["_k"] for r in counts.filter(F.col("count") >= min_rows).limit(max_keys).collect()]
+
+
 def attach(
     facts: DataFrame,
     table: DataFrame,
@@ -57,6 +75,8 @@ def attach(
     fields: dict[str, str],
     defaults: dict[str, Any],
     hit: str | None = None,
+    hot: list[Any] | None = None,
+    salts: int = HOT_KEY_SALTS,
 ) -> DataFrame:
     """Left-join ``table`` on ``fact_key == table[table_key]`` and add ``fields``.
 
@@ -72,7 +92,24 @@ def attach(
         F.lit(True).alias(f"{tag}_hit"),
         *[F.col(src).alias(f"{tag}_{out}") for out, src in fields.items()],
     )
-    joined = facts.join(right, fact_key == F.col(f"{tag}_key"), "left")
+    condition = fact_key == F.col(f"{tag}_key")
+    if hot:
+        # Salting: a hot key's facts pick one of several salts by a hash of the
+        # row, and its table row is repeated once per salt, so the key is
+        # joined by several tasks.  Other keys keep salt 0.
+        hot_key = fact_key.isin(hot)
+        facts = facts.withColumn(
+            f"{tag}_salt",
+            F.when(hot_key, F.pmod(F.xxhash64(*[F.col(c) for c, t in facts.dtypes if not t.startswith("map")]),
+                                   F.lit(salts)))
+            .otherwise(F.lit(0)).cast("int"),
+        )
+        right = right.withColumn(f"{tag}_salt", F.explode(
+            F.when(F.col(f"{tag}_key").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+            .otherwise(F.array(F.lit(0)))))
+        condition = condition & (F.col(f"{tag}_salt") == F.col(f"{tag}_salt_r"))
+        right = right.withColumnRenamed(f"{tag}_salt", f"{tag}_salt_r")
+    joined = facts.join(right, condition, "left")
     matched = F.col(f"{tag}_hit").isNotNull()
     added = {
         out: F.when(matched, F.col(f"{tag}_{out}")).otherwise(F.lit(defaults[out]))
@@ -80,7 +117,7 @@ def attach(
     }
     if hit:
         added[hit] = matched
-    kept = [c for c in facts.columns if c not in added]
+    kept = [c for c in facts.columns if c not in added and c != f"{tag}_salt"]
     return joined.select(*kept, *[v.alias(k) for k, v in added.items()])
 
 
@@ -142,13 +179,15 @@ class Dimensions:
     """The four dimensions the goods chain reads, and the profiles built from them."""
 
     def __init__(self, spark: SparkSession, goods: DataFrame, shops: DataFrame, cats: DataFrame,
-                 org: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS):
+                 org: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                 hot_key_rows: int = HOT_KEY_ROWS):
         self.spark = spark
         self.goods = goods.select("goodsId", "goodsName", "shopId", "goodsCatId", "shopPrice")
         self.shops = shops.select("shopId", "areaId", "shopName", "shopCompany")
         self.cats = cats.select("catId", "parentId", "catName")
         self.org = org.select("orgId", "parentId", "orgName")
         self.broadcast_rows = broadcast_rows
+        self.hot_key_rows = hot_key_rows
         self._cache: dict[str, Any] = {}
 
     def _memo(self, name, build):
@@ -255,10 +294,13 @@ class Dimensions:
         profiles = self.goods_profiles()
         if by_text:
             profiles = profiles.withColumn("goodsKey", F.col("goodsKey").cast("string"))
+        hot = None
         if self.small("goods"):
             profiles = F.broadcast(profiles)
+        else:
+            hot = hot_keys(facts, key, self.hot_key_rows)
         return attach(facts, profiles, key, "goodsKey",
-                      {f: f for f in GOODS_PROFILE_FIELDS}, self.goods_default(), hit=hit)
+                      {f: f for f in GOODS_PROFILE_FIELDS}, self.goods_default(), hit=hit, hot=hot)
 
     def lookup_shop_profile(self, facts: DataFrame, key: Column, by_text: bool = False) -> DataFrame:
         profiles = self.shop_profiles()

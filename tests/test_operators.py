@@ -145,3 +145,28 @@ def test_envelopes_round_trip(spark, data_root):
                                "eventType", F.array_sort(F.map_entries("columns")).alias("c"), "rowIndex")
     assert key(changes).exceptAll(key(back)).count() == 0
     assert key(back).exceptAll(key(changes)).count() == 0
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark, data_root):
+    from emporia.plans import order_detail
+    from emporia.plans.common import Warehouse
+    base = f"{data_root}/odd"
+    wh = Warehouse(spark, base)
+    lines = order_detail.order_lines(wh.table("change_rows"))
+    broadcast = order_detail.enrich_order_lines(lines, wh.dimensions())
+    dims = lookups.Dimensions(spark, wh.table("goods_snapshot"), wh.table("shop_snapshot"),
+                              wh.table("goods_cat_snapshot"), wh.table("org_snapshot"),
+                              broadcast_rows=None, hot_key_rows=20)
+    assert lookups.hot_keys(lines, F.col("goodsId"), 20)
+    salted = order_detail.enrich_order_lines(lines, dims)
+    assert spark_rows(salted) == spark_rows(broadcast)
+
+
+def test_salted_range_lookup_equals_broadcast(spark, data_root):
+    from emporia.plans.common import Warehouse
+    wh = Warehouse(spark, f"{data_root}/odd")
+    clicks = ingest.accepted(ingest.ingest_access_log(wh.table("access_log")), ingest.CLICK_COLUMNS)
+    tiles = iprange.location_tiles(wh.table("ip_ranges"))
+    plain = iprange.lookup_ip_location(clicks, F.col("connectionClientHost"), tiles)
+    salted = iprange.lookup_ip_location(clicks, F.col("connectionClientHost"), tiles, broadcast=False, hot_rows=50)
+    assert spark_rows(salted) == spark_rows(plain)
