@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 OUTPUT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Access-log time as written between the brackets, without the zone offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+# Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
 
 
 def log_time_text(request_time: Column | str) -> Column:
@@ -28,7 +31,10 @@ def epoch_text(epoch_ms: Column | str, tz: str = "UTC") -> Column:
     does not depend on ``spark.sql.session.timeZone``.
     """
     ms = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
+    # Outside years 1-9999 there is no timestamp; such a value gives null
+    # instead of failing the job.
+    in_range = ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
     local = F.convert_timezone(
-        F.current_timezone(), F.lit(tz), F.timestamp_millis(ms).cast("timestamp_ntz")
+        F.current_timezone(), F.lit(tz), F.timestamp_millis(F.when(in_range, ms)).cast("timestamp_ntz")
     )
     return F.date_format(local, OUTPUT_FORMAT)

@@ -32,10 +32,10 @@ def enrich_goods(goods: DataFrame, dims: lookups.Dimensions, shop_cats: DataFram
     step = lookups.lookup_shop_category(step, shop_cats, F.col("rawCat2"), 2, dims.broadcast_rows)
     renamed = {
         "shopId": F.col("rawShopId"),
-        "goodsThirdCatId": F.col("l3Id").cast("int"), "goodsThirdCatName": F.col("l3Name"),
-        "goodsSecondCatId": F.col("l2Id").cast("int"), "goodsSecondCatName": F.col("l2Name"),
-        "goodsFirstCatId": F.col("l1Id").cast("int"), "goodsFirstCatName": F.col("l1Name"),
-        "cityId": F.col("cityId").cast("int"), "regionId": F.col("regionId").cast("int"),
+        "goodsThirdCatId": F.col("l3Id").try_cast("int"), "goodsThirdCatName": F.col("l3Name"),
+        "goodsSecondCatId": F.col("l2Id").try_cast("int"), "goodsSecondCatName": F.col("l2Name"),
+        "goodsFirstCatId": F.col("l1Id").try_cast("int"), "goodsFirstCatName": F.col("l1Name"),
+        "cityId": F.col("cityId").try_cast("int"), "regionId": F.col("regionId").try_cast("int"),
     }
     return step.select(*[renamed.get(c, F.col(c)).alias(c) for c in GOODS_WIDE_COLUMNS])
 
@@ -76,9 +76,9 @@ def lookup_category_path(spark: SparkSession, base: str) -> DataFrame:
     step = wh.dimensions().lookup_category_path(goods, F.col("goodsCatId").cast("bigint"))
     return step.select(
         "goodsId",
-        F.col("l3Id").cast("int").alias("goodsThirdCatId"), F.col("l3Name").alias("goodsThirdCatName"),
-        F.col("l2Id").cast("int").alias("goodsSecondCatId"), F.col("l2Name").alias("goodsSecondCatName"),
-        F.col("l1Id").cast("int").alias("goodsFirstCatId"), F.col("l1Name").alias("goodsFirstCatName"),
+        F.col("l3Id").try_cast("int").alias("goodsThirdCatId"), F.col("l3Name").alias("goodsThirdCatName"),
+        F.col("l2Id").try_cast("int").alias("goodsSecondCatId"), F.col("l2Name").alias("goodsSecondCatName"),
+        F.col("l1Id").try_cast("int").alias("goodsFirstCatId"), F.col("l1Name").alias("goodsFirstCatName"),
     )
 
 
@@ -90,8 +90,8 @@ def lookup_org_path(spark: SparkSession, base: str) -> DataFrame:
     shops = wh.table("shop_snapshot").select("shopId", "areaId")
     step = lookups.org_path(shops, org, F.col("areaId"))
     return step.select(
-        "shopId", "areaId", F.col("cityId").cast("int").alias("cityId"), "cityName",
-        F.col("regionId").cast("int").alias("regionId"), "regionName",
+        "shopId", "areaId", F.col("cityId").try_cast("int").alias("cityId"), "cityName",
+        F.col("regionId").try_cast("int").alias("regionId"), "regionName",
     )
 
 

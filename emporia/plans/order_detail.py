@@ -34,12 +34,12 @@ def enrich_order_lines(lines: DataFrame, dims: lookups.Dimensions) -> DataFrame:
     return joined.select(
         *LINE_COLUMNS,
         F.col("pShopId").cast("bigint").alias("shopId"),
-        F.col("l3Id").cast("int").alias("goodsThirdCatId"), F.col("l3Name").alias("goodsThirdCatName"),
-        F.col("l2Id").cast("int").alias("goodsSecondCatId"), F.col("l2Name").alias("goodsSecondCatName"),
-        F.col("l1Id").cast("int").alias("goodsFirstCatId"), F.col("l1Name").alias("goodsFirstCatName"),
-        F.col("areaId").cast("int").alias("areaId"), "shopName", "shopCompany",
-        F.col("cityId").cast("int").alias("cityId"), "cityName",
-        F.col("regionId").cast("int").alias("regionId"), "regionName",
+        F.col("l3Id").try_cast("int").alias("goodsThirdCatId"), F.col("l3Name").alias("goodsThirdCatName"),
+        F.col("l2Id").try_cast("int").alias("goodsSecondCatId"), F.col("l2Name").alias("goodsSecondCatName"),
+        F.col("l1Id").try_cast("int").alias("goodsFirstCatId"), F.col("l1Name").alias("goodsFirstCatName"),
+        F.col("areaId").try_cast("int").alias("areaId"), "shopName", "shopCompany",
+        F.col("cityId").try_cast("int").alias("cityId"), "cityName",
+        F.col("regionId").try_cast("int").alias("regionId"), "regionName",
         *extra,
     )
 

@@ -83,3 +83,8 @@ def test_epoch_time_ignores_session_zone(spark):
         assert df.select(epoch_text("ms").alias("s")).first().s == "2026-03-14 12:07:41"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_absurd_epoch_gives_null_not_failure(spark):
+    df = spark.createDataFrame([(99999999999999999,), (-99999999999999999,)], "ms bigint")
+    assert [r.s for r in df.select(epoch_text("ms").alias("s")).collect()] == [None, None]
