@@ -17,7 +17,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.ip import dotted, ip_bucket, ip_key
@@ -147,8 +147,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def has_overlaps(ranges: DataFrame) -> bool:
-    """True when two ranges share an address (a cheap check on the range table)."""
-    return ip_range_overlaps(ranges).filter(F.col("otherBeginIp").isNotNull()).limit(1).count() > 0
+    """True when two ranges share an address.
+
+    Two overlapping ranges share an address x and both touch x's /16 block, so
+    within each block, sorted by start, one of them starts no later than the
+    greatest end seen before it.  A sort per block, not a pairwise join.
+    """
+    order = Window.partitionBy("block").orderBy("beginIp", "endIp").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = _blocks(ranges.select("beginIp", "endIp"))
+    earlier_end = F.max("endIp").over(order)
+    flagged = blocks.withColumn("_earlierEnd", earlier_end)
+    return flagged.filter(F.col("beginIp") <= F.col("_earlierEnd")).limit(1).count() > 0
 
 
 def location_tiles(ranges: DataFrame, disjoint: bool | None = None) -> DataFrame:

@@ -170,3 +170,18 @@ def test_salted_range_lookup_equals_broadcast(spark, data_root):
     plain = iprange.lookup_ip_location(clicks, F.col("connectionClientHost"), tiles)
     salted = iprange.lookup_ip_location(clicks, F.col("connectionClientHost"), tiles, broadcast=False, hot_rows=50)
     assert spark_rows(salted) == spark_rows(plain)
+
+
+def test_overlap_check_matches_pair_listing(spark):
+    rng = random.Random(3)
+    for trial in range(6):
+        rows = []
+        start = 0
+        for i in range(40):
+            start += rng.randrange(1, 200000)
+            rows.append((start, start + rng.randrange(0, 150000 if trial % 2 else 1000), f"p{i}", None))
+        table = spark.createDataFrame(rows, "beginIp bigint, endIp bigint, country string, area string")
+        pairs = iprange.ip_range_overlaps(table).filter(F.col("otherBeginIp").isNotNull()).count()
+        brute = sum(1 for i, a in enumerate(rows) for b in rows[i + 1:] if a[0] <= b[1] and b[0] <= a[1])
+        assert pairs == brute
+        assert iprange.has_overlaps(table) == (brute > 0)
