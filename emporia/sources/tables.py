@@ -11,6 +11,7 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.schemas import INPUTS
 
@@ -56,3 +57,24 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def kafka_text_stream(spark: SparkSession, servers: str, topic: str,
+                      starting_offsets: str = "latest") -> DataFrame:
+    """A message topic as (topic_offset, produced_at, value) text rows.
+
+    Offsets are kept in the query's checkpoint; a first start with no
+    checkpoint begins at ``starting_offsets``.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(F.col("offset").alias("topic_offset"), F.col("timestamp").alias("produced_at"),
+                      F.col("value").cast("string").alias("value"))
+
+
+def kafka_binary_stream(spark: SparkSession, servers: str, topic: str,
+                        starting_offsets: str = "latest") -> DataFrame:
+    """A topic of binary messages (for change envelopes) as ``value BINARY`` rows."""
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select("value")

@@ -70,6 +70,56 @@ def source_text_stream(spark: SparkSession, base: str, topic: str = "cart_messag
     return sinks.read_appended_parquet(spark, f"{work}/out", "topic_offset BIGINT, value STRING")
 
 
+# ---------------------------------------------------------------- change feed, orders and goods
+
+
+def change_feed_batches(out: str, patterns=None) -> BatchFn:
+    """Per batch of captured log entries: flatten subscribed entries, encode, write."""
+    from emporia.operators import cdc
+    from emporia.sources import envelopes
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        changes = cdc.change_feed(batch, patterns or cdc.DEFAULT_SUBSCRIPTION)
+        sinks.append_parquet(envelopes.encode_changes(changes), out, batch_id)
+    return process
+
+
+def run_change_feed(entries: DataFrame, work: str, once: bool = True):
+    """Publish captured log entries as binary change envelopes under ``work/out``."""
+    return run(entries, change_feed_batches(f"{work}/out"), f"{work}/checkpoint", once)
+
+
+def orders_batches(json_out: str, rejects: str) -> BatchFn:
+    """Per batch: typed orders as JSON messages; unreadable orders to the rejects."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_json(orders.orders_rows(batch), json_out, batch_id)
+        sinks.append_parquet(change_rejects_by_source(batch.filter(F.col("tableName") == "orders"), ("orders",)),
+                             rejects, batch_id)
+    return process
+
+
+def goods_batches(dims_for_batch: Callable[[DataFrame, int], tuple[lookups.Dimensions, DataFrame]],
+                  json_out: str, rejects: str) -> BatchFn:
+    """Per batch: enriched goods as JSON messages; goods without a readable id to the rejects."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        dims, shop_cats = dims_for_batch(batch, batch_id)
+        sinks.append_json(goods.enrich_goods(goods.goods_rows(batch), dims, shop_cats), json_out, batch_id)
+        sinks.append_parquet(change_rejects_by_source(batch.filter(F.col("tableName") == "goods"), ("goods",)),
+                             rejects, batch_id)
+    return process
+
+
+def run_orders(changes: DataFrame, work: str, once: bool = True):
+    """The order stream: JSON under ``work/json``, rejects under ``work/rejects``."""
+    return run(changes, orders_batches(f"{work}/json", f"{work}/rejects"), f"{work}/checkpoint", once)
+
+
+def run_goods(changes: DataFrame, dims: lookups.Dimensions, shop_cats: DataFrame, work: str, once: bool = True):
+    """The goods stream against fixed dimensions: JSON under ``work/json``, rejects under ``work/rejects``."""
+    process = goods_batches(lambda batch, batch_id: (dims, shop_cats), f"{work}/json", f"{work}/rejects")
+    return run(changes, process, f"{work}/checkpoint", once)
+
+
 # ---------------------------------------------------------------- click log
 
 
@@ -282,12 +332,17 @@ def lookup_live_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cart_batches(store_or_dims: Callable[[SparkSession], lookups.Dimensions], tiles: DataFrame,
-                 broadcast_tiles: bool, out: str, rejects: str, tz: str = "UTC") -> BatchFn:
+                 broadcast_tiles: bool, out: str, rejects: str, tz: str = "UTC",
+                 json_out: str | None = None) -> BatchFn:
+    """Per batch: ingest carts, enrich accepted ones, write them (and JSON messages) and the rejects."""
     def process(batch: DataFrame, batch_id: int) -> None:
         ingested = _persisted(ingest.ingest_cart_events(batch))
-        rows = carts.enrich_carts(ingest.accepted(ingested, ingest.CART_COLUMNS),
-                                  store_or_dims(batch.sparkSession), tiles, broadcast_tiles, tz)
+        rows = _persisted(carts.enrich_carts(ingest.accepted(ingested, ingest.CART_COLUMNS),
+                                             store_or_dims(batch.sparkSession), tiles, broadcast_tiles, tz))
         sinks.append_parquet(rows, out, batch_id)
+        if json_out:
+            sinks.append_json(rows, json_out, batch_id)
+        rows.unpersist()
         sinks.append_parquet(message_rejects(ingest.rejected(ingested), "cart"), rejects, batch_id)
         ingested.unpersist()
     return process
@@ -360,13 +415,6 @@ def warehouse_all(spark: SparkSession, base: str) -> DataFrame:
     ranges = wh.table("ip_ranges")
     tiles, bc = iprange.location_tiles(ranges), iprange.tiles_broadcastable(ranges)
 
-    def orders_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_json(orders.orders_rows(batch), f"{work}/out/orders", batch_id)
-
-    def goods_batch(batch: DataFrame, batch_id: int) -> None:
-        enriched = goods.enrich_goods(goods.goods_rows(batch), dims, dims_ops.as_records(rows, "shop_cats"))
-        sinks.append_json(enriched, f"{work}/out/goods", batch_id)
-
     def review_batch(batch: DataFrame, batch_id: int) -> None:
         ingested = _persisted(ingest.ingest_comment_events(batch))
         enriched = reviews.enrich_reviews(ingest.accepted(ingested, ingest.REVIEW_COLUMNS),
@@ -377,18 +425,22 @@ def warehouse_all(spark: SparkSession, base: str) -> DataFrame:
         ingested.unpersist()
 
     change_stream = stream_table(spark, base, "change_rows")
-    run(change_stream, orders_batch, f"{work}/checkpoints/orders")
+    run(change_stream, orders_batches(f"{work}/out/orders", f"{work}/rejects/orders"),
+        f"{work}/checkpoints/orders")
     run(change_stream, order_detail_batches(lambda b, i: dims, f"{work}/out/order_detail",
                                             keyed_detail_table(f"{work}/keyed/order_detail"),
                                             f"{work}/rejects/order_detail"),
         f"{work}/checkpoints/order_detail")
-    run(change_stream, goods_batch, f"{work}/checkpoints/goods")
+    run(change_stream, goods_batches(lambda b, i: (dims, dims_ops.as_records(rows, "shop_cats")),
+                                     f"{work}/out/goods", f"{work}/rejects/goods"),
+        f"{work}/checkpoints/goods")
     run(stream_table(spark, base, "cart_messages"),
-        cart_batches(lambda s: dims, tiles, bc, f"{work}/out/cart", f"{work}/rejects/cart"),
+        cart_batches(lambda s: dims, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart",
+                     json_out=f"{work}/out/cart"),
         f"{work}/checkpoints/cart")
     run(stream_table(spark, base, "review_messages"), review_batch, f"{work}/checkpoints/comments")
     run(stream_table(spark, base, "access_log"),
-        click_log_batches(tiles, f"{work}/out/click_log_parquet", f"{work}/rejects/click_log", bc,
+        click_log_batches(tiles, f"{work}/tables/click_log", f"{work}/rejects/click_log", bc,
                           f"{work}/out/click_log"),
         f"{work}/checkpoints/click_log")
     summary = None

@@ -94,3 +94,13 @@ class KeyedTable:
             merged = self._latest(existing.unionByName(latest).drop("keyRange"), others).checkpoint()
         (merged.select(*latest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partitions).parquet(self.path))
+
+
+def publish_kafka(rows: DataFrame, servers: str, topic: str) -> None:
+    """Publish a batch's ``value`` column (text or binary) as unkeyed messages.
+
+    The producer is at-least-once: a replayed batch publishes again, so
+    consumers de-duplicate by log position where they sum.
+    """
+    rows.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers) \
+        .option("topic", topic).save()

@@ -79,3 +79,34 @@ def test_live_dimensions_apply_before_facts(spark, tmp_path):
     dims = jobs.store_dimensions(spark, store)
     assert dims.goods.filter("goodsId = 1").first().goodsName == "new"
     assert set(ORDER_DETAIL_COLUMNS) <= set(jobs.read_keyed_detail(spark, f"{work}/keyed").columns)
+
+
+def test_change_feed_stream_publishes_every_row(spark, data_root, tmp_path):
+    from emporia.operators import cdc
+    from emporia.schemas import BINLOG_ENTRIES
+    from emporia.sources import envelopes
+    base = f"{data_root}/odd"
+    entries = Warehouse(spark, base).table("binlog_entries")
+    folder = str(tmp_path / "entries")
+    entries.write.parquet(f"{folder}/part=0")
+    work = str(tmp_path / "feed")
+    jobs.run_change_feed(stream_folder(spark, folder, BINLOG_ENTRIES + ", part INT").drop("part"), work)
+    published = envelopes.decoded(envelopes.decode_envelopes(spark.read.parquet(f"{work}/out").drop("batch_id")))
+    expected = cdc.change_feed(entries)
+    key = lambda df: df.select("logfileName", "logfileOffset", "rowIndex", "eventType",
+                               F.array_sort(F.map_entries("columns")).alias("c"))
+    assert key(published).exceptAll(key(expected)).count() == 0
+    assert key(expected).exceptAll(key(published)).count() == 0
+
+
+def test_orders_stream_splits_rows_and_rejects(spark, data_root, tmp_path):
+    from emporia.plans import changes
+    base = f"{data_root}/odd"
+    folder = str(tmp_path / "changes")
+    Warehouse(spark, base).table("change_rows").write.parquet(f"{folder}/part=0")
+    work = str(tmp_path / "orders")
+    jobs.run_orders(stream_folder(spark, folder, CHANGE_ROWS + ", part INT").drop("part"), work)
+    assert spark.read.text(f"{work}/json").count() == changes.project_orders(spark, base).count()
+    rejected = spark.read.parquet(f"{work}/rejects").count()
+    orders_rows = Warehouse(spark, base).table("change_rows").filter("tableName = 'orders'").count()
+    assert rejected + changes.project_orders(spark, base).count() == orders_rows
