@@ -24,8 +24,7 @@ from emporia.operators import ingest, iprange, lookups
 from emporia.plans import carts, clicks, goods, order_detail, orders, reviews
 from emporia.plans.common import Warehouse
 from emporia.plans.rejects import change_rejects_by_source, message_rejects
-from emporia.schemas import (CHANGE_ROWS, CLICK_WIDE_COLUMNS, DIMENSION_STORE_COLUMNS, ORDER_DETAIL_COLUMNS,
-                             POSITION_COLUMNS, TOPIC)
+from emporia.schemas import CLICK_WIDE_COLUMNS, DIMENSION_STORE_COLUMNS, ORDER_DETAIL_COLUMNS, POSITION_COLUMNS
 from emporia.sources.tables import stream_table
 from emporia.streaming import sinks
 from emporia.streaming.work import new_work_dir
@@ -451,11 +450,6 @@ def warehouse_all(spark: SparkSession, base: str) -> DataFrame:
     return summary
 
 
-__all__ = [
-    "run", "source_text_stream", "stream_fan_out", "dimension_sync", "order_detail_wide_live",
-    "goods_wide_live", "lookup_live_dimension", "cart_wide_live", "sink_debug_tap", "warehouse_all",
-    "CHANGE_ROWS", "TOPIC",
-]
 
 
 # Every stored message of the cart topic, as delivered (DuckDB SQL).

@@ -1,6 +1,5 @@
 """Column functions on small hand-built rows, odd values included."""
 
-from pyspark.sql import functions as F
 
 from emporia.functions.ip import dotted, ip_key
 from emporia.functions.numbers import read_number
