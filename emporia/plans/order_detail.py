@@ -157,48 +157,53 @@ WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goods
 
 # The flagship as seven chained left joins, each miss giving the default record
 # (ids 0, text '') whose ids key the next lookup (DuckDB SQL).
-def _enriched_sql(lines: str) -> str:
+_SNAPSHOT_TABLES = {"goods": "goods_snapshot", "shops": "shop_snapshot", "cats": "goods_cat_snapshot",
+                    "org": "org_snapshot"}
+
+
+def _enriched_sql(lines: str, extra: str = "", tables: dict[str, str] | None = None) -> str:
+    t = tables or _SNAPSHOT_TABLES
     return f"""
 WITH l AS ({lines}),
 g AS (
   SELECT l.*, CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.shopId END AS gShopId,
          CASE WHEN d.goodsId IS NULL THEN 0 ELSE d.goodsCatId END AS gCatId
-  FROM l LEFT JOIN goods_snapshot d ON d.goodsId = l.goodsId),
+  FROM l LEFT JOIN {t['goods']} d ON d.goodsId = l.goodsId),
 s AS (
   SELECT g.*, CASE WHEN d.shopId IS NULL THEN 0 ELSE d.shopId END AS sShopId,
          CASE WHEN d.shopId IS NULL THEN 0 ELSE d.areaId END AS sAreaId,
          CASE WHEN d.shopId IS NULL THEN '' ELSE d.shopName END AS sShopName,
          CASE WHEN d.shopId IS NULL THEN '' ELSE d.shopCompany END AS sShopCompany
-  FROM g LEFT JOIN shop_snapshot d ON d.shopId = g.gShopId),
+  FROM g LEFT JOIN {t['shops']} d ON d.shopId = g.gShopId),
 c3 AS (
   SELECT s.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c3Id,
          CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c3Name,
          CASE WHEN d.catId IS NULL THEN 0 ELSE d.parentId END AS c3Parent
-  FROM s LEFT JOIN goods_cat_snapshot d ON d.catId = s.gCatId),
+  FROM s LEFT JOIN {t['cats']} d ON d.catId = s.gCatId),
 c2 AS (
   SELECT c3.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c2Id,
          CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c2Name,
          CASE WHEN d.catId IS NULL THEN 0 ELSE d.parentId END AS c2Parent
-  FROM c3 LEFT JOIN goods_cat_snapshot d ON d.catId = c3.c3Parent),
+  FROM c3 LEFT JOIN {t['cats']} d ON d.catId = c3.c3Parent),
 c1 AS (
   SELECT c2.*, CASE WHEN d.catId IS NULL THEN 0 ELSE d.catId END AS c1Id,
          CASE WHEN d.catId IS NULL THEN '' ELSE d.catName END AS c1Name
-  FROM c2 LEFT JOIN goods_cat_snapshot d ON d.catId = c2.c2Parent),
+  FROM c2 LEFT JOIN {t['cats']} d ON d.catId = c2.c2Parent),
 o1 AS (
   SELECT c1.*, CASE WHEN d.orgId IS NULL THEN 0 ELSE d.orgId END AS cityId,
          CASE WHEN d.orgId IS NULL THEN '' ELSE d.orgName END AS cityName,
          CASE WHEN d.orgId IS NULL THEN 0 ELSE d.parentId END AS cityParent
-  FROM c1 LEFT JOIN org_snapshot d ON d.orgId = c1.sAreaId),
+  FROM c1 LEFT JOIN {t['org']} d ON d.orgId = c1.sAreaId),
 o2 AS (
   SELECT o1.*, CASE WHEN d.orgId IS NULL THEN 0 ELSE d.orgId END AS regionId,
          CASE WHEN d.orgId IS NULL THEN '' ELSE d.orgName END AS regionName
-  FROM o1 LEFT JOIN org_snapshot d ON d.orgId = o1.cityParent)
+  FROM o1 LEFT JOIN {t['org']} d ON d.orgId = o1.cityParent)
 SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName, CAST(sShopId AS BIGINT) AS shopId,
        CAST(c3Id AS INTEGER) AS goodsThirdCatId, c3Name AS goodsThirdCatName,
        CAST(c2Id AS INTEGER) AS goodsSecondCatId, c2Name AS goodsSecondCatName,
        CAST(c1Id AS INTEGER) AS goodsFirstCatId, c1Name AS goodsFirstCatName,
        CAST(sAreaId AS INTEGER) AS areaId, sShopName AS shopName, sShopCompany AS shopCompany,
-       CAST(cityId AS INTEGER) AS cityId, cityName, CAST(regionId AS INTEGER) AS regionId, regionName
+       CAST(cityId AS INTEGER) AS cityId, cityName, CAST(regionId AS INTEGER) AS regionId, regionName{extra}
 FROM o2
 """
 
@@ -239,3 +244,44 @@ SELECT l.ogId, l.goodsId,
        CASE WHEN d.goodsId IS NULL THEN 0.0 ELSE d.shopPrice END AS dimShopPrice
 FROM ({PROJECT_ORDER_LINES_SQL}) l LEFT JOIN goods_snapshot d ON d.goodsId = l.goodsId
 """
+
+
+def _positions_sql() -> str:
+    lines = f"""
+SELECT * FROM (SELECT {_number('ogId', 'BIGINT')} AS ogId, {_number('orderId', 'BIGINT')} AS orderId,
+       {_number('goodsId', 'BIGINT')} AS goodsId, {_number('goodsNum', 'BIGINT')} AS goodsNum,
+       {_number('goodsPrice', 'DOUBLE')} AS goodsPrice, columns['goodsName'] AS goodsName,
+       eventType, logfileName, logfileOffset, rowIndex
+FROM change_rows WHERE tableName = 'order_goods') c
+WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goodsNum IS NOT NULL
+  AND goodsPrice IS NOT NULL
+"""
+    return _enriched_sql(lines, ", eventType, logfileName, logfileOffset, rowIndex")
+
+
+def _current_dims_sql() -> str:
+    from emporia.plans.dimension_jobs import DIMENSION_BOOTSTRAP_THEN_SYNC_SQL as store
+    tables = {
+        "goods": f"(SELECT id AS goodsId, name AS goodsName, shopId, goodsCatId, shopPrice FROM ({store}) s "
+                 f"WHERE dimension = 'goods')",
+        "shops": f"(SELECT id AS shopId, areaId, name AS shopName, shopCompany FROM ({store}) s "
+                 f"WHERE dimension = 'shops')",
+        "cats": f"(SELECT id AS catId, parentId, name AS catName FROM ({store}) s WHERE dimension = 'goods_cats')",
+        "org": f"(SELECT id AS orgId, parentId, name AS orgName FROM ({store}) s WHERE dimension = 'org')",
+    }
+    return _enriched_sql(PROJECT_ORDER_LINES_SQL, tables=tables)
+
+
+# The flagship with each line's event type and log position (DuckDB SQL).
+ORDER_DETAIL_WIDE_POSITIONS_SQL = _positions_sql()
+
+# The flagship against the final dimension state: snapshots then all changes (DuckDB SQL).
+ORDER_DETAIL_WIDE_CURRENT_DIMS_SQL = _current_dims_sql()
+
+# The keyed table's rows as (rowkey, family, qualifier, text value) cells (DuckDB SQL).
+SINK_WIDE_COLUMN_CELLS_SQL = f"""
+SELECT rowkey, 'detail' AS family, qualifier, value
+FROM (SELECT ogId AS rowkey, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in ORDER_DETAIL_COLUMNS)}
+      FROM ({ORDER_DETAIL_KEYED_TABLE_SQL}) k)
+UNPIVOT (value FOR qualifier IN ({", ".join(ORDER_DETAIL_COLUMNS)}))
+"""

@@ -12,6 +12,11 @@ TABLES = ["change_rows", "goods_snapshot", "shop_snapshot", "goods_cat_snapshot"
 CASES = [
     ("order_detail_wide", order_detail.order_detail_wide, order_detail.ORDER_DETAIL_WIDE_SQL),
     ("order_detail_keyed_table", order_detail.order_detail_keyed_table, order_detail.ORDER_DETAIL_KEYED_TABLE_SQL),
+    ("order_detail_wide_positions", order_detail.order_detail_wide_positions,
+     order_detail.ORDER_DETAIL_WIDE_POSITIONS_SQL),
+    ("order_detail_wide_current_dims", order_detail.order_detail_wide_current_dims,
+     order_detail.ORDER_DETAIL_WIDE_CURRENT_DIMS_SQL),
+    ("sink_wide_column_cells", order_detail.sink_wide_column_cells, order_detail.SINK_WIDE_COLUMN_CELLS_SQL),
     ("sink_keyed_upsert", order_detail.sink_keyed_upsert, order_detail.SINK_KEYED_UPSERT_SQL),
     ("stream_fan_out", jobs.stream_fan_out, order_detail.ORDER_DETAIL_WIDE_SQL),
     ("project_order_lines", changes.project_order_lines, order_detail.PROJECT_ORDER_LINES_SQL),
