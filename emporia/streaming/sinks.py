@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.streaming.work import checkpoint_root
+
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
@@ -81,16 +83,34 @@ class KeyedTable:
             .withColumn("keyRange", self.key_range())
         )
 
+    def _touched(self, latest: DataFrame) -> Column:
+        """Predicate on the partition columns selecting the ranges ``latest`` touches.
+
+        The touched partition values are collected (at most one per key range)
+        so that the scan of the current table prunes partitions statically.
+        """
+        touched = latest.select(*self.partitions).distinct().collect()
+        groups: dict[tuple, list[int]] = {}
+        for row in touched:
+            groups.setdefault(tuple(row[c] for c in self.partitions[:-1]), []).append(row["keyRange"])
+        predicate = F.lit(False)
+        for prefix, ranges in groups.items():
+            clause = F.col("keyRange").isin(ranges)
+            for column, value in zip(self.partitions[:-1], prefix):
+                clause = clause & (F.col(column) == F.lit(value))
+            predicate = predicate | clause
+        return predicate
+
     def upsert(self, updates: DataFrame) -> None:
         spark = updates.sparkSession
         others = [c for c in updates.columns if c not in self.key]
         # Cut the lineage before overwriting files that the merge reads.
+        checkpoint_root(spark)
         latest = self._latest(updates, others).checkpoint()
-        touched = latest.select(*self.partitions).distinct()
         current = self.read(spark)
         merged = latest
         if current is not None:
-            existing = current.join(F.broadcast(touched), self.partitions, "left_semi").select(*latest.columns)
+            existing = current.filter(self._touched(latest)).select(*latest.columns)
             merged = self._latest(existing.unionByName(latest).drop("keyRange"), others).checkpoint()
         (merged.select(*latest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partitions).parquet(self.path))
