@@ -198,13 +198,34 @@ class Dimensions:
     # Default records are resolved by point lookups: a miss follows key 0 and
     # parent ids, so only a handful of single rows are read, each once.
 
+    def _tables(self) -> dict[str, tuple[DataFrame, str]]:
+        return {"goods": (self.goods, "goodsId"), "shops": (self.shops, "shopId"),
+                "cats": (self.cats, "catId"), "org": (self.org, "orgId")}
+
+    def _prefetch(self, keys: list[tuple[str, Any]]) -> None:
+        """Fetch the rows of several (table, id) pairs in one job, as JSON documents."""
+        wanted = [(t, k) for t, k in keys if f"row:{t}:{k}" not in self._cache]
+        if not wanted:
+            return
+        parts = []
+        for table, key in wanted:
+            df, id_column = self._tables()[table]
+            parts.append(df.filter(F.col(id_column) == F.lit(key)).limit(1).select(
+                F.lit(table).alias("t"), F.lit(key).cast("string").alias("k"),
+                F.to_json(F.struct(*df.columns)).alias("doc")))
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        import json
+        found = {(r["t"], r["k"]): json.loads(r["doc"]) for r in union.collect()}
+        for table, key in wanted:
+            df, _ = self._tables()[table]
+            doc = found.get((table, str(key)))
+            self._cache[f"row:{table}:{key}"] = None if doc is None else {c: doc.get(c) for c in df.columns}
+
     def _row(self, table: str, key: Any) -> dict[str, Any] | None:
-        def fetch():
-            df, id_column = {"goods": (self.goods, "goodsId"), "shops": (self.shops, "shopId"),
-                             "cats": (self.cats, "catId"), "org": (self.org, "orgId")}[table]
-            found = df.filter(F.col(id_column) == F.lit(key)).limit(1).collect()
-            return found[0].asDict() if found else None
-        return self._memo(f"row:{table}:{key}", fetch)
+        self._prefetch([(table, key)])
+        return self._cache[f"row:{table}:{key}"]
 
     def _org_path_of(self, area_id: Any) -> dict[str, Any]:
         city = self._row("org", area_id) if area_id is not None else None
@@ -237,9 +258,18 @@ class Dimensions:
                 "l2Id": rest["l3Id"], "l2Name": rest["l3Name"], "l1Id": rest["l2Id"], "l1Name": rest["l2Name"]}
 
     def small(self, table: str) -> bool:
-        """Memoised bounded size check of one of the four dimensions."""
-        df = {"goods": self.goods, "shops": self.shops, "cats": self.cats, "org": self.org}[table]
-        return self._memo(f"small:{table}", lambda: small_enough(df, self.broadcast_rows))
+        """Bounded size check of one of the four dimensions (all four are counted in one job)."""
+        if self.broadcast_rows is None:
+            return False
+        def count_all():
+            limit = self.broadcast_rows + 1
+            parts = [df.limit(limit).select(F.lit(name).alias("t")) for name, (df, _) in self._tables().items()]
+            union = parts[0]
+            for part in parts[1:]:
+                union = union.unionByName(part)
+            counts = {r["t"]: r["count"] for r in union.groupBy("t").count().collect()}
+            return {name: counts.get(name, 0) <= self.broadcast_rows for name in self._tables()}
+        return self._memo("small", count_all)[table]
 
     def shop_profiles(self) -> DataFrame:
         org = F.broadcast(self.org) if self.small("org") else self.org
@@ -281,6 +311,7 @@ class Dimensions:
     def goods_default(self) -> dict[str, Any]:
         """Profile of the default goods record: what a goods miss yields."""
         d = GOODS_DEFAULT
+        self._prefetch([("shops", d["shopId"]), ("cats", d["goodsCatId"]), ("org", SHOP_DEFAULT["areaId"])])
         shop = self._row("shops", d["shopId"])
         shop_part = self._shop_profile_of(shop) if shop else self.shop_default()
         cat = self._row("cats", d["goodsCatId"])
