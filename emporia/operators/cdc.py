@@ -31,11 +31,16 @@ def drop_txn_markers(entries: DataFrame) -> DataFrame:
 
 
 def _image_map(image: Column) -> Column:
-    """Map of a row image given as (name, value) pairs; a repeated name keeps its last value."""
-    pairs = F.reverse(F.filter(F.coalesce(image, F.array()), lambda p: p["name"].isNotNull()))
-    names = F.array_distinct(F.transform(pairs, lambda p: p["name"]))
-    values = F.transform(names, lambda n: F.get(F.filter(pairs, lambda p: p["name"] == n), 0)["value"])
-    return F.map_from_arrays(names, values)
+    """Map of a row image given as (name, value) pairs; a repeated name keeps its last value.
+
+    Pairs are sorted by (name, place) and the last of each name is kept, so the
+    work per row is a sort of the image, not a pairwise scan.
+    """
+    pairs = F.filter(F.coalesce(image, F.array()), lambda p: p["name"].isNotNull())
+    placed = F.array_sort(F.transform(
+        pairs, lambda p, i: F.struct(p["name"].alias("name"), i.alias("place"), p["value"].alias("value"))))
+    last = F.filter(placed, lambda p, i: (i == F.size(placed) - 1) | (F.get(placed, i + 1)["name"] != p["name"]))
+    return F.map_from_arrays(F.transform(last, lambda p: p["name"]), F.transform(last, lambda p: p["value"]))
 
 
 def flatten_row_images(entries: DataFrame) -> DataFrame:

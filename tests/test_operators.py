@@ -185,3 +185,26 @@ def test_overlap_check_matches_pair_listing(spark):
         brute = sum(1 for i, a in enumerate(rows) for b in rows[i + 1:] if a[0] <= b[1] and b[0] <= a[1])
         assert pairs == brute
         assert iprange.has_overlaps(table) == (brute > 0)
+
+
+def test_flatten_matches_brute_force(spark, data_root):
+    from emporia.plans.common import Warehouse
+    entries = Warehouse(spark, f"{data_root}/odd").table("binlog_entries")
+    expected = []
+    for r in entries.collect():
+        if r.entryType in ("TRANSACTIONBEGIN", "TRANSACTIONEND"):
+            continue
+        event = r.eventType.lower()
+        if not r.rows:
+            expected.append((r.logfileName, r.logfileOffset, event, 0, ()))
+            continue
+        for place, element in enumerate(r.rows):
+            image = element.after if event in ("insert", "update") else element.before if event == "delete" else []
+            last = {}
+            for pair in image or []:
+                if pair.name is not None:
+                    last[pair.name] = pair.value
+            expected.append((r.logfileName, r.logfileOffset, event, place, tuple(sorted(last.items()))))
+    got = [(r.logfileName, r.logfileOffset, r.eventType, r.rowIndex, tuple(sorted(r.columns.items())))
+           for r in cdc.flatten_row_images(entries).collect()]
+    assert sorted(got) == sorted(expected)
