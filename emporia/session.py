@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Target shuffle partitions of about 256 MB after coalescing; deployments
+    # set spark.sql.shuffle.partitions high (thousands) and let AQE shrink it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # The 51-column order projection reads many map keys per row; let Spark
     # split a fused method that the JIT would refuse to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -59,15 +59,19 @@ def stream_folder(
     return reader.parquet(path)
 
 
-def kafka_text_stream(spark: SparkSession, servers: str, topic: str,
-                      starting_offsets: str = "latest") -> DataFrame:
+def kafka_text_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A message topic as (topic_offset, produced_at, value) text rows.
 
     Offsets are kept in the query's checkpoint; a first start with no
-    checkpoint begins at ``starting_offsets``.
+    checkpoint begins at ``starting_offsets``.  ``max_offsets_per_trigger``
+    bounds a micro-batch, so a backlog is worked off in batches of known size.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+           .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        raw = raw.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = raw.load()
     return raw.select(F.col("offset").alias("topic_offset"), F.col("timestamp").alias("produced_at"),
                       F.col("value").cast("string").alias("value"))
 
