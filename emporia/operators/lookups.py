@@ -23,8 +23,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup table (in rows) that is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup table (in rows) that is shipped to every executor.  A goods
+# profile row is a few hundred bytes, so this keeps a broadcast near 100 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # Default records of the dimensions: what a lookup miss yields.
 GOODS_DEFAULT = {"goodsId": 0, "goodsName": "", "shopId": 0, "goodsCatId": 0, "shopPrice": 0.0}

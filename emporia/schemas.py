@@ -1,9 +1,9 @@
 """Declared schemas of every input and output.
 
 Nothing is inferred: inputs are read with these schemas, and outputs are cast
-to them, because column names, order and types are the data contract of the
+to them, because column names, order and types are the interface of the
 published streams.  (The misspellings ``assetsViedoJSON`` and
-``goodsSerachKeywords`` are part of that contract.)
+``goodsSerachKeywords`` are part of that interface.)
 """
 
 from __future__ import annotations
