@@ -163,7 +163,9 @@ def order_detail_batches(dims_for_batch: Callable[[DataFrame, int], lookups.Dime
                          keyed: sinks.KeyedTable, rejects: str) -> BatchFn:
     """Per batch: enrich the order lines once, then append JSON and upsert the keyed table."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        projected = _persisted(order_detail.project.project_order_lines(batch))
+        # The batch feeds the dimension update, the lines and the rejects: read it once.
+        batch = _persisted(batch)
+        projected = order_detail.project.project_order_lines(batch)
         lines = order_detail.project.accepted(projected, order_detail.LINE_COLUMNS + POSITION_COLUMNS)
         enriched = _persisted(order_detail.enrich_order_lines(lines, dims_for_batch(batch, batch_id)))
         sinks.append_json(enriched.select(*ORDER_DETAIL_COLUMNS), json_out, batch_id)
@@ -172,7 +174,7 @@ def order_detail_batches(dims_for_batch: Callable[[DataFrame, int], lookups.Dime
             change_rejects_by_source(batch.filter(F.col("tableName") == "order_goods")), rejects, batch_id
         )
         enriched.unpersist()
-        projected.unpersist()
+        batch.unpersist()
     return process
 
 
