@@ -32,7 +32,8 @@ from emporia.streaming.work import new_work_dir
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def run(stream: DataFrame, process: BatchFn, checkpoint: str, once: bool = True, name: str | None = None):
+def run(stream: DataFrame, process: BatchFn, checkpoint: str, once: bool = True, name: str | None = None,
+        interval: str = "5 seconds"):
     """Start ``process`` on every micro-batch of ``stream``.
 
     ``once`` processes what is available now and returns after it; otherwise
@@ -45,7 +46,7 @@ def run(stream: DataFrame, process: BatchFn, checkpoint: str, once: bool = True,
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
-    return writer.trigger(processingTime="5 seconds").start()
+    return writer.trigger(processingTime=interval).start()
 
 
 def _persisted(df: DataFrame) -> DataFrame:
@@ -399,63 +400,77 @@ def sink_debug_tap(spark: SparkSession, base: str, label: str = "cart") -> DataF
 # ---------------------------------------------------------------- the whole warehouse
 
 
-def warehouse_all(spark: SparkSession, base: str) -> DataFrame:
-    """Dimension sync and the six wide-row jobs, each its own streaming query.
+def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool = True) -> list:
+    """Start the dimension sync and the six wide-row jobs, each its own streaming query.
 
-    Returns one row per output: its name and row count, computed by Spark over
-    what the jobs wrote.
+    The dimension store under ``work/dimensions`` is bootstrapped from the
+    snapshots, then kept current by the sync; every other job reads the store
+    as it stands when its micro-batch runs.  The order-detail job applies its
+    batch's dimension changes first.  Outputs are JSON message folders under
+    ``work/out/<job>`` with reject tables under ``work/rejects/<job>``.
+    ``continuous=False`` processes what is available and returns when done.
     """
     wh = Warehouse(spark, base)
-    work = new_work_dir(spark, "warehouse")
     store = dimension_store(f"{work}/dimensions")
-    bootstrap_store(store, wh.snapshots())
-    run(stream_table(spark, base, "change_rows"), dimension_sync_batches(store, f"{work}/rejects/dimensions"),
-        f"{work}/checkpoints/dimensions")
-    dims = store_dimensions(spark, store)
-    rows = store_rows(spark, store)
+    if store.read(spark) is None:
+        bootstrap_store(store, wh.snapshots())
     ranges = wh.table("ip_ranges")
     tiles, bc = iprange.location_tiles(ranges), iprange.tiles_broadcastable(ranges)
+    once = not continuous
+
+    def live(session: SparkSession) -> lookups.Dimensions:
+        return store_dimensions(session, store)
+
+    def goods_dims(batch: DataFrame, batch_id: int):
+        return live(batch.sparkSession), dims_ops.as_records(store_rows(batch.sparkSession, store), "shop_cats")
 
     def review_batch(batch: DataFrame, batch_id: int) -> None:
         ingested = _persisted(ingest.ingest_comment_events(batch))
-        enriched = reviews.enrich_reviews(ingest.accepted(ingested, ingest.REVIEW_COLUMNS),
-                                          dims_ops.as_records(rows, "goods"))
+        goods_now = dims_ops.as_records(store_rows(batch.sparkSession, store), "goods")
+        enriched = reviews.enrich_reviews(ingest.accepted(ingested, ingest.REVIEW_COLUMNS), goods_now)
         sinks.append_json(enriched, f"{work}/out/comments", batch_id)
         sinks.append_parquet(message_rejects(ingest.rejected(ingested), "review"),
                              f"{work}/rejects/comments", batch_id)
         ingested.unpersist()
 
-    change_stream = stream_table(spark, base, "change_rows")
-    run(change_stream, orders_batches(f"{work}/out/orders", f"{work}/rejects/orders"),
-        f"{work}/checkpoints/orders")
-    run(change_stream, order_detail_batches(lambda b, i: dims, f"{work}/out/order_detail",
-                                            keyed_detail_table(f"{work}/keyed/order_detail"),
-                                            f"{work}/rejects/order_detail"),
-        f"{work}/checkpoints/order_detail")
-    run(change_stream, goods_batches(lambda b, i: (dims, dims_ops.as_records(rows, "shop_cats")),
-                                     f"{work}/out/goods", f"{work}/rejects/goods"),
-        f"{work}/checkpoints/goods")
-    run(stream_table(spark, base, "cart_messages"),
-        cart_batches(lambda s: dims, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart",
-                     json_out=f"{work}/out/cart"),
-        f"{work}/checkpoints/cart")
-    run(stream_table(spark, base, "review_messages"), review_batch, f"{work}/checkpoints/comments")
-    run(stream_table(spark, base, "access_log"),
-        click_log_batches(tiles, f"{work}/tables/click_log", f"{work}/rejects/click_log", bc,
-                          f"{work}/out/click_log"),
-        f"{work}/checkpoints/click_log")
+    changes = lambda: stream_table(spark, base, "change_rows")
+    queries = [
+        run(changes(), dimension_sync_batches(store, f"{work}/rejects/dimensions"),
+            f"{work}/checkpoints/dimensions", once, "dimension_sync"),
+        run(changes(), orders_batches(f"{work}/out/orders", f"{work}/rejects/orders"),
+            f"{work}/checkpoints/orders", once, "orders"),
+        run(changes(), live_order_detail_batches(store, f"{work}/out/order_detail",
+                                                 keyed_detail_table(f"{work}/keyed/order_detail"),
+                                                 f"{work}/rejects/order_detail"),
+            f"{work}/checkpoints/order_detail", once, "order_detail"),
+        run(changes(), goods_batches(goods_dims, f"{work}/out/goods", f"{work}/rejects/goods"),
+            f"{work}/checkpoints/goods", once, "goods"),
+        run(stream_table(spark, base, "cart_messages"),
+            cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart", json_out=f"{work}/out/cart"),
+            f"{work}/checkpoints/cart", once, "cart"),
+        run(stream_table(spark, base, "review_messages"), review_batch, f"{work}/checkpoints/comments", once,
+            "comments"),
+        run(stream_table(spark, base, "access_log"),
+            click_log_batches(tiles, f"{work}/tables/click_log", f"{work}/rejects/click_log", bc,
+                              f"{work}/out/click_log"),
+            f"{work}/checkpoints/click_log", once, "click_log"),
+    ]
+    return queries
+
+
+WAREHOUSE_OUTPUTS = ["orders", "order_detail", "goods", "cart", "comments", "click_log"]
+
+
+def warehouse_all(spark: SparkSession, base: str) -> DataFrame:
+    """The whole warehouse over the available input; one row per output with its row count.
+
+    The counts are computed by Spark over what the jobs wrote.
+    """
+    work = new_work_dir(spark, "warehouse")
+    start_warehouse(spark, base, work, continuous=False)
     summary = None
-    for name in ["orders", "order_detail", "goods", "cart", "comments", "click_log"]:
+    for name in WAREHOUSE_OUTPUTS:
         part = spark.read.text(f"{work}/out/{name}").groupBy().count().select(
             F.lit(name).alias("output"), F.col("count").alias("rows"))
         summary = part if summary is None else summary.unionByName(part)
     return summary
-
-
-
-
-# Every stored message of the cart topic, as delivered (DuckDB SQL).
-SOURCE_TEXT_STREAM_SQL = "SELECT topic_offset, value FROM cart_messages"
-
-# The tapped cart stream behind its label (DuckDB SQL).
-SINK_DEBUG_TAP_SQL = "SELECT 'cart' AS label, topic_offset, value FROM cart_messages"
