@@ -74,11 +74,16 @@ def ip_range_overlaps(ranges: DataFrame) -> DataFrame:
     the first, so each range's start is looked up (block equi-join plus range
     condition) among the ranges of its block.
     """
-    firsts = _blocks(ranges.select("beginIp", "endIp")).select(
-        F.col("block"), F.col("beginIp").alias("aBegin"), F.col("endIp").alias("aEnd")
-    )
-    seconds = ranges.filter(F.col("beginIp") <= F.col("endIp")).select(
-        ip_bucket("beginIp").alias("block"), F.col("beginIp").alias("bBegin"), F.col("endIp").alias("bEnd")
+    blocks = _blocks(ranges.select("beginIp", "endIp"))
+    firsts = blocks.select(F.col("block"), F.col("beginIp").alias("aBegin"), F.col("endIp").alias("aEnd"))
+    # Only a range that starts inside an earlier range of its start block can be
+    # the second of a pair; a running maximum finds those, so the pairwise
+    # join runs on them alone.
+    order = Window.partitionBy("block").orderBy("beginIp", "endIp").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (
+        blocks.withColumn("_earlierEnd", F.max("endIp").over(order))
+        .filter((F.col("block") == ip_bucket("beginIp")) & (F.col("beginIp") <= F.col("_earlierEnd")))
+        .select("block", F.col("beginIp").alias("bBegin"), F.col("endIp").alias("bEnd"))
     )
     first_sorts_first = (F.col("aBegin") < F.col("bBegin")) | (
         (F.col("aBegin") == F.col("bBegin")) & (F.col("aEnd") < F.col("bEnd"))
