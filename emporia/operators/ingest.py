@@ -97,6 +97,9 @@ ACCESS_LOG_LINE = (
 _TRAILING = r'((?: "(?:[^"\\]++|\\.)*+")*+)'
 
 
+_SEPARATOR = "\u0001"
+
+
 def _dash_null(value: Column) -> Column:
     return F.when(value != "-", value)
 
@@ -104,7 +107,17 @@ def _dash_null(value: Column) -> Column:
 def _structure(lines: DataFrame, with_headers: bool) -> DataFrame:
     pattern = ACCESS_LOG_LINE + (_TRAILING if with_headers else "") + r"\z"
     value = F.col("value")
-    group = {i: F.regexp_extract(value, pattern, i) for i in range(1, 11 if with_headers else 10)}
+    count = 10 if with_headers else 9
+    # One regex pass rewrites a matching line to its groups joined by a control
+    # character, and a split yields them all; a line that already holds that
+    # character is read group by group instead.
+    joined = F.split(F.regexp_replace(value, pattern, _SEPARATOR.join(f"${i}" for i in range(1, count + 1))),
+                     _SEPARATOR)
+    one_pass = ~value.contains(_SEPARATOR)
+    group = {
+        i: F.when(one_pass, F.get(joined, i - 1)).otherwise(F.regexp_extract(value, pattern, i))
+        for i in range(1, count + 1)
+    }
     request = _dash_null(group[5])
     parts = F.split(request, " ")
     three = F.size(parts) == 3

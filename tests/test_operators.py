@@ -208,3 +208,11 @@ def test_flatten_matches_brute_force(spark, data_root):
     got = [(r.logfileName, r.logfileOffset, r.eventType, r.rowIndex, tuple(sorted(r.columns.items())))
            for r in cdc.flatten_row_images(entries).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_access_log_line_holding_the_separator_character(spark):
+    # Made-up line whose agent holds a control character.
+    line = 'u 1.2.3.4 - [14/Mar/2026:12:07:41 +0800] "GET /a HTTP/1.1" 200 1 "-" "a\u0001b"'
+    df = spark.createDataFrame([(1, line)], "topic_offset bigint, value string")
+    row = ingest.accepted(ingest.ingest_access_log(df), ingest.CLICK_COLUMNS).first()
+    assert (row.userAgent, row.requestStatus, row.resolution) == ("a\u0001b", "200", "/a")
