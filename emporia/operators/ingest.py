@@ -109,17 +109,20 @@ def _structure(lines: DataFrame, with_headers: bool) -> DataFrame:
     value = F.col("value")
     count = 10 if with_headers else 9
     # One regex pass rewrites a matching line to its groups joined by a control
-    # character, and a split yields them all; a line that already holds that
-    # character is read group by group instead.
-    joined = F.split(F.regexp_replace(value, pattern, _SEPARATOR.join(f"${i}" for i in range(1, count + 1))),
-                     _SEPARATOR)
+    # character; a line that already holds that character is read with one
+    # pass per group instead.  The groups are computed once, in their own
+    # projection, and every field reads them from there.
+    rewritten = F.regexp_replace(value, pattern, _SEPARATOR.join(f"${i}" for i in range(1, count + 1)))
     one_pass = ~value.contains(_SEPARATOR)
-    group = {
-        i: F.when(one_pass, F.get(joined, i - 1)).otherwise(F.regexp_extract(value, pattern, i))
-        for i in range(1, count + 1)
-    }
+    matched = F.when(one_pass, rewritten != value).otherwise(value.rlike(pattern))
+    groups = F.when(one_pass, F.split(rewritten, _SEPARATOR)).otherwise(
+        F.array(*[F.regexp_extract(value, pattern, i) for i in range(1, count + 1)]))
+    parsed = lines.select("topic_offset", "value", F.coalesce(matched, F.lit(False)).alias("_matched"),
+                          groups.alias("_groups"))
+    group = {i: F.get(F.col("_groups"), i - 1) for i in range(1, count + 1)}
     request = _dash_null(group[5])
-    parts = F.split(request, " ")
+    staged = parsed.withColumn("_request", F.split(request, " "))
+    parts = F.col("_request")
     three = F.size(parts) == 3
     referer = _dash_null(group[8])
     fields = {
@@ -135,17 +138,16 @@ def _structure(lines: DataFrame, with_headers: bool) -> DataFrame:
         "userAgent": _dash_null(group[9]),
         "refererDomain": F.try_parse_url(referer, F.lit("HOST")),
     }
-    matched = F.coalesce(value.rlike(pattern), F.lit(False))
+    matched = F.col("_matched")
     extra = []
     if with_headers:
         extra = [F.regexp_extract_all(group[10], F.lit(_QUOTED), 1)]
-    structured = lines.select(
+    return staged.select(
         "topic_offset", "value",
         *[F.when(matched, c).alias(n) for n, c in fields.items()],
         *[F.when(matched, e).alias("extra_headers") for e in extra],
         F.when(~matched, F.lit("line does not match the access-log format")).alias("reason"),
     )
-    return structured
 
 
 def ingest_access_log(lines: DataFrame) -> DataFrame:
