@@ -50,7 +50,14 @@ def _project(changes: DataFrame, fields: list[tuple[str, str]], required: list[t
 
 
 def accepted(projected: DataFrame, columns: list[str]) -> DataFrame:
-    return projected.filter(F.col("reason").isNull()).select(*columns)
+    """The accepted records' ``columns``.
+
+    A plain filter on ``reason`` would be pushed below the projection and
+    evaluate every cast twice; emitting the record from a generator keeps one
+    evaluation per row.
+    """
+    record = F.when(F.col("reason").isNull(), F.array(F.struct(*columns)))
+    return projected.select(F.inline(record))
 
 
 def rejected(projected: DataFrame) -> DataFrame:
