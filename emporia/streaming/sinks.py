@@ -104,12 +104,13 @@ class KeyedTable:
     def upsert(self, updates: DataFrame) -> None:
         spark = updates.sparkSession
         others = [c for c in updates.columns if c not in self.key]
-        # Cut the lineage before overwriting files that the merge reads.
-        checkpoint_root(spark)
-        latest = self._latest(updates, others).checkpoint()
+        latest = self._latest(updates, others)
         current = self.read(spark)
         merged = latest
         if current is not None:
+            # Cut the lineage before overwriting files that the merge reads.
+            checkpoint_root(spark)
+            latest = latest.checkpoint()
             existing = current.filter(self._touched(latest)).select(*latest.columns)
             merged = self._latest(existing.unionByName(latest).drop("keyRange"), others).checkpoint()
         (merged.select(*latest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
