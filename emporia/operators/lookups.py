@@ -18,6 +18,7 @@ adaptive skew splitting) takes over.
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -217,7 +218,6 @@ class Dimensions:
         union = parts[0]
         for part in parts[1:]:
             union = union.unionByName(part)
-        import json
         found = {(r["t"], r["k"]): json.loads(r["doc"]) for r in union.collect()}
         for table, key in wanted:
             df, _ = self._tables()[table]
