@@ -164,8 +164,11 @@ def order_detail_batches(dims_for_batch: Callable[[DataFrame, int], lookups.Dime
                          keyed: sinks.KeyedTable, rejects: str) -> BatchFn:
     """Per batch: enrich the order lines once, then append JSON and upsert the keyed table."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds the dimension update, the lines and the rejects: read it once.
-        batch = _persisted(batch)
+        # The batch feeds the dimension update, the lines and the rejects: read it
+        # once (a caller that already cached it keeps its cache).
+        cached_here = not batch.is_cached
+        if cached_here:
+            batch = _persisted(batch)
         projected = order_detail.project.project_order_lines(batch)
         lines = order_detail.project.accepted(projected, order_detail.LINE_COLUMNS + POSITION_COLUMNS)
         enriched = _persisted(order_detail.enrich_order_lines(lines, dims_for_batch(batch, batch_id)))
@@ -175,7 +178,8 @@ def order_detail_batches(dims_for_batch: Callable[[DataFrame, int], lookups.Dime
             change_rejects_by_source(batch.filter(F.col("tableName") == "order_goods")), rejects, batch_id
         )
         enriched.unpersist()
-        batch.unpersist()
+        if cached_here:
+            batch.unpersist()
     return process
 
 
@@ -401,12 +405,14 @@ def sink_debug_tap(spark: SparkSession, base: str, label: str = "cart") -> DataF
 
 
 def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool = True) -> list:
-    """Start the dimension sync and the six wide-row jobs, each its own streaming query.
-
-    The dimension store under ``work/dimensions`` is bootstrapped from the
-    snapshots, then kept current by the sync; every other job reads the store
-    as it stands when its micro-batch runs.  The order-detail job applies its
-    batch's dimension changes first.  Outputs are JSON message folders under
+    """Start the dimension sync and the six wide-row jobs: one streaming query per input feed.
+
+    The change feed is read by one query whose micro-batches feed the
+    dimension sync, orders, order detail and goods in turn, each batch read
+    once.  The dimension store under ``work/dimensions`` is bootstrapped from
+    the snapshots and receives each batch's dimension changes before that
+    batch's facts are enriched; the cart, review and click queries read the
+    store as it stands when their micro-batch runs.  Outputs are JSON message folders under
     ``work/out/<job>`` with reject tables under ``work/rejects/<job>``.
     ``continuous=False`` processes what is available and returns when done.
     """
@@ -433,18 +439,29 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
                              f"{work}/rejects/comments", batch_id)
         ingested.unpersist()
 
-    changes = lambda: stream_table(spark, base, "change_rows")
-    queries = [
-        run(changes(), dimension_sync_batches(store, f"{work}/rejects/dimensions"),
-            f"{work}/checkpoints/dimensions", once, "dimension_sync"),
-        run(changes(), orders_batches(f"{work}/out/orders", f"{work}/rejects/orders"),
-            f"{work}/checkpoints/orders", once, "orders"),
-        run(changes(), live_order_detail_batches(store, f"{work}/out/order_detail",
-                                                 keyed_detail_table(f"{work}/keyed/order_detail"),
-                                                 f"{work}/rejects/order_detail"),
-            f"{work}/checkpoints/order_detail", once, "order_detail"),
-        run(changes(), goods_batches(goods_dims, f"{work}/out/goods", f"{work}/rejects/goods"),
-            f"{work}/checkpoints/goods", once, "goods"),
+    detail = live_order_detail_batches(store, f"{work}/out/order_detail",
+                                       keyed_detail_table(f"{work}/keyed/order_detail"),
+                                       f"{work}/rejects/order_detail")
+    orders_sink = orders_batches(f"{work}/out/orders", f"{work}/rejects/orders")
+    goods_sink = goods_batches(goods_dims, f"{work}/out/goods", f"{work}/rejects/goods")
+    dimension_rejects = f"{work}/rejects/dimensions"
+
+    def change_batch(batch: DataFrame, batch_id: int) -> None:
+        # One read of the change feed serves every consumer.  The order-detail
+        # step applies the batch's dimension changes to the store first, so the
+        # goods step that follows sees them too.
+        batch = _persisted(batch)
+        detail(batch, batch_id)
+        dims = batch.filter(F.col("tableName").isin(dims_ops.DIMENSIONS))
+        sinks.append_parquet(change_rejects_by_source(dims, tuple(dims_ops.DIMENSIONS)), dimension_rejects,
+                             batch_id)
+        orders_sink(batch, batch_id)
+        goods_sink(batch, batch_id)
+        batch.unpersist()
+
+    return [
+        run(stream_table(spark, base, "change_rows"), change_batch, f"{work}/checkpoints/changes", once,
+            "changes"),
         run(stream_table(spark, base, "cart_messages"),
             cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart", json_out=f"{work}/out/cart"),
             f"{work}/checkpoints/cart", once, "cart"),
@@ -455,7 +472,6 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
                               f"{work}/out/click_log"),
             f"{work}/checkpoints/click_log", once, "click_log"),
     ]
-    return queries
 
 
 WAREHOUSE_OUTPUTS = ["orders", "order_detail", "goods", "cart", "comments", "click_log"]
