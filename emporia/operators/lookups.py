@@ -338,29 +338,40 @@ class Dimensions:
         profiles = self.shop_profiles()
         if by_text:
             profiles = profiles.withColumn("shopKey", F.col("shopKey").cast("string"))
+        hot = None
         if self.small("shops"):
             profiles = F.broadcast(profiles)
+        else:
+            hot = hot_keys(facts, key, self.hot_key_rows)
         return attach(facts, profiles, key, "shopKey", {f: f for f in SHOP_PROFILE_FIELDS},
-                      self.shop_default())
+                      self.shop_default(), hot=hot)
 
     def lookup_category_path(self, facts: DataFrame, key: Column, by_text: bool = False) -> DataFrame:
         paths = self.category_paths()
         if by_text:
             paths = paths.withColumn("pathKey", F.col("pathKey").cast("string"))
+        hot = None
         if self.small("cats"):
             paths = F.broadcast(paths)
+        else:
+            hot = hot_keys(facts, key, self.hot_key_rows)
         return attach(facts, paths, key, "pathKey", {f: f for f in CATEGORY_PATH_FIELDS},
-                      self.category_default())
+                      self.category_default(), hot=hot)
 
 
 def lookup_shop_category(facts: DataFrame, shop_cats: DataFrame, text_key: Column, k: int,
-                         broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                         hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """shopCatIdk / shopCatNamek of a shop category looked up by its exact decimal text.
 
     The parent is not followed.  A miss gives '0' and ''.
     """
     table = shop_cats.select(F.col("catId").cast("string").alias("catText"), "catName")
-    table = broadcast_if_small(table, broadcast_rows)
+    hot = None
+    if small_enough(table, broadcast_rows):
+        table = F.broadcast(table)
+    else:
+        hot = hot_keys(facts, text_key, hot_key_rows)
     return attach(facts, table, text_key, "catText",
                   {f"shopCatId{k}": "catText", f"shopCatName{k}": "catName"},
-                  {f"shopCatId{k}": "0", f"shopCatName{k}": ""})
+                  {f"shopCatId{k}": "0", f"shopCatName{k}": ""}, hot=hot)

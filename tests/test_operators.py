@@ -216,3 +216,19 @@ def test_access_log_line_holding_the_separator_character(spark):
     df = spark.createDataFrame([(1, line)], "topic_offset bigint, value string")
     row = ingest.accepted(ingest.ingest_access_log(df), ingest.CLICK_COLUMNS).first()
     assert (row.userAgent, row.requestStatus, row.resolution) == ("a\u0001b", "200", "/a")
+
+
+def test_salted_goods_enrichment_equals_broadcast(spark, data_root):
+    from emporia.plans import goods
+    from emporia.plans.common import Warehouse
+    wh = Warehouse(spark, f"{data_root}/odd")
+    rows = goods.goods_rows(wh.table("change_rows"))
+    shop_cats = wh.table("shop_cat_snapshot")
+    plain = goods.enrich_goods(rows, wh.dimensions(), shop_cats)
+    dims = lookups.Dimensions(spark, wh.table("goods_snapshot"), wh.table("shop_snapshot"),
+                              wh.table("goods_cat_snapshot"), wh.table("org_snapshot"),
+                              broadcast_rows=None, hot_key_rows=20)
+    step = rows.withColumnRenamed("shopId", "rawShopId")
+    assert lookups.hot_keys(step, F.col("rawShopId"), 20)
+    salted = goods.enrich_goods(rows, dims, shop_cats)
+    assert spark_rows(salted) == spark_rows(plain)
