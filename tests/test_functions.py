@@ -87,3 +87,31 @@ def test_epoch_time_ignores_session_zone(spark):
 def test_absurd_epoch_gives_null_not_failure(spark):
     df = spark.createDataFrame([(99999999999999999,), (-99999999999999999,)], "ms bigint")
     assert [r.s for r in df.select(epoch_text("ms").alias("s")).collect()] == [None, None]
+
+
+def test_log_time_ignores_session_zone(spark):
+    # 02:30 on 8 March 2026 does not exist in New York; as logged wall-clock text it stays.
+    cases = {"08/Mar/2026:02:30:00 +0800": "2026-03-08 02:30:00", "14/mar/2026:12:07:41": "2026-03-14 12:07:41",
+             "14/Mar/2026:23:59:60": "", "5/Mar/2026:12:07:41 +0": "", "14/Mar/2026:24:00:00": ""}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r.t: r.s for r in df.select("t", log_time_text("t").alias("s")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == cases
+
+
+def test_epoch_time_across_clock_changes(spark):
+    # 2026-03-08 07:30 UTC is 02:30 nowhere in New York (the clock jumps); 2026-11-01 05:30 and
+    # 06:30 UTC are both 01:30 there (the hour repeats).
+    df = spark.createDataFrame([(1772955000000,), (1793511000000,), (1793514600000,)], "ms bigint")
+    for session in ("UTC", "America/New_York", "Asia/Shanghai"):
+        spark.conf.set("spark.sql.session.timeZone", session)
+        try:
+            utc = [r.s for r in df.select(epoch_text("ms").alias("s")).collect()]
+            ny = [r.s for r in df.select(epoch_text("ms", "America/New_York").alias("s")).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert utc == ["2026-03-08 07:30:00", "2026-11-01 05:30:00", "2026-11-01 06:30:00"]
+        assert ny == ["2026-03-08 03:30:00", "2026-11-01 01:30:00", "2026-11-01 01:30:00"]
