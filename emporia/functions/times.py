@@ -26,7 +26,9 @@ def log_time_text(request_time: Column | str) -> Column:
     daylight saving would otherwise shift times inside its clock change).
     """
     text = F.substring(F.col(request_time) if isinstance(request_time, str) else request_time, 1, 20)
-    part = {i: F.regexp_extract(text, LOG_TIME_PATTERN, i) for i in range(1, 7)}
+    # Once the text matches the pattern, splitting at '/' and ':' yields its six parts.
+    pieces = F.split(text, "[/:]")
+    part = {i: F.get(pieces, i - 1) for i in range(1, 7)}
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part[2])).cast("int")
     number = {i: part[i].try_cast("int") for i in (1, 3, 4, 5, 6)}
     # A real calendar date and clock time: the zone-free constructor says so.
