@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
-    # Access-log times are wall-clock text; epoch times take an explicit zone.
+    # Time text never depends on the session zone; UTC keeps logs and plans readable.
     "spark.sql.session.timeZone": "UTC",
     # Re-plan at run time: broadcast small join sides, split skewed partitions,
     # coalesce small shuffle partitions.
