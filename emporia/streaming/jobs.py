@@ -13,6 +13,7 @@ directory and return what it wrote.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,28 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def retry_on_moved_files(process: BatchFn, attempts: int = 5, pause: float = 2.0) -> BatchFn:
+    """Retry a whole micro-batch when a table it reads was rewritten under it.
+
+    A query that reads the dimension store while another query rewrites some
+    of its key ranges can find a listed file gone.  The batch's sinks are
+    idempotent per batch id, so running the batch again -- which lists the
+    store afresh -- is safe.
+    """
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        for attempt in range(attempts):
+            try:
+                process(batch, batch_id)
+                return
+            except Exception as error:
+                text = str(error)
+                moved = "FILE_NOT_EXIST" in text or "FileNotFoundException" in text
+                if not moved or attempt == attempts - 1:
+                    raise
+                time.sleep(pause)
+    return guarded
+
+
 # ---------------------------------------------------------------- text topics
 
 
@@ -463,10 +486,11 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
         run(stream_table(spark, base, "change_rows"), change_batch, f"{work}/checkpoints/changes", once,
             "changes"),
         run(stream_table(spark, base, "cart_messages"),
-            cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart", json_out=f"{work}/out/cart"),
+            retry_on_moved_files(cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart",
+                                              json_out=f"{work}/out/cart")),
             f"{work}/checkpoints/cart", once, "cart"),
-        run(stream_table(spark, base, "review_messages"), review_batch, f"{work}/checkpoints/comments", once,
-            "comments"),
+        run(stream_table(spark, base, "review_messages"), retry_on_moved_files(review_batch),
+            f"{work}/checkpoints/comments", once, "comments"),
         run(stream_table(spark, base, "access_log"),
             click_log_batches(tiles, f"{work}/tables/click_log", f"{work}/rejects/click_log", bc,
                               f"{work}/out/click_log"),

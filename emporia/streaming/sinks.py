@@ -67,8 +67,14 @@ class KeyedTable:
         return F.floor(F.col(self.key[-1]) / F.lit(self.range_width)).cast("bigint")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """Current rows (with the partition columns), or None before the first write."""
+        """Current rows (with the partition columns), or None before the first write.
+
+        File listings are cached per session, and another streaming query (in
+        its own session) may have rewritten ranges since; the path is
+        refreshed before every read.
+        """
         try:
+            spark.catalog.refreshByPath(self.path)
             return spark.read.parquet(self.path)
         except AnalysisException:
             return None
