@@ -110,3 +110,34 @@ def test_orders_stream_splits_rows_and_rejects(spark, data_root, tmp_path):
     rejected = spark.read.parquet(f"{work}/rejects").count()
     orders_rows = Warehouse(spark, base).table("change_rows").filter("tableName = 'orders'").count()
     assert rejected + changes.project_orders(spark, base).count() == orders_rows
+
+
+def test_store_rewritten_by_another_session_reads_fresh(spark, tmp_path):
+    other = spark.newSession()
+    table = sinks.KeyedTable(str(tmp_path / "store"), ["id"], "pos")
+    table.upsert(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "id bigint, pos int, v string"))
+    assert {r.v for r in table.read(other).collect()} == {"a", "b"}
+    table.upsert(spark.createDataFrame([(1, 2, "c")], "id bigint, pos int, v string"))
+    assert {(r.id, r.v) for r in table.read(other).collect()} == {(1, "c"), (2, "b")}
+
+
+def test_retry_only_on_moved_files():
+    calls = []
+
+    def flaky(batch, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise RuntimeError("java.io.FileNotFoundException: part-0001 does not exist")
+
+    jobs.retry_on_moved_files(flaky, pause=0)(None, 7)
+    assert calls == [7, 7]
+
+    def broken(batch, batch_id):
+        raise ValueError("a real error")
+
+    try:
+        jobs.retry_on_moved_files(broken, pause=0)(None, 1)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a real error must not be retried away")
