@@ -151,6 +151,28 @@ def _tile_zone(zone_ranges: pd.DataFrame) -> pd.DataFrame:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _flagged_blocks(ranges: DataFrame) -> DataFrame:
+    """Block rows with ``_overlaps``: the range starts inside an earlier range of the block."""
+    order = Window.partitionBy("block").orderBy("beginIp", "endIp").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = _blocks(ranges.select("beginIp", "endIp"))
+    return blocks.withColumn("_overlaps", F.coalesce(F.col("beginIp") <= F.max("endIp").over(order), F.lit(False)))
+
+
+def inspect_ranges(ranges: DataFrame, max_ranges: int | None = None) -> tuple[bool, bool]:
+    """(disjoint, broadcastable) of a range table, found in one job.
+
+    ``broadcastable`` holds when the valid ranges number at most
+    ``max_ranges`` (default :data:`MAX_BROADCAST_RANGES`).
+    """
+    limit = MAX_BROADCAST_RANGES if max_ranges is None else max_ranges
+    row = _flagged_blocks(ranges).agg(
+        F.max(F.col("_overlaps").cast("int")).alias("overlaps"),
+        F.count_if(F.col("block") == ip_bucket("beginIp")).alias("ranges"),
+    ).first()
+    return not bool(row["overlaps"]), (row["ranges"] or 0) <= limit
+
+
 def has_overlaps(ranges: DataFrame) -> bool:
     """True when two ranges share an address.
 
@@ -158,12 +180,7 @@ def has_overlaps(ranges: DataFrame) -> bool:
     within each block, sorted by start, one of them starts no later than the
     greatest end seen before it.  A sort per block, not a pairwise join.
     """
-    order = Window.partitionBy("block").orderBy("beginIp", "endIp").rowsBetween(
-        Window.unboundedPreceding, -1)
-    blocks = _blocks(ranges.select("beginIp", "endIp"))
-    earlier_end = F.max("endIp").over(order)
-    flagged = blocks.withColumn("_earlierEnd", earlier_end)
-    return flagged.filter(F.col("beginIp") <= F.col("_earlierEnd")).limit(1).count() > 0
+    return _flagged_blocks(ranges).filter(F.col("_overlaps")).limit(1).count() > 0
 
 
 def location_tiles(ranges: DataFrame, disjoint: bool | None = None) -> DataFrame:
@@ -195,7 +212,7 @@ def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add the place and network label of each address; misses get the unknown labels.
 
-    ``broadcast`` ships the tiles to every task; see :func:`tiles_broadcastable`.
+    ``broadcast`` ships the tiles to every task; see :func:`inspect_ranges`.
     """
     key = ip_key(ip)
     tagged = facts.withColumn("_ipKey", key).withColumn("_ipBlock", ip_bucket(F.col("_ipKey")))

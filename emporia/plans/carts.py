@@ -19,7 +19,8 @@ def cart_events(messages: DataFrame) -> DataFrame:
 
 def _tiles(wh: Warehouse) -> tuple[DataFrame, bool]:
     ranges = wh.table("ip_ranges")
-    return iprange.location_tiles(ranges), iprange.tiles_broadcastable(ranges)
+    disjoint, broadcastable = iprange.inspect_ranges(ranges)
+    return iprange.location_tiles(ranges, disjoint), broadcastable
 
 
 def enrich_carts(carts: DataFrame, dims: lookups.Dimensions, tiles: DataFrame, broadcast_tiles: bool = True,

@@ -30,7 +30,8 @@ def click_columns(clicks: DataFrame) -> DataFrame:
 
 def _tiles(wh: Warehouse) -> tuple[DataFrame, bool]:
     ranges = wh.table("ip_ranges")
-    return iprange.location_tiles(ranges), iprange.tiles_broadcastable(ranges)
+    disjoint, broadcastable = iprange.inspect_ranges(ranges)
+    return iprange.location_tiles(ranges, disjoint), broadcastable
 
 
 def enrich_clicks(clicks: DataFrame, tiles: DataFrame, broadcast_tiles: bool = True) -> DataFrame:

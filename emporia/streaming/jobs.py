@@ -163,9 +163,9 @@ def click_log_batches(tiles: DataFrame, out: str, rejects: str, broadcast_tiles:
 def click_log_stream(spark: SparkSession, lines: DataFrame, ranges: DataFrame, work: str,
                      once: bool = True):
     """The click-log job over a stream of access-log lines; output under ``work``."""
-    tiles = iprange.location_tiles(ranges)
-    process = click_log_batches(tiles, f"{work}/out", f"{work}/rejects", iprange.tiles_broadcastable(ranges),
-                                f"{work}/json")
+    disjoint, broadcastable = iprange.inspect_ranges(ranges)
+    process = click_log_batches(iprange.location_tiles(ranges, disjoint), f"{work}/out", f"{work}/rejects",
+                                broadcastable, f"{work}/json")
     return run(lines, process, f"{work}/checkpoint", once)
 
 
@@ -389,8 +389,9 @@ def cart_wide_live(spark: SparkSession, base: str) -> DataFrame:
     run(stream_table(spark, base, "change_rows"), dimension_sync_batches(store, f"{work}/dim-rejects"),
         f"{work}/dim-checkpoint")
     ranges = wh.table("ip_ranges")
-    process = cart_batches(lambda s: store_dimensions(s, store), iprange.location_tiles(ranges),
-                           iprange.tiles_broadcastable(ranges), f"{work}/out", f"{work}/rejects")
+    disjoint, broadcastable = iprange.inspect_ranges(ranges)
+    process = cart_batches(lambda s: store_dimensions(s, store), iprange.location_tiles(ranges, disjoint),
+                           broadcastable, f"{work}/out", f"{work}/rejects")
     run(stream_table(spark, base, "cart_messages"), process, f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").drop("batch_id")
 
@@ -444,7 +445,8 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
     if store.read(spark) is None:
         bootstrap_store(store, wh.snapshots())
     ranges = wh.table("ip_ranges")
-    tiles, bc = iprange.location_tiles(ranges), iprange.tiles_broadcastable(ranges)
+    disjoint, bc = iprange.inspect_ranges(ranges)
+    tiles = iprange.location_tiles(ranges, disjoint)
     once = not continuous
 
     def live(session: SparkSession) -> lookups.Dimensions:

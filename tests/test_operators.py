@@ -232,3 +232,12 @@ def test_salted_goods_enrichment_equals_broadcast(spark, data_root):
     assert lookups.hot_keys(step, F.col("rawShopId"), 20)
     salted = goods.enrich_goods(rows, dims, shop_cats)
     assert spark_rows(salted) == spark_rows(plain)
+
+
+def test_inspect_ranges_in_one_pass(spark):
+    disjoint = spark.createDataFrame([(0, 10, "a", None), (20, 70000, "b", None), (70001, 70001, "c", None)],
+                                     "beginIp bigint, endIp bigint, country string, area string")
+    overlapping = spark.createDataFrame([(0, 100000, "a", None), (70000, 70001, "b", None)],
+                                        "beginIp bigint, endIp bigint, country string, area string")
+    assert iprange.inspect_ranges(disjoint) == (True, True)
+    assert iprange.inspect_ranges(overlapping, max_ranges=1) == (False, False)
