@@ -14,6 +14,7 @@ from emporia.schemas import CART_WIDE_COLUMNS
 
 
 def cart_events(messages: DataFrame) -> DataFrame:
+    """Accepted cart messages as six typed columns and their offset."""
     return ingest.accepted(ingest.ingest_cart_events(messages), ingest.CART_COLUMNS)
 
 
@@ -43,30 +44,36 @@ def enrich_carts(carts: DataFrame, dims: lookups.Dimensions, tiles: DataFrame, b
 
 
 def cart_wide(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Each accepted cart with goods, categories, shop location and client location."""
     wh = Warehouse(spark, base)
     tiles, broadcast_tiles = _tiles(wh)
     return enrich_carts(cart_events(wh.table("cart_messages")), wh.dimensions(), tiles, broadcast_tiles, tz)
 
 
 def ingest_cart_events(spark: SparkSession, base: str) -> DataFrame:
+    """Cart JSON messages as typed columns; unreadable ones are left to the rejects."""
     return cart_events(Warehouse(spark, base).table("cart_messages"))
 
 
 def cart_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Cart messages that are not one JSON object or lack a readable time or count."""
     return ingest.rejected(ingest.ingest_cart_events(Warehouse(spark, base).table("cart_messages")))
 
 
 def normalize_epoch_time(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Each cart's epoch time shown as wall-clock text in ``tz``."""
     carts = cart_events(Warehouse(spark, base).table("cart_messages"))
     return carts.select("topic_offset", "addTime", epoch_text("addTime", tz).alias("addTimeText"))
 
 
 def derive_ip_key(spark: SparkSession, base: str) -> DataFrame:
+    """Each cart address with its unsigned 32-bit key (null when invalid)."""
     carts = cart_events(Warehouse(spark, base).table("cart_messages"))
     return carts.select("topic_offset", "ip", ip_key("ip").alias("ipKey"))
 
 
 def lookup_ip_location(spark: SparkSession, base: str) -> DataFrame:
+    """Each cart address with the place and label of the range holding it."""
     wh = Warehouse(spark, base)
     carts = cart_events(wh.table("cart_messages")).select("topic_offset", "ip")
     tiles, broadcast_tiles = _tiles(wh)

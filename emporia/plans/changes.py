@@ -10,52 +10,64 @@ from emporia.schemas import DIMENSION_FIELDS, ORDER_FIELDS
 
 
 def cdc_flatten_row_images(spark: SparkSession, base: str) -> DataFrame:
+    """Captured log entries as one change envelope per changed row."""
     return cdc.flatten_row_images(Warehouse(spark, base).table("binlog_entries"))
 
 
 def cdc_drop_txn_markers(spark: SparkSession, base: str) -> DataFrame:
+    """Captured log entries without transaction begin and end markers."""
     return cdc.drop_txn_markers(Warehouse(spark, base).table("binlog_entries"))
 
 
 def change_feed(spark: SparkSession, base: str, patterns=cdc.DEFAULT_SUBSCRIPTION) -> DataFrame:
+    """Captured entries of subscribed tables as the published change stream."""
     return cdc.change_feed(Warehouse(spark, base).table("binlog_entries"), patterns)
 
 
 def cdc_subscribe_filter(spark: SparkSession, base: str, patterns=cdc.DEFAULT_SUBSCRIPTION) -> DataFrame:
+    """Change rows of tables whose schema.table matches a subscription pattern."""
     return cdc.subscribe_filter(Warehouse(spark, base).table("change_rows"), patterns)
 
 
 def cdc_route_by_table(spark: SparkSession, base: str, table: str = "order_goods") -> DataFrame:
+    """Change rows of one table, by exact name."""
     return cdc.route_by_table(Warehouse(spark, base).table("change_rows"), table)
 
 
 def cdc_filter_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Change rows of the five dimension tables."""
     return cdc.filter_dimensions(Warehouse(spark, base).table("change_rows"))
 
 
 def cdc_classify_action(spark: SparkSession, base: str) -> DataFrame:
+    """Dimension changes with their action (upsert or delete)."""
     return cdc.classify_action(Warehouse(spark, base).table("change_rows"))
 
 
 def change_replay_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One change row per log position."""
     return cdc.replay_dedup(Warehouse(spark, base).table("change_rows"))
 
 
 def change_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Order, order-line, goods and dimension changes whose required numbers do not read."""
     return project.change_rejects(Warehouse(spark, base).table("change_rows"))
 
 
 def project_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Each readable orders change as the typed 51-column order."""
     projected = project.project_orders(Warehouse(spark, base).table("change_rows"))
     return project.accepted(projected, project.ORDER_COLUMNS)
 
 
 def project_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each readable order_goods change as its six order-line fields."""
     projected = project.project_order_lines(Warehouse(spark, base).table("change_rows"))
     return project.accepted(projected, project.ORDER_LINE_COLUMNS)
 
 
 def project_goods(spark: SparkSession, base: str) -> DataFrame:
+    """Each goods change with a readable id as its 38 image fields."""
     projected = project.project_goods(Warehouse(spark, base).table("change_rows"))
     return project.accepted(projected, [n for n, _ in project.GOODS_IMAGE_FIELDS])
 
@@ -66,22 +78,27 @@ def _project_dimension(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def project_dim_goods(spark: SparkSession, base: str) -> DataFrame:
+    """Goods upserts and deletes as typed goods records."""
     return _project_dimension(spark, base, "goods")
 
 
 def project_dim_shops(spark: SparkSession, base: str) -> DataFrame:
+    """Shop upserts and deletes as typed shop records."""
     return _project_dimension(spark, base, "shops")
 
 
 def project_dim_goods_cats(spark: SparkSession, base: str) -> DataFrame:
+    """Goods-category upserts and deletes as typed records."""
     return _project_dimension(spark, base, "goods_cats")
 
 
 def project_dim_org(spark: SparkSession, base: str) -> DataFrame:
+    """Organisation upserts and deletes as typed records."""
     return _project_dimension(spark, base, "org")
 
 
 def project_dim_shop_cats(spark: SparkSession, base: str) -> DataFrame:
+    """Shop-category upserts and deletes as typed records."""
     return _project_dimension(spark, base, "shop_cats")
 
 

@@ -15,6 +15,7 @@ from emporia.schemas import CLICK_FIELDS, CLICK_WIDE_COLUMNS, CLICK_WIDE_FIELDS
 
 
 def click_rows(lines: DataFrame, headers: bool = False) -> DataFrame:
+    """Accepted access-log lines as the eleven click fields (and headers, if asked)."""
     structured = (ingest.ingest_access_log_headers if headers else ingest.ingest_access_log)(lines)
     return ingest.accepted(structured, ingest.CLICK_COLUMNS + (["extra_headers"] if headers else []))
 
@@ -48,11 +49,13 @@ def enrich_clicks(clicks: DataFrame, tiles: DataFrame, broadcast_tiles: bool = T
 
 
 def click_log_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Each matching access-log line as 14 text columns with client place and time."""
     wh = Warehouse(spark, base)
     return enrich_clicks(click_rows(wh.table("access_log")), *_tiles(wh))
 
 
 def click_log_wide_headers(spark: SparkSession, base: str) -> DataFrame:
+    """The wide click log for lines that may carry trailing quoted headers, keeping them."""
     wh = Warehouse(spark, base)
     rows = enrich_clicks(click_rows(wh.table("access_log"), headers=True),
                          *_tiles(wh))
@@ -60,27 +63,33 @@ def click_log_wide_headers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Access-log lines that do not match the log format."""
     return ingest.rejected(ingest.ingest_access_log(Warehouse(spark, base).table("access_log")))
 
 
 def ingest_access_log(spark: SparkSession, base: str) -> DataFrame:
+    """Matching access-log lines as the eleven click fields."""
     return click_rows(Warehouse(spark, base).table("access_log"))
 
 
 def ingest_access_log_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Access-log lines, trailing quoted headers allowed, as click fields and headers."""
     return click_rows(Warehouse(spark, base).table("access_log"), headers=True)
 
 
 def project_click_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Click fields under their wide names, with empty place and time."""
     return click_columns(click_rows(Warehouse(spark, base).table("access_log")))
 
 
 def normalize_log_time(spark: SparkSession, base: str) -> DataFrame:
+    """Each click's logged time as wall-clock text ('' when unreadable)."""
     clicks = click_rows(Warehouse(spark, base).table("access_log"))
     return clicks.select("topic_offset", "requestTime", log_time_text("requestTime").alias("timestamp"))
 
 
 def derive_referrer_domain(spark: SparkSession, base: str) -> DataFrame:
+    """Each click's referrer with its host."""
     clicks = click_rows(Warehouse(spark, base).table("access_log"))
     return clicks.select("topic_offset", "referer", "refererDomain")
 

@@ -22,6 +22,7 @@ def dimension_sync(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dimension_bootstrap_then_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Current dimension rows: the snapshots, then every dimension change in log order."""
     wh = Warehouse(spark, base)
     return dimensions.bootstrap_then_sync(wh.snapshots(), wh.table("change_rows"))
 
@@ -40,10 +41,12 @@ def dimension_delete(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dimension_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One JSON document per current dimension row, with each dimension's member names."""
     return dimensions.documents(dimension_bootstrap_then_sync(spark, base))
 
 
 def dimension_duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot ids held by more than one row, which would multiply joined rows."""
     return dimensions.duplicate_ids(Warehouse(spark, base).snapshots())
 
 

@@ -18,6 +18,7 @@ GOODS_IMAGE_COLUMNS = [n for n, _ in project.GOODS_IMAGE_FIELDS]
 
 
 def goods_rows(changes: DataFrame) -> DataFrame:
+    """Goods changes with a readable id, as their 38 image fields."""
     return project.accepted(project.project_goods(changes), GOODS_IMAGE_COLUMNS)
 
 
@@ -41,11 +42,13 @@ def enrich_goods(goods: DataFrame, dims: lookups.Dimensions, shop_cats: DataFram
 
 
 def goods_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Each goods change with shop, category path, shop categories, city and region."""
     wh = Warehouse(spark, base)
     return enrich_goods(goods_rows(wh.table("change_rows")), wh.dimensions(), wh.table("shop_cat_snapshot"))
 
 
 def lookup_shop_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Each goods change's two shop categories, looked up by exact text."""
     wh = Warehouse(spark, base)
     goods = goods_rows(wh.table("change_rows")).select("goodsId", "shopCatId1", "shopCatId2")
     shop_cats = wh.table("shop_cat_snapshot")

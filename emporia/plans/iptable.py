@@ -10,22 +10,27 @@ from emporia.plans.common import Warehouse
 
 
 def clean_ip_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """The range table with cleaned network labels."""
     return iprange.clean_ip_ranges(Warehouse(spark, base).table("ip_ranges"))
 
 
 def format_ip_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """The range table's bounds as dotted text."""
     return iprange.format_ip_ranges(Warehouse(spark, base).table("ip_ranges"))
 
 
 def ip_ranges_by_place(spark: SparkSession, base: str, s: str = "浙江") -> DataFrame:
+    """Ranges whose place or label contains ``s``."""
     return iprange.ip_ranges_by_place(Warehouse(spark, base).table("ip_ranges"), s)
 
 
 def ip_range_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Inverted ranges and pairs of ranges sharing an address."""
     return iprange.ip_range_overlaps(Warehouse(spark, base).table("ip_ranges"))
 
 
 def derive_click_region(spark: SparkSession, base: str) -> DataFrame:
+    """Each range's place split into province and city by the click-log rule."""
     province, city = click_region("country")
     return Warehouse(spark, base).table("ip_ranges").select(
         "beginIp", "country", province.alias("province"), city.alias("city")
@@ -33,6 +38,7 @@ def derive_click_region(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_cart_region(spark: SparkSession, base: str) -> DataFrame:
+    """Each range's place split into province and city by the cart rule."""
     province, city = cart_region("country")
     return Warehouse(spark, base).table("ip_ranges").select(
         "beginIp", "country", province.alias("clientProvince"), city.alias("clientCity")
@@ -59,6 +65,7 @@ def clean_area_sql(area: str) -> str:
 
 
 def dotted_sql(key: str) -> str:
+    """SQL of the dotted text of an unsigned 32-bit key."""
     return f"concat_ws('.', ({key} >> 24) & 255, ({key} >> 16) & 255, ({key} >> 8) & 255, {key} & 255)"
 
 

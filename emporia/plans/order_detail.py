@@ -59,11 +59,13 @@ def latest_per_line(lines: DataFrame) -> DataFrame:
 
 
 def order_detail_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Each readable order-line change enriched with shop, categories, city and region."""
     wh = Warehouse(spark, base)
     return enrich_order_lines(order_lines(wh.table("change_rows")), wh.dimensions())
 
 
 def order_detail_wide_positions(spark: SparkSession, base: str) -> DataFrame:
+    """The order-detail rows with each change's event type and log position."""
     wh = Warehouse(spark, base)
     return enrich_order_lines(order_lines(wh.table("change_rows"), positions=True), wh.dimensions())
 
@@ -93,6 +95,7 @@ def wide_column_cells(rows: DataFrame, key: str = "ogId", family: str = "detail"
 
 
 def sink_wide_column_cells(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed order-detail rows laid out as (rowkey, family, qualifier, value) cells."""
     return wide_column_cells(order_detail_keyed_table(spark, base))
 
 
@@ -102,6 +105,7 @@ def json_messages(rows: DataFrame) -> DataFrame:
 
 
 def sink_json_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The order-detail rows as JSON messages without null members."""
     return json_messages(order_detail_wide(spark, base))
 
 
@@ -117,6 +121,7 @@ def current_dimensions(wh: Warehouse) -> lookups.Dimensions:
 
 
 def order_detail_wide_current_dims(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines enriched against the final dimension state (backfill)."""
     wh = Warehouse(spark, base)
     return enrich_order_lines(order_lines(wh.table("change_rows")), current_dimensions(wh))
 

@@ -16,10 +16,12 @@ def orders_rows(changes: DataFrame, positions: bool = False) -> DataFrame:
 
 
 def orders_wide(spark: SparkSession, base: str) -> DataFrame:
+    """Each readable orders change as a typed 51-column row."""
     return orders_rows(Warehouse(spark, base).table("change_rows"))
 
 
 def orders_wide_positions(spark: SparkSession, base: str) -> DataFrame:
+    """The order rows with each change's event type and log position."""
     return orders_rows(Warehouse(spark, base).table("change_rows"), positions=True)
 
 

@@ -10,6 +10,7 @@ from emporia.plans.common import Warehouse
 
 
 def message_rejects(rejected: DataFrame, source: str) -> DataFrame:
+    """Rejected messages in the shared reject layout (source, ref, reason)."""
     return rejected.select(F.lit(source).alias("source"), F.col("topic_offset").cast("string").alias("ref"),
                            "reason")
 
@@ -26,6 +27,7 @@ def change_rejects_by_source(changes: DataFrame, tables=("orders", "order_goods"
 
 
 def stream_bad_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed's rejected rows in one table, with their source and reason."""
     wh = Warehouse(spark, base)
     return (
         message_rejects(ingest.rejected(ingest.ingest_cart_events(wh.table("cart_messages"))), "cart")

@@ -12,6 +12,7 @@ from emporia.schemas import COMMENTS_WIDE_COLUMNS
 
 
 def review_events(messages: DataFrame) -> DataFrame:
+    """Accepted review messages as eight typed columns and their offset."""
     return ingest.accepted(ingest.ingest_comment_events(messages), ingest.REVIEW_COLUMNS)
 
 
@@ -35,16 +36,19 @@ def enrich_reviews(reviews: DataFrame, goods: DataFrame, tz: str = "UTC",
 
 
 def comments_wide(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Each accepted review with its creation time and the goods name and shop."""
     wh = Warehouse(spark, base)
     return enrich_reviews(review_events(wh.table("review_messages")), wh.table("goods_snapshot"), tz,
                           wh.broadcast_rows)
 
 
 def ingest_comment_events(spark: SparkSession, base: str) -> DataFrame:
+    """Review JSON messages as typed columns; unreadable ones are left to the rejects."""
     return review_events(Warehouse(spark, base).table("review_messages"))
 
 
 def comment_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Review messages that are not one JSON object or lack a readable score or time."""
     return ingest.rejected(ingest.ingest_comment_events(Warehouse(spark, base).table("review_messages")))
 
 
