@@ -22,9 +22,9 @@ def with_next(rows: DataFrame, key: str, values: list[str], buckets: int | None
     """
     spark = rows.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.select(F.col(key).cast("double").alias("k")).approxQuantile(
-        "k", [i / buckets for i in range(1, buckets)], 0.25 / buckets)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    shares = [i / buckets for i in range(1, max(buckets, 2))]
+    cuts = rows.agg(F.percentile_approx(F.col(key).cast("double"), shares, 4 * buckets)).first()[0]
+    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     keyed = rows.withColumn("_k", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
     keyed = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket").transform(keyed)
     keyed = keyed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_k")

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from emporia.llm import dom
 from emporia.llm.layouts import MAIN, Layouts
 
-TRAINING_PAGES = 2000
+TRAINING_PAGES = 3000
 PAGES_PER_SEED = 50
-TREES = 16
+TREES = 24
 DEPTH = 5
 BATCH_CHARS = 4_000_000
 

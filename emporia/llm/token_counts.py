@@ -128,10 +128,10 @@ def recount_tokens(docs: DataFrame, edits: str = "edits", tokenizer: str | None
     def update(texts: pd.Series, counts: pd.DataFrame, changes: pd.Series) -> pd.DataFrame:
         out = []
         for text, lengths, sums, edits in zip(texts, counts["run_chars"], counts["sums"], changes):
-            tree, encoded = CountTree(list(map(int, lengths)), list(map(int, sums))), 0
+            tree, encoded, length = CountTree(list(map(int, lengths)), list(map(int, sums))), 0, len(text)
             for edit in reversed(edits if edits is not None else []):
-                start = min(edit["start"], len(text))
-                end = min(max(edit["end"], start), len(text))
+                start = min(edit["start"], length)
+                end = min(max(edit["end"], start), length)
                 tree, text, chars = tree.replace(text, start, end, edit["replacement"] or "", _encoder(path))
                 encoded += chars
             out.append((text, tree.total, tree.lengths, tree.sums, encoded))
