@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from emporia.llm import dom
 from emporia.llm.layouts import MAIN, Layouts
 
-TRAINING_PAGES = 3000
+TRAINING_PAGES = 2000
 PAGES_PER_SEED = 50
-TREES = 24
-DEPTH = 5
+TREES = 12
+DEPTH = 6
+STEP = 0.5
 BATCH_CHARS = 4_000_000
 
 # Names that sites give to the parts of a page, in tags, classes, ids and roles.
@@ -158,8 +159,10 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES) -> Trees:
                 yield pd.DataFrame({"row": list(rows.astype(float)), "label": labels})
 
     table = spark.range(0, pages // PAGES_PER_SEED, numPartitions=4).mapInPandas(make, "row array<double>, label double")
-    table = table.select(array_to_vector("row").alias("features"), "label")
-    return Trees.of(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(table))
+    table = table.select(array_to_vector("row").alias("features"), "label").persist()
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=1).fit(table)
+    table.unpersist()
+    return Trees.of(model)
 
 
 def extract_text(pages: DataFrame, trees: Trees, html: str = "html") -> DataFrame:
