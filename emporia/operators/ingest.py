@@ -33,18 +33,32 @@ def json_integer(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the message is one JSON object (white space around it allowed)."""
-    return F.json_object_keys(value).isNotNull()
+# A bare JSON number, behind the strings and signs that precede it.  Each match
+# goes on where the last one ended, so digits inside strings are never reached.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+
+
+def quote_numbers(value: Column) -> Column:
+    """The message with its numbers as strings, so that they keep their literal text."""
+    return F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')
+
+
+def single_object(value: Column, schema: str) -> Column:
+    """The message's fields if it is one JSON object (white space around it allowed), else null.
+
+    The JSON reader ignores what follows a complete value.  As the only element
+    of an array and as the only member of an object, a message with anything
+    behind its object breaks at least one of the two.
+    """
+    rows = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    alone = F.json_object_keys(F.concat(F.lit('{"m":'), value, F.lit("}"))) == F.array(F.lit("m"))
+    return F.when(alone & (F.size(rows) == 1), F.get(rows, 0))
 
 
 def _ingest_json(messages: DataFrame, text_schema: str, numbers: dict[str, tuple[str, bool]]) -> DataFrame:
     """Parse JSON messages; ``numbers`` maps a field to (type, required)."""
-    parsed = messages.select(
-        "topic_offset", "value",
-        is_json_object(F.col("value")).alias("_object"),
-        F.from_json("value", text_schema).alias("_m"),
-    )
+    parsed = messages.withColumn("_quoted", quote_numbers(F.col("value"))).select(
+        "topic_offset", "value", single_object(F.col("_quoted"), text_schema.replace(" STRING", ": STRING")).alias("_m"))
     fields = [f.split(" ")[0] for f in text_schema.split(", ")]
     typed = {
         f: json_integer(F.col(f"_m.{f}"), numbers[f][0]) if f in numbers else F.col(f"_m.{f}")
@@ -57,7 +71,7 @@ def _ingest_json(messages: DataFrame, text_schema: str, numbers: dict[str, tuple
     ]
     bad_numbers = unreadable_names(problems)
     reason = (
-        F.when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not one JSON object"))
+        F.when(F.col("_m").isNull(), F.lit("not one JSON object"))
         .when(bad_numbers.isNotNull(), F.concat(F.lit("missing or unreadable number: "), bad_numbers))
     )
     return parsed.select(
@@ -97,6 +111,9 @@ ACCESS_LOG_LINE = (
 _TRAILING = r'((?: "(?:[^"\\]++|\\.)*+")*+)'
 
 
+# Host of an absolute URL as written, without user, port and path; other characters may stand unescaped.
+ABSOLUTE_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:@\[\]]+)(?::[0-9]*)?(?=[/?#]|\z)"
+
 _SEPARATOR = "\u0001"
 
 
@@ -136,7 +153,7 @@ def _structure(lines: DataFrame, with_headers: bool) -> DataFrame:
         "responseBodyBytes": _dash_null(group[7]),
         "referer": referer,
         "userAgent": _dash_null(group[9]),
-        "refererDomain": F.try_parse_url(referer, F.lit("HOST")),
+        "refererDomain": F.nullif(F.regexp_extract(referer, ABSOLUTE_URL_HOST, 1), F.lit("")),
     }
     matched = F.col("_matched")
     extra = []

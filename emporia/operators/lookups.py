@@ -55,18 +55,20 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = DEFAULT_BROADCAS
 # lookup table is too large to broadcast.
 HOT_KEY_ROWS = 1_000_000
 HOT_KEY_SALTS = 32
-MAX_HOT_KEYS = 10_000
+# A key is only hot if it also holds this share of all rows, so at most 10,000 keys are.
+HOT_KEY_SHARE = 1e-4
 
 
-def hot_keys(facts: DataFrame, fact_key: Column, min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list[Any]:
-    """Keys holding at least ``min_rows`` fact rows (a count combined map-side).
+def hot_keys(facts: DataFrame, fact_key: Column, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
+    """Keys holding at least ``min_rows`` and a ``HOT_KEY_SHARE`` of the fact rows (a count combined map-side).
 
-    At most ``rows / min_rows`` keys can qualify, and at most ``max_keys`` are
-    returned, so the list is small by construction.
+    The share bounds the list by arithmetic; a key below it is too small to
+    hold up a task.  Null keys need no entry: :func:`attach` always spreads them.
     """
     counts = facts.select(fact_key.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").count()
-    return [r["_k"] for r in counts.filter(F.col("count") >= min_rows).limit(max_keys).collect()]
+    large = F.when(F.col("count") >= min_rows, F.struct("_k", "count"))
+    found = counts.agg(F.sum("count").alias("total"), F.collect_list(large).alias("large")).first()
+    return [r["_k"] for r in found["large"] if r["count"] >= HOT_KEY_SHARE * found["total"]]
 
 
 def attach(
@@ -95,11 +97,12 @@ def attach(
         *[F.col(src).alias(f"{tag}_{out}") for out, src in fields.items()],
     )
     condition = fact_key == F.col(f"{tag}_key")
-    if hot:
+    if hot is not None:
         # Salting: a hot key's facts pick one of several salts by a hash of the
         # row, and its table row is repeated once per salt, so the key is
-        # joined by several tasks.  Other keys keep salt 0.
-        hot_key = fact_key.isin(hot)
+        # joined by several tasks.  Facts without a key match nothing and are
+        # spread in the same way.  Other keys keep salt 0.
+        hot_key = fact_key.isNull() | fact_key.isin(hot)
         facts = facts.withColumn(
             f"{tag}_salt",
             F.when(hot_key, F.pmod(F.xxhash64(*[F.col(c) for c, t in facts.dtypes if not t.startswith("map")]),
@@ -123,6 +126,15 @@ def attach(
     return joined.select(*kept, *[v.alias(k) for k, v in added.items()])
 
 
+def attach_by_size(facts: DataFrame, table: DataFrame, fact_key: Column, table_key: str, fields: dict[str, str],
+                   defaults: dict[str, Any], broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """:func:`attach` with the table broadcast if it is small, and with hot keys spread if it is not."""
+    if small_enough(table, broadcast_rows):
+        return attach(facts, F.broadcast(table), fact_key, table_key, fields, defaults)
+    return attach(facts, table, fact_key, table_key, fields, defaults, hot=hot_keys(facts, fact_key, hot_key_rows))
+
+
 # ---------------------------------------------------------------- org path
 
 
@@ -285,12 +297,14 @@ class Dimensions:
 
     def _goods_chain(self, goods_records: DataFrame) -> DataFrame:
         """Shop profile and category path of each goods record (columns pGoodsId.. pShopPrice, shopId, goodsCatId)."""
-        shops = self.shop_profiles()
+        shops, hot = self.shop_profiles(), None
         if self.small("shops"):
             shops = F.broadcast(shops)
+        else:
+            hot = hot_keys(goods_records, F.col("shopId"), self.hot_key_rows)
         step = attach(
             goods_records, shops, F.col("shopId"), "shopKey",
-            {f: f for f in SHOP_PROFILE_FIELDS}, self.shop_default(),
+            {f: f for f in SHOP_PROFILE_FIELDS}, self.shop_default(), hot=hot,
         )
         return attach(
             step, F.broadcast(self.category_paths()) if self.small("cats") else self.category_paths(),

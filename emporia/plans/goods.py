@@ -61,14 +61,14 @@ def lookup_shop_categories(spark: SparkSession, base: str) -> DataFrame:
 def lookup_shop(spark: SparkSession, base: str) -> DataFrame:
     """Each goods row with its shop's area, name and company."""
     wh = Warehouse(spark, base)
-    shops = lookups.broadcast_if_small(wh.table("shop_snapshot"), wh.broadcast_rows)
     d = lookups.SHOP_DEFAULT
     goods = wh.table("goods_snapshot").select("goodsId", "shopId")
-    return lookups.attach(
-        goods, shops.withColumnRenamed("shopId", "dimShopId"), F.col("shopId"), "dimShopId",
+    return lookups.attach_by_size(
+        goods, wh.table("shop_snapshot").withColumnRenamed("shopId", "dimShopId"), F.col("shopId"), "dimShopId",
         {"dimShopId": "dimShopId", "areaId": "areaId", "shopName": "shopName", "shopCompany": "shopCompany"},
         {"dimShopId": d["shopId"], "areaId": d["areaId"], "shopName": d["shopName"],
          "shopCompany": d["shopCompany"]},
+        wh.broadcast_rows,
     )
 
 

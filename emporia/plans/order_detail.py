@@ -129,14 +129,14 @@ def order_detail_wide_current_dims(spark: SparkSession, base: str) -> DataFrame:
 def lookup_goods(spark: SparkSession, base: str) -> DataFrame:
     """Each order line with its goods record, the default record on a miss."""
     wh = Warehouse(spark, base)
-    goods = lookups.broadcast_if_small(wh.table("goods_snapshot"), wh.broadcast_rows)
     d = lookups.GOODS_DEFAULT
     fields = {"dimGoodsId": "goodsId", "dimGoodsName": "goodsName", "dimShopId": "shopId",
               "dimGoodsCatId": "goodsCatId", "dimShopPrice": "shopPrice"}
     defaults = {"dimGoodsId": d["goodsId"], "dimGoodsName": d["goodsName"], "dimShopId": d["shopId"],
                 "dimGoodsCatId": d["goodsCatId"], "dimShopPrice": d["shopPrice"]}
     lines = order_lines(wh.table("change_rows")).select("ogId", "goodsId")
-    return lookups.attach(lines, goods, F.col("goodsId"), "goodsId", fields, defaults)
+    return lookups.attach_by_size(lines, wh.table("goods_snapshot"), F.col("goodsId"), "goodsId", fields, defaults,
+                                  wh.broadcast_rows)
 
 
 def _number(key: str, dtype: str) -> str:

@@ -19,14 +19,12 @@ def review_events(messages: DataFrame) -> DataFrame:
 def enrich_reviews(reviews: DataFrame, goods: DataFrame, tz: str = "UTC",
                    broadcast_rows: int | None = lookups.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One lookup: goods name and shop id by the exact text of goodsId ('' and 0 on a miss)."""
-    table = lookups.broadcast_if_small(
-        goods.select(F.col("goodsId").cast("string").alias("goodsText"), "goodsName", "shopId"),
-        broadcast_rows,
-    )
-    step = lookups.attach(
+    table = goods.select(F.col("goodsId").cast("string").alias("goodsText"), "goodsName", "shopId")
+    step = lookups.attach_by_size(
         reviews.withColumnRenamed("goodsName", "_unused"), table, F.col("goodsId"), "goodsText",
         {"goodsName": "goodsName", "dimShopId": "shopId"},
         {"goodsName": lookups.GOODS_DEFAULT["goodsName"], "dimShopId": lookups.GOODS_DEFAULT["shopId"]},
+        broadcast_rows,
     )
     return step.select(
         "userId", "userName", "orderGoodsId", "starScore", "comments", "assetsViedoJSON",

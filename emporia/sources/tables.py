@@ -32,8 +32,12 @@ def _is_local_file(path: str) -> bool:
     return os.path.isfile(parsed.path if parsed.scheme else path)
 
 
+# Files that one micro-batch reads at most, so that a backlog is worked off in batches of bounded size.
+FILES_PER_TRIGGER = 64
+
+
 def stream_table(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Streaming read of input table ``name``: new files become new micro-batches.
 

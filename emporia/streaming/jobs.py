@@ -13,10 +13,9 @@ directory and return what it wrote.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.positions import log_position
@@ -54,28 +53,6 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def retry_on_moved_files(process: BatchFn, attempts: int = 5, pause: float = 2.0) -> BatchFn:
-    """Retry a whole micro-batch when a table it reads was rewritten under it.
-
-    A query that reads the dimension store while another query rewrites some
-    of its key ranges can find a listed file gone.  The batch's sinks are
-    idempotent per batch id, so running the batch again -- which lists the
-    store afresh -- is safe.
-    """
-    def guarded(batch: DataFrame, batch_id: int) -> None:
-        for attempt in range(attempts):
-            try:
-                process(batch, batch_id)
-                return
-            except Exception as error:
-                text = str(error)
-                moved = "FILE_NOT_EXIST" in text or "FileNotFoundException" in text
-                if not moved or attempt == attempts - 1:
-                    raise
-                time.sleep(pause)
-    return guarded
-
-
 # ---------------------------------------------------------------- text topics
 
 
@@ -233,7 +210,7 @@ def stream_fan_out(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_keyed_detail(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ORDER_DETAIL_COLUMNS)
+    return keyed_detail_table(path).read(spark).select(*ORDER_DETAIL_COLUMNS)
 
 
 # ---------------------------------------------------------------- dimension store
@@ -245,13 +222,29 @@ def dimension_store(path: str) -> sinks.KeyedTable:
 
 
 def bootstrap_store(store: sinks.KeyedTable, snapshots: dict[str, DataFrame]) -> None:
-    """Load snapshots into the store as versions older than every change."""
-    rows = dims_ops.bootstrap(snapshots)
-    store.upsert(dims_ops.as_versions(rows))
+    """Load snapshots into the store, overwriting by id; ids that they lack survive.
+
+    A loaded row keeps the log position of the row it replaces and counts one
+    load more, so it wins over that row and its replays, and loses to any later change.
+    """
+    rows = dims_ops.as_versions(dims_ops.bootstrap(snapshots))
+    current = store.read(rows.sparkSession)
+    if current is None:
+        store.upsert(_with_load(rows, F.lit(1)))
+        return
+    held = current.select("dimension", "id", F.col("position").alias("_held"))
+    rows = rows.join(held, ["dimension", "id"], "left")
+    rows = rows.withColumn("position", F.coalesce(F.col("_held").dropFields("load"), "position"))
+    store.upsert(_with_load(rows, F.coalesce("_held.load", F.lit(0)) + 1).drop("_held"))
+
+
+def _with_load(versions: DataFrame, load: Column) -> DataFrame:
+    """Versions whose position ends with the number of the load that wrote them (0: a change)."""
+    return versions.withColumn("position", F.col("position").withField("load", load.cast("int")))
 
 
 def apply_dimension_changes(store: sinks.KeyedTable, changes: DataFrame) -> None:
-    store.upsert(dims_ops.dimension_changes(changes))
+    store.upsert(_with_load(dims_ops.dimension_changes(changes), F.lit(0)))
 
 
 def store_rows(spark: SparkSession, store: sinks.KeyedTable) -> DataFrame:
@@ -347,8 +340,8 @@ def lookup_live_dimension(spark: SparkSession, base: str) -> DataFrame:
         goods_now = dims_ops.as_records(store_rows(batch.sparkSession, store), "goods")
         lines = order_detail.order_lines(batch).select("ogId", "goodsId")
         d = lookups.GOODS_DEFAULT
-        rows = lookups.attach(
-            lines, lookups.broadcast_if_small(goods_now), F.col("goodsId"), "goodsId",
+        rows = lookups.attach_by_size(
+            lines, goods_now, F.col("goodsId"), "goodsId",
             {"dimGoodsName": "goodsName", "dimShopId": "shopId", "dimGoodsCatId": "goodsCatId",
              "dimShopPrice": "shopPrice"},
             {"dimGoodsName": d["goodsName"], "dimShopId": d["shopId"], "dimGoodsCatId": d["goodsCatId"],
@@ -488,10 +481,9 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
         run(stream_table(spark, base, "change_rows"), change_batch, f"{work}/checkpoints/changes", once,
             "changes"),
         run(stream_table(spark, base, "cart_messages"),
-            retry_on_moved_files(cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart",
-                                              json_out=f"{work}/out/cart")),
+            cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart", json_out=f"{work}/out/cart"),
             f"{work}/checkpoints/cart", once, "cart"),
-        run(stream_table(spark, base, "review_messages"), retry_on_moved_files(review_batch),
+        run(stream_table(spark, base, "review_messages"), review_batch,
             f"{work}/checkpoints/comments", once, "comments"),
         run(stream_table(spark, base, "access_log"),
             click_log_batches(tiles, f"{work}/tables/click_log", f"{work}/rejects/click_log", bc,

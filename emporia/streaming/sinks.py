@@ -8,6 +8,8 @@ by log position, so applying a batch twice leaves the same state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +52,15 @@ class KeyedTable:
     The last key column must be numeric; rows are filed under
     ``range = key div range_width`` (and under the other key columns, such as
     the dimension name).  Ids mostly grow over time, so a batch touches few
-    ranges, and each upsert rewrites only the ranges its keys fall in
-    (dynamic partition overwrite): work per batch follows the batch, not the
-    table.  Rows carry an orderable ``position``; the greatest wins, so late
-    rows lose to later positions and a replayed batch changes nothing.
+    ranges: work per batch follows the batch, not the table.  Rows carry an
+    orderable ``position``; the greatest wins, so late rows lose to later
+    positions and a replayed batch changes nothing.
+
+    Nothing is ever overwritten.  An upsert writes the touched ranges to a new
+    version folder under ``data`` and then publishes one small file under
+    ``manifests`` that names the current version of every range.  Readers follow
+    the newest manifest, so they see a write as a whole or not at all, and a
+    write that dies leaves the table as it was.  One writer at a time.
     """
 
     def __init__(self, path: str, key: list[str], position: str = "position", range_width: int = 1_000_000):
@@ -66,19 +73,34 @@ class KeyedTable:
     def key_range(self) -> Column:
         return F.floor(F.col(self.key[-1]) / F.lit(self.range_width)).cast("bigint")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """Current rows (with the partition columns), or None before the first write.
-
-        File listings are cached per session, and another streaming query (in
-        its own session) may have rewritten ranges since; the path is
-        refreshed before every read.
-        """
+    def _read(self, spark: SparkSession, part: str) -> DataFrame | None:
+        """File listings are cached per session, and a writer in another one may have added files."""
         try:
-            spark.catalog.refreshByPath(self.path)
-            return spark.read.parquet(self.path)
+            spark.catalog.refreshByPath(f"{self.path}/{part}")
+            return spark.read.parquet(f"{self.path}/{part}")
         except AnalysisException:
             return None
 
+    def manifest(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
+        """Number of the newest manifest and its rows: one per range, with the range's version."""
+        every = self._read(spark, "manifests")
+        newest = None if every is None else every.agg(F.max("number")).first()[0]
+        if newest is None:
+            return 0, None
+        rows = every.where(F.col("number") == newest).select(*self.partitions, "version").collect()
+        return newest, spark.createDataFrame(rows, every.select(*self.partitions, "version").schema)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """Current rows (with the partition columns), or None before the first write."""
+        return self._current(spark, self.manifest(spark)[1])
+
+    def _current(self, spark: SparkSession, ranges: DataFrame | None) -> DataFrame | None:
+        if ranges is None:
+            return None
+        # One manifest row per key range; the join prunes all other folders.
+        stored = self._read(spark, "data")
+        return stored.join(F.broadcast(ranges), ["version", *self.partitions], "left_semi").drop("version")
+
     def _latest(self, rows: DataFrame, others: list[str]) -> DataFrame:
         """Latest row per key: a max_by aggregate, combined map-side, so a hot key
         reaches the shuffle as one row per task."""
@@ -89,38 +111,35 @@ class KeyedTable:
             .withColumn("keyRange", self.key_range())
         )
 
-    def _touched(self, latest: DataFrame) -> Column:
-        """Predicate on the partition columns selecting the ranges ``latest`` touches.
-
-        The touched partition values are collected (at most one per key range)
-        so that the scan of the current table prunes partitions statically.
-        """
-        touched = latest.select(*self.partitions).distinct().collect()
-        groups: dict[tuple, list[int]] = {}
-        for row in touched:
-            groups.setdefault(tuple(row[c] for c in self.partitions[:-1]), []).append(row["keyRange"])
-        predicate = F.lit(False)
-        for prefix, ranges in groups.items():
-            clause = F.col("keyRange").isin(ranges)
-            for column, value in zip(self.partitions[:-1], prefix):
-                clause = clause & (F.col(column) == F.lit(value))
-            predicate = predicate | clause
-        return predicate
-
-    def upsert(self, updates: DataFrame) -> None:
+    def write_version(self, updates: DataFrame) -> DataFrame:
+        """Writes the merged ranges that ``updates`` touch; returns the manifest that would publish them."""
         spark = updates.sparkSession
+        checkpoint_root(spark)
         others = [c for c in updates.columns if c not in self.key]
-        latest = self._latest(updates, others)
-        current = self.read(spark)
+        latest = self._latest(updates, others).checkpoint()
+        touched = latest.select(*self.partitions).distinct()
+        _, ranges = self.manifest(spark)
         merged = latest
-        if current is not None:
-            # Cut the lineage before overwriting files that the merge reads.
-            checkpoint_root(spark)
-            latest = latest.checkpoint()
-            existing = current.filter(self._touched(latest)).select(*latest.columns)
-            merged = self._latest(existing.unionByName(latest).drop("keyRange"), others).checkpoint()
-        (merged.select(*latest.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partitions).parquet(self.path))
+        if ranges is not None:
+            existing = self._current(spark, ranges).join(touched, self.partitions, "left_semi").select(*latest.columns)
+            merged = self._latest(existing.unionByName(latest).drop("keyRange"), others)
+        version = f"v{uuid.uuid4().hex}"
+        # One task per range, so the number of files does not grow with the tasks.
+        (merged.select(*latest.columns).repartition(*self.partitions).write
+         .partitionBy(*self.partitions).parquet(f"{self.path}/data/version={version}"))
+        changed = touched.withColumn("version", F.lit(version))
+        return changed if ranges is None else ranges.join(touched, self.partitions, "left_anti").unionByName(changed)
+
+    def publish(self, ranges: DataFrame) -> None:
+        """Makes a manifest current; a single file, so it appears at once."""
+        number, _ = self.manifest(ranges.sparkSession)
+        (ranges.withColumn("keyRange", F.col("keyRange").cast("bigint")).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/manifests/number={number + 1}"))
+
+    def upsert(self, updates: DataFrame) -> None:
+        ranges = self.write_version(updates)
+        if not ranges.isEmpty():
+            self.publish(ranges)
 
 
 def publish_kafka(rows: DataFrame, servers: str, topic: str) -> None:

@@ -121,23 +121,45 @@ def test_store_rewritten_by_another_session_reads_fresh(spark, tmp_path):
     assert {(r.id, r.v) for r in table.read(other).collect()} == {(1, "c"), (2, "b")}
 
 
-def test_retry_only_on_moved_files():
-    calls = []
-
-    def flaky(batch, batch_id):
-        calls.append(batch_id)
-        if len(calls) == 1:
-            raise RuntimeError("java.io.FileNotFoundException: part-0001 does not exist")
-
-    jobs.retry_on_moved_files(flaky, pause=0)(None, 7)
-    assert calls == [7, 7]
-
-    def broken(batch, batch_id):
-        raise ValueError("a real error")
-
-    try:
-        jobs.retry_on_moved_files(broken, pause=0)(None, 1)
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("a real error must not be retried away")
+def _upserted(spark, table):
+    return {(r.id, r.v) for r in table.read(spark).collect()}
+
+
+def test_keyed_table_survives_a_write_that_dies(spark, tmp_path):
+    table = sinks.KeyedTable(str(tmp_path / "t"), ["id"], "pos", range_width=100)
+    rows = lambda *r: spark.createDataFrame(list(r), "id bigint, pos int, v string")
+    table.upsert(rows(*[(i, 1, "a") for i in range(300)]))
+    before = _upserted(spark, table)
+    batch = rows((5, 2, "b"), (7, 0, "late"), (450, 1, "new"))
+    table.write_version(batch)  # dies before publishing
+    (tmp_path / "t" / "manifests" / "number=2" / "_temporary").mkdir(parents=True)  # and within it
+    assert _upserted(spark, table) == before
+    table.upsert(batch)
+    want = before - {(5, "a")} | {(5, "b"), (450, "new")}
+    assert _upserted(spark, table) == want
+    table.upsert(batch)
+    assert _upserted(spark, table) == want
+    folders = {f.parent for f in (tmp_path / "t" / "data").rglob("*.parquet")}
+    assert all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+
+
+def test_snapshot_reload_overwrites_by_id(spark, tmp_path):
+    # Made-up goods: 1 is changed, 2 deleted, 3 missing in the second snapshot.
+    store = jobs.dimension_store(str(tmp_path / "store"))
+    snapshot = lambda *r: {"goods": spark.createDataFrame(
+        [(i, n, 0, 0, 1.0) for i, n in r], "goodsId bigint, goodsName string, shopId bigint, goodsCatId int, shopPrice double")}
+    change = lambda offset, event, i, name: spark.createDataFrame(
+        [("mysql-bin.000001", offset, 0, "shop", "goods", event,
+          {"goodsId": i, "goodsName": name, "shopId": "0", "goodsCatId": "0", "shopPrice": "1.0"}, 0)], CHANGE_ROWS)
+    names = lambda: {(r.id, r.name) for r in jobs.store_rows(spark, store).collect()}
+    jobs.bootstrap_store(store, snapshot((1, "one"), (2, "two"), (3, "three")))
+    old = change(10, "update", "1", "changed")
+    jobs.apply_dimension_changes(store, old)
+    jobs.apply_dimension_changes(store, change(11, "delete", "2", "two"))
+    assert names() == {(1, "changed"), (3, "three")}
+    jobs.bootstrap_store(store, snapshot((1, "reloaded"), (2, "back")))
+    assert names() == {(1, "reloaded"), (2, "back"), (3, "three")}
+    jobs.apply_dimension_changes(store, old)  # a replay does not return
+    assert names() == {(1, "reloaded"), (2, "back"), (3, "three")}
+    jobs.apply_dimension_changes(store, change(12, "update", "1", "newer"))
+    assert names() == {(1, "newer"), (2, "back"), (3, "three")}
