@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tokens import PartEncoder, tokenizer_path
+from emporia.llm.tokens import part_encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -46,7 +46,7 @@ def pack_binary(docs: DataFrame, longest: int = SEQUENCE_TOKENS, end_id: int = E
     end = end_id.to_bytes(4, "little")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PartEncoder(path)
+        encoder = part_encoder(path)
         columns = ["doc_id", "start", "length", "ids", "doc_tokens"]
         for batch in batches:
             rows, held = [], 0
@@ -156,7 +156,7 @@ def pack_rows(docs: DataFrame, size: int = SEQUENCE_TOKENS, end_id: int = END_OF
         yield pd.DataFrame(out, columns=["ids", "position_ids", "cumulative_lengths", "doc_ids", "starts"])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, pieces, held = PartEncoder(path), [], 0
+        encoder, pieces, held = part_encoder(path), [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
                 ids = encoder.encode(text) + end

@@ -16,17 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from emporia.llm.tokens import PartEncoder, tokenizer_path
+from emporia.llm.tokens import PartEncoder, part_encoder, tokenizer_path
 
 RUN_CHARS = 256
 _BLANK = re.compile(r"[ \n]")
-_encoders: dict[str, PartEncoder] = {}
-
-
-def _encoder(path: str) -> PartEncoder:
-    if path not in _encoders:
-        _encoders[path] = PartEncoder(path)
-    return _encoders[path]
 
 
 def cut_runs(text: str) -> list[int]:
@@ -107,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     @pandas_udf("n_tokens long, run_chars array<int>, sums array<int>")
     def build(texts: pd.Series) -> pd.DataFrame:
-        trees = [CountTree.build(t, _encoder(path)) for t in texts]
+        trees = [CountTree.build(t, part_encoder(path)) for t in texts]
         return pd.DataFrame({"n_tokens": [t.total for t in trees], "run_chars": [t.lengths for t in trees],
                              "sums": [t.sums for t in trees]})
 
@@ -132,7 +125,7 @@ def recount_tokens(docs: DataFrame, edits: str = "edits", tokenizer: str | None
             for edit in reversed(edits if edits is not None else []):
                 start = min(edit["start"], length)
                 end = min(max(edit["end"], start), length)
-                tree, text, chars = tree.replace(text, start, end, edit["replacement"] or "", _encoder(path))
+                tree, text, chars = tree.replace(text, start, end, edit["replacement"] or "", part_encoder(path))
                 encoded += chars
             out.append((text, tree.total, tree.lengths, tree.sums, encoded))
         return pd.DataFrame(out, columns=["text", "n_tokens", "run_chars", "sums", "encoded_chars"])

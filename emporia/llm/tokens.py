@@ -7,10 +7,13 @@ space-separated parts in turn.  Parts repeat a lot; their ids are kept.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_PARTS = 400_000
+CACHED_PARTS = 1_000_000
 LONGEST_CACHED = 64
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -20,6 +23,12 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+@lru_cache(maxsize=2)
+def part_encoder(path: str) -> PartEncoder:
+    """The encoder of a vocabulary file; a Python worker keeps it, and the parts it knows, from task to task."""
+    return PartEncoder(path)
+
+
 class PartEncoder(dict):
     """Maps a part of a text to its ids as packed little-endian 32-bit numbers."""
 
@@ -32,6 +41,10 @@ class PartEncoder(dict):
         #: Whether letter case and a comma or full stop behind a word can be taken apart first.
         self.folds = ids(probe.upper()) == ids(probe) and ids(probe + ",") == ids(probe) + ids(",")
         self.folds = self.folds and self._letters(probe) == ids(probe)
+        #: The same for letters beyond a-z, which byte-level vocabularies spell as bytes.
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.folds_all = self.folds and all(
+            self._letters(self.spell(w)[0][0]) == ids(w) == ids(w.upper()) for w in ("ähnlich", "écoutés", "журнал", "λόγοι"))
 
     def _ids(self, part: str) -> list[int]:
         return self.tokenizer.encode(part, add_special_tokens=False).ids
@@ -45,12 +58,20 @@ class PartEncoder(dict):
             packed = self[part[:-1]] + self[part[-1]]
         elif self.folds and part.isascii() and part.isalpha():
             packed = self._pack(self._letters(part)) if part.islower() else self[part.lower()]
+        elif self.folds_all and part.isalpha() and (low := self._plain(part)):
+            packed = self._pack(self._letters(self.spell(low)[0][0]))
         else:
             packed = self._pack(self._ids(part))
         if len(part) <= LONGEST_CACHED:
             self[part] = packed
         return packed
 
+    @staticmethod
+    def _plain(part: str) -> str:
+        """A word of letters in lower case, or nothing if its lower case depends on more than each letter."""
+        low = part.lower()
+        return low if "Σ" not in part and low.isalpha() and is_normalized("NFC", part) and is_normalized("NFC", low) else ""
+
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
         return b"".join([i.to_bytes(4, "little") for i in ids])

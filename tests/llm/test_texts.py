@@ -34,6 +34,12 @@ def test_parts_encode_like_the_whole_text(encoder):
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == ids_of(encoder, text)
 
 
+def test_words_beyond_ascii_encode_like_the_tokenizer(encoder):
+    words = ["Äpfel.", "GRÖSSE", "Straße,", "STRASSE", "ẞ", "ΟΔΟΣ", "λόγος", "İstanbul", "журнал", "ﬁnden", "中文字符", "한국어", "ʼn",
+             "A\u030angstro\u0308m", "\u212bngstrom", "हिन्दी", "ªº", "é2é"]
+    assert [w for w in words if encoder[w] != encoder._pack(encoder._ids(w))] == []
+
+
 def test_binary_sequences_give_the_documents_back(spark, encoder):
     docs = table(spark, [(i, t, "s") for i, t in enumerate(ODD_TEXTS)] + [(None, "no id", "s"), ((1 << 60) + 1, "a", "s")])
     pieces = packing.pack_binary(docs).collect()
