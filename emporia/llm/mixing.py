@@ -21,7 +21,7 @@ from emporia.streaming.work import checkpoint_root
 
 MAX_COPIES = 3
 WEIGHTS = (5, 2, 1)
-BLOCK_DOCS = 100_000
+BLOCK_DOCS = 5_000
 
 
 def source_targets(sizes: list[int], weights: list[float], limit: float = MAX_COPIES) -> list[float]:
