@@ -370,6 +370,32 @@ def cart_batches(store_or_dims: Callable[[SparkSession], lookups.Dimensions], ti
     return process
 
 
+def run_carts(messages: DataFrame, dims: lookups.Dimensions, ranges: DataFrame, work: str, once: bool = True):
+    """The cart stream against fixed dimensions: rows under ``work/out``, JSON under ``work/json``,
+    rejects under ``work/rejects``."""
+    disjoint, broadcastable = iprange.inspect_ranges(ranges)
+    process = cart_batches(lambda session: dims, iprange.location_tiles(ranges, disjoint), broadcastable,
+                           f"{work}/out", f"{work}/rejects", json_out=f"{work}/json")
+    return run(messages, process, f"{work}/checkpoint", once)
+
+
+def review_batches(goods_now: Callable[[SparkSession], DataFrame], json_out: str, rejects: str) -> BatchFn:
+    """Per batch: ingest reviews, add goods name and shop, append JSON messages and the rejects."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ingested = _persisted(ingest.ingest_comment_events(batch))
+        sinks.append_json(reviews.enrich_reviews(ingest.accepted(ingested, ingest.REVIEW_COLUMNS),
+                                                 goods_now(batch.sparkSession)), json_out, batch_id)
+        sinks.append_parquet(message_rejects(ingest.rejected(ingested), "review"), rejects, batch_id)
+        ingested.unpersist()
+    return process
+
+
+def run_reviews(messages: DataFrame, goods_table: DataFrame, work: str, once: bool = True):
+    """The review stream against a fixed goods table: JSON under ``work/json``, rejects under ``work/rejects``."""
+    process = review_batches(lambda session: goods_table, f"{work}/json", f"{work}/rejects")
+    return run(messages, process, f"{work}/checkpoint", once)
+
+
 def cart_wide_live(spark: SparkSession, base: str) -> DataFrame:
     """Carts in their own stream, each batch reading the last completed dimension state.
 
@@ -448,15 +474,8 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
     def goods_dims(batch: DataFrame, batch_id: int):
         return live(batch.sparkSession), dims_ops.as_records(store_rows(batch.sparkSession, store), "shop_cats")
 
-    def review_batch(batch: DataFrame, batch_id: int) -> None:
-        ingested = _persisted(ingest.ingest_comment_events(batch))
-        goods_now = dims_ops.as_records(store_rows(batch.sparkSession, store), "goods")
-        enriched = reviews.enrich_reviews(ingest.accepted(ingested, ingest.REVIEW_COLUMNS), goods_now)
-        sinks.append_json(enriched, f"{work}/out/comments", batch_id)
-        sinks.append_parquet(message_rejects(ingest.rejected(ingested), "review"),
-                             f"{work}/rejects/comments", batch_id)
-        ingested.unpersist()
-
+    review_batch = review_batches(lambda session: dims_ops.as_records(store_rows(session, store), "goods"),
+                                  f"{work}/out/comments", f"{work}/rejects/comments")
     detail = live_order_detail_batches(store, f"{work}/out/order_detail",
                                        keyed_detail_table(f"{work}/keyed/order_detail"),
                                        f"{work}/rejects/order_detail")

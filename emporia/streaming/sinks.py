@@ -13,6 +13,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporia.streaming.work import checkpoint_root
 
@@ -40,7 +41,7 @@ def read_appended_parquet(spark: SparkSession, path: str, schema: str | None = N
     return reader.parquet(path).drop("batch_id")
 
 
-def read_appended_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_appended_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """JSON messages written by :func:`append_json`, parsed back with ``schema``."""
     lines = spark.read.text(path)
     return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
