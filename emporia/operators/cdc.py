@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.functions.positions import log_position
 from emporia.schemas import DIMENSIONS
 
 TRANSACTION_MARKERS = ["TRANSACTIONBEGIN", "TRANSACTIONEND"]
@@ -91,6 +92,45 @@ def change_feed(entries: DataFrame, patterns: Iterable[str] = DEFAULT_SUBSCRIPTI
     return flatten_row_images(subscribe_filter(entries, patterns))
 
 
+_HEADER_FIELDS = ["logfileName", "logfileOffset", "executeTime", "schemaName", "tableName", "eventType"]
+
+
+def entry_fault() -> Column:
+    """Why a captured entry cannot be flattened into change envelopes; null when it can.
+
+    Every header field must be filled, and each changed row of an insert, update
+    or delete needs the image that its event type publishes, with named values.
+    """
+    missing = F.concat_ws(", ", *[
+        F.when(F.col(c).isNull() | (F.col(c).cast("string") == ""), F.lit(c)) for c in _HEADER_FIELDS])
+    event = F.lower("eventType")
+
+    def damaged(row: Column) -> Column:
+        image = F.when(event == "delete", row["before"]).otherwise(row["after"])
+        return (row.isNull() | image.isNull() | (F.size(image) == 0)
+                | F.exists(image, lambda pair: pair.isNull() | pair["name"].isNull()))
+
+    changes_rows = event.isin("insert", "update", "delete")
+    return F.nullif(F.concat_ws(
+        "; ",
+        F.when(missing != "", F.concat(F.lit("missing: "), missing)),
+        F.when(changes_rows & (F.col("rows").isNull() | (F.size("rows") == 0)), F.lit("no changed rows")),
+        F.when(changes_rows & F.exists("rows", damaged), F.lit("a changed row without a readable image")),
+    ), F.lit(""))
+
+
+def entry_rejects(entries: DataFrame, patterns: Iterable[str] = DEFAULT_SUBSCRIPTION) -> DataFrame:
+    """Entries that cannot be flattened: their header fields and the reason.
+
+    Transaction markers and entries of tables outside the subscription are no
+    rejects.  An entry that does not name its table may belong to the subscription.
+    """
+    named = (F.col("schemaName") != "") & (F.col("tableName") != "")
+    ours = ~F.coalesce(named, F.lit(False)) | subscription_match(patterns)
+    return (drop_txn_markers(entries).filter(ours).withColumn("reason", entry_fault())
+            .filter(F.col("reason").isNotNull()).drop("entryType", "rows"))
+
+
 def route_by_table(changes: DataFrame, table: str = "order_goods") -> DataFrame:
     """One table's changes by exact name, whatever the schema and event type."""
     return changes.filter(F.col("tableName") == table)
@@ -116,6 +156,16 @@ def classify_action(changes: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the row with the greatest log position, whatever its event type.
+
+    A ``max_by`` aggregate: combined map-side, so a key changed very often is
+    never gathered whole on one task.
+    """
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*others), log_position()).alias("r")).select(key, "r.*")
+
+
 def replay_dedup(changes: DataFrame) -> DataFrame:
     """One row per log position.
 

@@ -13,7 +13,7 @@ reaches the shuffle as one row per task instead of one group on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.positions import log_position
@@ -82,12 +82,13 @@ def bootstrap(snapshots: dict[str, DataFrame], store: DataFrame | None = None) -
     return kept.unionByName(loaded)
 
 
-def dimension_changes(changes: DataFrame) -> DataFrame:
+def dimension_changes(changes: DataFrame, *extra: str) -> DataFrame:
     """Every applicable dimension change in the store layout, with action and position.
 
     One projection over the change feed picks each store column by table, so
     the feed is scanned once for all five dimensions.  Rows without a
-    readable id are left out (they are the change rejects).
+    readable id are left out (they are the change rejects).  ``extra`` columns
+    of the feed are kept.
     """
     table = F.col("tableName")
     columns = []
@@ -104,7 +105,7 @@ def dimension_changes(changes: DataFrame) -> DataFrame:
     return (
         changes.filter(table.isin(DIMENSIONS))
         .select(table.alias("dimension"), *columns, action().alias("action"),
-                log_position().alias("position"))
+                log_position().alias("position"), *extra)
         .filter(F.col("action").isNotNull() & F.col("id").isNotNull())
     )
 
@@ -144,6 +145,32 @@ def bootstrap_then_sync(snapshots: dict[str, DataFrame], changes: DataFrame) ->
     return live_rows(sync(changes, as_versions(bootstrap(snapshots))))
 
 
+def history(snapshots: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """Every version of each dimension record with the period in which it held.
+
+    A snapshot row is version 0 and has no beginning; upserts count from 1.  A
+    version ends when the id's next change, upsert or delete, was executed.
+    Versions are numbered within each log file first and files then added up,
+    so an id that changes all the time is spread over as many tasks as files.
+    """
+    key = ["dimension", "id"]
+    loaded = as_versions(bootstrap(snapshots)).withColumn("executeTime", F.lit(None).cast("bigint"))
+    applied = dimension_changes(changes, "executeTime").dropDuplicates([*key, "position"])
+    every = loaded.unionByName(applied).withColumn("file", F.coalesce("position.file", F.lit(-1)))
+
+    opens = ((F.col("action") == "upsert") & F.col("executeTime").isNotNull()).cast("int")
+    in_file = Window.partitionBy(*key, "file").orderBy("position")
+    placed = every.withColumns({"number": F.sum(opens).over(in_file), "next": F.lead("executeTime").over(in_file)})
+    by_file = Window.partitionBy(*key).orderBy("file")
+    files = every.groupBy(*key, "file").agg(F.sum(opens).alias("opened"), F.min_by("executeTime", "position").alias("first"))
+    files = files.select(
+        *key, "file", F.lead("first").over(by_file).alias("later"),
+        F.coalesce(F.sum("opened").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    return placed.join(files, [*key, "file"]).filter(F.col("action") == "upsert").select(
+        *DIMENSION_STORE_COLUMNS, (F.col("before") + F.col("number")).cast("int").alias("version"),
+        F.col("executeTime").alias("validFrom"), F.coalesce("next", "later").alias("validTo"))
+
+
 def apply_upserts(changes: DataFrame, dimension: str = "goods") -> DataFrame:
     """One dimension's records after its upserts alone, starting empty (last write wins)."""
     state = latest_state(dimension_changes(changes).filter(

@@ -15,7 +15,7 @@ from emporia.functions.numbers import read_number, unreadable_names
 from emporia.operators.cdc import action, route_by_table
 from emporia.schemas import DIMENSION_FIELDS, GOODS_IMAGE_KEYS, ORDER_FIELDS, ORDER_LINE_FIELDS
 
-CHANGE_REF = ["tableName", "eventType", "logfileName", "logfileOffset", "rowIndex"]
+CHANGE_REF = ["tableName", "eventType", "logfileName", "logfileOffset", "rowIndex", "executeTime"]
 
 
 def image_value(name: str) -> Column:

@@ -150,6 +150,24 @@ PROJECT_DIM_ORG_SQL = _projection_sql("org", DIMENSION_FIELDS["org"], ["orgId"],
 PROJECT_DIM_SHOP_CATS_SQL = _projection_sql("shop_cats", DIMENSION_FIELDS["shop_cats"], ["catId"],
                                             _ACTION_SQL, _APPLIED_SQL)
 
+# Captured entries that cannot be flattened, without the wording of the reason (DuckDB SQL).
+CHANGE_FEED_REJECTS_SQL = """
+WITH e AS (
+  SELECT *, coalesce(logfileName, '') = '' OR logfileOffset IS NULL OR executeTime IS NULL OR coalesce(schemaName, '') = ''
+            OR coalesce(tableName, '') = '' OR coalesce(eventType, '') = '' AS unnamed,
+         coalesce(lower(eventType), '') AS event
+  FROM capture_log WHERE entryType NOT IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')),
+r AS (SELECT captureId, event, unnest(rows) AS changed, generate_subscripts(rows, 1) AS place FROM e),
+i AS (SELECT captureId, CASE WHEN event = 'delete' THEN changed.before ELSE changed.after END AS image FROM r),
+damaged AS (
+  SELECT captureId FROM i WHERE coalesce(len(image), 0) = 0
+  UNION SELECT captureId FROM (SELECT captureId, unnest(image) AS pair FROM i) p WHERE pair.name IS NULL)
+SELECT captureId, logfileName, logfileOffset, executeTime, schemaName, tableName, eventType FROM e
+WHERE (coalesce(schemaName, '') = '' OR coalesce(tableName, '') = '' OR starts_with(schemaName || '.' || tableName, 'shop.'))
+  AND (unnamed OR (event IN ('insert', 'update', 'delete')
+                   AND (coalesce(len(rows), 0) = 0 OR captureId IN (SELECT captureId FROM damaged))))
+"""
+
 # Change rows of one table, of the dimension tables, and of subscribed schemas (DuckDB SQL).
 CDC_ROUTE_BY_TABLE_SQL = "SELECT * FROM change_rows WHERE tableName = 'order_goods'"
 CDC_FILTER_DIMENSIONS_SQL = (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emporia.operators import dimensions
 from emporia.plans.common import Warehouse
-from emporia.schemas import DIMENSION_STORE_COLUMNS
 
 
 def dimension_bootstrap(spark: SparkSession, base: str) -> DataFrame:
@@ -27,6 +26,12 @@ def dimension_bootstrap_then_sync(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.bootstrap_then_sync(wh.snapshots(), wh.table("change_rows"))
 
 
+def dimension_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version that each dimension record has had, so that old facts can be read with the values of their time."""
+    wh = Warehouse(spark, base)
+    return dimensions.history(wh.snapshots(), wh.table("change_rows"))
+
+
 def dimension_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Goods records after the goods upserts alone, last write winning."""
     state = dimensions.apply_upserts(Warehouse(spark, base).table("change_rows"), "goods")
@@ -56,13 +61,6 @@ def export_json_rows(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("catId", F.to_json(F.struct(*rows.columns)).alias("value"))
 
 
-__all__ = [
-    "dimension_bootstrap", "dimension_sync", "dimension_bootstrap_then_sync", "dimension_upsert",
-    "dimension_delete", "dimension_documents", "dimension_duplicate_ids", "export_json_rows",
-    "DIMENSION_STORE_COLUMNS",
-]
-
-
 # Ids held by two or more rows of a snapshot (DuckDB SQL).
 DUPLICATE_IDS_SQL = """
 SELECT 'goods' AS dimension, goodsId AS id, count(*) AS copies FROM goods_snapshot GROUP BY goodsId HAVING count(*) > 1
@@ -94,7 +92,7 @@ def _change_versions_sql() -> str:
     from emporia.plans.changes import _value_sql
 
     position = ("CAST(string_split(logfileName, '.')[-1] AS BIGINT) AS fileNo, logfileOffset, rowIndex, "
-                "CASE WHEN eventType = 'delete' THEN 'delete' ELSE 'upsert' END AS action")
+                "CASE WHEN eventType = 'delete' THEN 'delete' ELSE 'upsert' END AS action, executeTime")
     where = "eventType IN ('insert', 'update', 'delete')"
     v = _value_sql
     parts = [
@@ -122,11 +120,11 @@ def _change_versions_sql() -> str:
 _STORE_COLUMNS = "dimension, id, parentId, name, shopId, goodsCatId, shopPrice, areaId, shopCompany, level"
 
 
-def _latest_sql(versions: str) -> str:
+def _latest_sql(versions: str, first: str = "") -> str:
     return f"""
 SELECT {_STORE_COLUMNS} FROM (
   SELECT *, row_number() OVER (PARTITION BY dimension, id
-                               ORDER BY fileNo DESC, logfileOffset DESC, rowIndex DESC) AS rn
+                               ORDER BY {first}fileNo DESC, logfileOffset DESC, rowIndex DESC) AS rn
   FROM ({versions}) v)
 WHERE rn = 1 AND action = 'upsert'
 """
@@ -138,12 +136,32 @@ DIMENSION_BOOTSTRAP_SQL = _store_rows_sql()
 # The store built from the change feed alone, latest position deciding (DuckDB SQL).
 DIMENSION_SYNC_SQL = _latest_sql(_change_versions_sql())
 
+_SNAPSHOT_VERSIONS_SQL = (
+    "SELECT *, -1 AS fileNo, -1 AS logfileOffset, -1 AS rowIndex, 'upsert' AS action, CAST(NULL AS BIGINT) AS executeTime "
+    f"FROM ({_store_rows_sql()}) s")
+
 # Snapshots first (older than every change), then every dimension change (DuckDB SQL).
 DIMENSION_BOOTSTRAP_THEN_SYNC_SQL = _latest_sql(
-    f"SELECT *, -1 AS fileNo, -1 AS logfileOffset, -1 AS rowIndex, 'upsert' AS action FROM ({_store_rows_sql()}) s "
-    f"UNION ALL {_change_versions_sql()}"
+    f"{_SNAPSHOT_VERSIONS_SQL} UNION ALL {_change_versions_sql()}"
 )
 
+# The same after the snapshots were loaded once more at a time of the log: they replace what older changes left (DuckDB SQL).
+RELOADED_AT = 1_773_619_200_000
+DIMENSION_RELOAD_SQL = _latest_sql(
+    f"{_SNAPSHOT_VERSIONS_SQL} UNION ALL {_change_versions_sql()}",
+    f"(executeTime IS NULL OR executeTime >= {RELOADED_AT}) DESC, ")
+
+# Every version of each dimension record with its period (DuckDB SQL).
+DIMENSION_HISTORY_SQL = f"""
+SELECT {_STORE_COLUMNS}, version, validFrom, validTo FROM (
+  SELECT *, executeTime AS validFrom, lead(executeTime) OVER w AS validTo,
+         CAST(count(*) FILTER (action = 'upsert' AND executeTime IS NOT NULL) OVER w AS INTEGER) AS version
+  FROM ({_SNAPSHOT_VERSIONS_SQL}
+        UNION ALL SELECT DISTINCT ON (dimension, id, fileNo, logfileOffset, rowIndex) * FROM ({_change_versions_sql()})) v
+  WINDOW w AS (PARTITION BY dimension, id ORDER BY fileNo, logfileOffset, rowIndex))
+WHERE action = 'upsert'
+"""
+
 # Goods records after the goods upserts alone (DuckDB SQL).
 DIMENSION_UPSERT_SQL = f"""
 SELECT id AS goodsId, name AS goodsName, shopId, goodsCatId, shopPrice

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions.positions import log_position
 from emporia.operators import dimensions as dims_ops
 from emporia.operators import lookups, project
+from emporia.operators.cdc import latest_per_key
 from emporia.plans.common import Warehouse
 from emporia.schemas import ORDER_DETAIL_COLUMNS, POSITION_COLUMNS
 
@@ -45,17 +45,8 @@ def enrich_order_lines(lines: DataFrame, dims: lookups.Dimensions) -> DataFrame:
 
 
 def latest_per_line(lines: DataFrame) -> DataFrame:
-    """Per ogId, the line with the greatest log position, whatever its event type.
-
-    A ``max_by`` aggregate: combined map-side, so a line changed very often is
-    never gathered whole on one task.
-    """
-    others = [c for c in lines.columns if c != "ogId"]
-    return (
-        lines.groupBy("ogId")
-        .agg(F.max_by(F.struct(*others), log_position()).alias("r"))
-        .select("ogId", *[F.col(f"r.{c}").alias(c) for c in others])
-    )
+    """Per ogId, the line with the greatest log position, whatever its event type."""
+    return latest_per_key(lines, "ogId")
 
 
 def order_detail_wide(spark: SparkSession, base: str) -> DataFrame:
@@ -215,6 +206,17 @@ FROM o2
 
 ORDER_DETAIL_WIDE_SQL = _enriched_sql(PROJECT_ORDER_LINES_SQL)
 
+# Readable order lines with their event type and log position (DuckDB SQL).
+ORDER_LINES_WITH_POSITION_SQL = f"""
+SELECT * FROM (SELECT {_number('ogId', 'BIGINT')} AS ogId, {_number('orderId', 'BIGINT')} AS orderId,
+       {_number('goodsId', 'BIGINT')} AS goodsId, {_number('goodsNum', 'BIGINT')} AS goodsNum,
+       {_number('goodsPrice', 'DOUBLE')} AS goodsPrice, columns['goodsName'] AS goodsName,
+       eventType, logfileName, logfileOffset, rowIndex
+FROM change_rows WHERE tableName = 'order_goods') c
+WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goodsNum IS NOT NULL
+  AND goodsPrice IS NOT NULL
+"""
+
 # Lines with their log position, keeping each ogId's latest line (DuckDB SQL).
 LATEST_LINES_SQL = f"""
 SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName, eventType, logfileName, logfileOffset, rowIndex
@@ -252,16 +254,7 @@ FROM ({PROJECT_ORDER_LINES_SQL}) l LEFT JOIN goods_snapshot d ON d.goodsId = l.g
 
 
 def _positions_sql() -> str:
-    lines = f"""
-SELECT * FROM (SELECT {_number('ogId', 'BIGINT')} AS ogId, {_number('orderId', 'BIGINT')} AS orderId,
-       {_number('goodsId', 'BIGINT')} AS goodsId, {_number('goodsNum', 'BIGINT')} AS goodsNum,
-       {_number('goodsPrice', 'DOUBLE')} AS goodsPrice, columns['goodsName'] AS goodsName,
-       eventType, logfileName, logfileOffset, rowIndex
-FROM change_rows WHERE tableName = 'order_goods') c
-WHERE ogId IS NOT NULL AND orderId IS NOT NULL AND goodsId IS NOT NULL AND goodsNum IS NOT NULL
-  AND goodsPrice IS NOT NULL
-"""
-    return _enriched_sql(lines, ", eventType, logfileName, logfileOffset, rowIndex")
+    return _enriched_sql(ORDER_LINES_WITH_POSITION_SQL, ", eventType, logfileName, logfileOffset, rowIndex")
 
 
 def _current_dims_sql() -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import project
+from emporia.operators.cdc import latest_per_key
 from emporia.plans.common import Warehouse
 from emporia.schemas import POSITION_COLUMNS
 
@@ -25,13 +26,38 @@ def orders_wide_positions(spark: SparkSession, base: str) -> DataFrame:
     return orders_rows(Warehouse(spark, base).table("change_rows"), positions=True)
 
 
-def _orders_sql(positions: bool) -> str:
+def orders_keyed_table(spark: SparkSession, base: str) -> DataFrame:
+    """The latest readable change of each order, with its event type, which shows a deleted order."""
+    latest = latest_per_key(orders_rows(Warehouse(spark, base).table("change_rows"), positions=True), "orderId")
+    return latest.select(*project.ORDER_COLUMNS, "eventType")
+
+
+def _orders_sql(*extra: str) -> str:
     from emporia.plans.changes import _projection_sql
-    extra = ",\n       eventType, logfileName, logfileOffset, rowIndex" if positions else ""
     return _projection_sql("orders", project.ORDER_FIELDS_TYPED, [n for n, t in project.ORDER_FIELDS_TYPED
-                                                                   if t != "string"], extra)
+                                                                   if t != "string"], "".join(f", {c}" for c in extra))
 
 
 # One typed row per readable orders change, without and with positions (DuckDB SQL).
-ORDERS_WIDE_SQL = _orders_sql(False)
-ORDERS_WIDE_POSITIONS_SQL = _orders_sql(True)
+ORDERS_WIDE_SQL = _orders_sql()
+ORDERS_WIDE_POSITIONS_SQL = _orders_sql(*POSITION_COLUMNS)
+
+# The latest order row per orderId by log position (DuckDB SQL).
+ORDERS_KEYED_TABLE_SQL = f"""
+SELECT {", ".join(project.ORDER_COLUMNS)}, eventType FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY orderId
+      ORDER BY CAST(string_split(logfileName, '.')[-1] AS BIGINT) DESC, logfileOffset DESC, rowIndex DESC) AS rn
+  FROM ({ORDERS_WIDE_POSITIONS_SQL}) o)
+WHERE rn = 1
+"""
+
+# Orders that were not paid within 24 hours of their creation (DuckDB SQL).
+ORDER_TIMEOUT_SQL = f"""
+WITH o AS ({_orders_sql("eventType", "executeTime")}),
+c AS (SELECT orderId, min(executeTime) AS createdAt, min(executeTime) + 86400000 AS deadline
+      FROM o WHERE eventType = 'insert' GROUP BY orderId)
+SELECT * FROM c
+WHERE deadline < (SELECT max(executeTime) FROM change_rows)
+  AND NOT EXISTS (SELECT 1 FROM o WHERE o.orderId = c.orderId AND o.isPay = 1 AND o.executeTime <= c.deadline)
+"""

@@ -20,6 +20,8 @@ BINLOG_ENTRIES = (
     "rows ARRAY<STRUCT<before: ARRAY<STRUCT<name: STRING, value: STRING>>, "
     "after: ARRAY<STRUCT<name: STRING, value: STRING>>>>"
 )
+# Entries as a capture tool delivered them, some damaged, under a delivery number of their own.
+CAPTURE_LOG = "captureId BIGINT, " + BINLOG_ENTRIES
 TOPIC = "topic_offset BIGINT, produced_at TIMESTAMP, value STRING"
 GOODS_SNAPSHOT = (
     "goodsId BIGINT, goodsSn STRING, goodsName STRING, shopId BIGINT, goodsCatId INT, "
@@ -44,6 +46,7 @@ IP_RANGES = "beginIp BIGINT, endIp BIGINT, country STRING, area STRING"
 INPUTS = {
     "change_rows": CHANGE_ROWS,
     "binlog_entries": BINLOG_ENTRIES,
+    "capture_log": CAPTURE_LOG,
     "cart_messages": TOPIC,
     "review_messages": TOPIC,
     "access_log": TOPIC,
@@ -53,6 +56,7 @@ INPUTS = {
     "goods_cat_snapshot": GOODS_CAT_SNAPSHOT,
     "org_snapshot": ORG_SNAPSHOT,
     "ip_ranges": IP_RANGES,
+    "ip_ranges_layered": IP_RANGES,
 }
 
 # ---------------------------------------------------------------- records

@@ -73,20 +73,36 @@ def source_text_stream(spark: SparkSession, base: str, topic: str = "cart_messag
 # ---------------------------------------------------------------- change feed, orders and goods
 
 
-def change_feed_batches(out: str, patterns=None) -> BatchFn:
-    """Per batch of captured log entries: flatten subscribed entries, encode, write."""
+def change_feed_batches(out: str, patterns=None, rejects: str | None = None) -> BatchFn:
+    """Per batch of captured log entries: flatten subscribed entries, encode, write.
+
+    With a ``rejects`` folder, entries that cannot be flattened go there instead.
+    """
     from emporia.operators import cdc
     from emporia.sources import envelopes
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changes = cdc.change_feed(batch, patterns or cdc.DEFAULT_SUBSCRIPTION)
+        subscribed = patterns or cdc.DEFAULT_SUBSCRIPTION
+        if rejects:
+            sinks.append_parquet(cdc.entry_rejects(batch, subscribed), rejects, batch_id)
+            batch = batch.filter(cdc.entry_fault().isNull())
+        changes = cdc.change_feed(batch, subscribed)
         sinks.append_parquet(envelopes.encode_changes(changes), out, batch_id)
     return process
 
 
-def run_change_feed(entries: DataFrame, work: str, once: bool = True):
+def run_change_feed(entries: DataFrame, work: str, once: bool = True, rejects: str | None = None):
     """Publish captured log entries as binary change envelopes under ``work/out``."""
-    return run(entries, change_feed_batches(f"{work}/out"), f"{work}/checkpoint", once)
+    return run(entries, change_feed_batches(f"{work}/out", rejects=rejects), f"{work}/checkpoint", once)
+
+
+def change_message_batches(out: str) -> BatchFn:
+    """Per batch of change rows: encode and append them as binary envelopes."""
+    from emporia.sources import envelopes
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_parquet(envelopes.encode_changes(batch), out, batch_id)
+    return process
 
 
 def orders_batches(json_out: str, rejects: str) -> BatchFn:
@@ -114,6 +130,20 @@ def run_orders(changes: DataFrame, work: str, once: bool = True):
     return run(changes, orders_batches(f"{work}/json", f"{work}/rejects"), f"{work}/checkpoint", once)
 
 
+def run_keyed_orders(changes: DataFrame, work: str, once: bool = True) -> sinks.KeyedTable:
+    """The latest row of each order in a keyed table under ``work/keyed``; rejects under ``work/rejects``."""
+    table = sinks.KeyedTable(f"{work}/keyed", ["orderId"], "position")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = orders.orders_rows(batch, positions=True).withColumn("position", log_position())
+        table.upsert(rows.drop("logfileName", "logfileOffset", "rowIndex"))
+        sinks.append_parquet(change_rejects_by_source(batch.filter("tableName = 'orders'"), ("orders",)),
+                             f"{work}/rejects", batch_id)
+
+    run(changes, process, f"{work}/checkpoint", once)
+    return table
+
+
 def run_goods(changes: DataFrame, dims: lookups.Dimensions, shop_cats: DataFrame, work: str, once: bool = True):
     """The goods stream against fixed dimensions: JSON under ``work/json``, rejects under ``work/rejects``."""
     process = goods_batches(lambda batch, batch_id: (dims, shop_cats), f"{work}/json", f"{work}/rejects")
@@ -447,7 +477,8 @@ def sink_debug_tap(spark: SparkSession, base: str, label: str = "cart") -> DataF
 # ---------------------------------------------------------------- the whole warehouse
 
 
-def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool = True) -> list:
+def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool = True,
+                    feeds: dict[str, DataFrame] | None = None) -> list:
     """Start the dimension sync and the six wide-row jobs: one streaming query per input feed.
 
     The change feed is read by one query whose micro-batches feed the
@@ -458,8 +489,12 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
     store as it stands when their micro-batch runs.  Outputs are JSON message folders under
     ``work/out/<job>`` with reject tables under ``work/rejects/<job>``.
     ``continuous=False`` processes what is available and returns when done.
+
+    A feed is the table of its name under ``base`` unless ``feeds`` gives a
+    streaming DataFrame for it, such as a topic.
     """
     wh = Warehouse(spark, base)
+    feed = lambda name: (feeds or {}).get(name) or stream_table(spark, base, name)
     store = dimension_store(f"{work}/dimensions")
     if store.read(spark) is None:
         bootstrap_store(store, wh.snapshots())
@@ -497,14 +532,14 @@ def start_warehouse(spark: SparkSession, base: str, work: str, continuous: bool
         batch.unpersist()
 
     return [
-        run(stream_table(spark, base, "change_rows"), change_batch, f"{work}/checkpoints/changes", once,
+        run(feed("change_rows"), change_batch, f"{work}/checkpoints/changes", once,
             "changes"),
-        run(stream_table(spark, base, "cart_messages"),
+        run(feed("cart_messages"),
             cart_batches(live, tiles, bc, f"{work}/tables/cart", f"{work}/rejects/cart", json_out=f"{work}/out/cart"),
             f"{work}/checkpoints/cart", once, "cart"),
-        run(stream_table(spark, base, "review_messages"), review_batch,
+        run(feed("review_messages"), review_batch,
             f"{work}/checkpoints/comments", once, "comments"),
-        run(stream_table(spark, base, "access_log"),
+        run(feed("access_log"),
             click_log_batches(tiles, f"{work}/tables/click_log", f"{work}/rejects/click_log", bc,
                               f"{work}/out/click_log"),
             f"{work}/checkpoints/click_log", once, "click_log"),

@@ -2,12 +2,13 @@
 
 import pytest
 
-from emporia.plans import carts, changes, clicks, dimension_jobs, goods, iptable, order_detail, orders, reviews
+from emporia.plans import carts, changes, clicks, dimension_jobs, goods, iptable, order_detail, orders, reports, reviews
 from emporia.streaming import jobs
 from tests.helpers import duckdb_rows, spark_rows
 
 TABLES = ["change_rows", "goods_snapshot", "shop_snapshot", "goods_cat_snapshot", "org_snapshot",
-          "shop_cat_snapshot", "ip_ranges", "cart_messages", "review_messages", "access_log", "binlog_entries"]
+          "shop_cat_snapshot", "ip_ranges", "cart_messages", "review_messages", "access_log", "binlog_entries", "ip_ranges_layered",
+          "capture_log"]
 
 CASES = [
     ("order_detail_wide", order_detail.order_detail_wide, order_detail.ORDER_DETAIL_WIDE_SQL),
@@ -58,6 +59,12 @@ CASES = [
     ("dimension_bootstrap", dimension_jobs.dimension_bootstrap, dimension_jobs.DIMENSION_BOOTSTRAP_SQL),
     ("dimension_sync", jobs.dimension_sync, dimension_jobs.DIMENSION_SYNC_SQL),
     ("dimension_bootstrap_then_sync", dimension_jobs.dimension_bootstrap_then_sync, dimension_jobs.DIMENSION_BOOTSTRAP_THEN_SYNC_SQL),
+    ("dimension_history", dimension_jobs.dimension_history, dimension_jobs.DIMENSION_HISTORY_SQL),
+    ("orders_keyed_table", orders.orders_keyed_table, orders.ORDERS_KEYED_TABLE_SQL),
+    ("daily_sales", reports.daily_sales, reports.DAILY_SALES_SQL),
+    ("goods_performance", reports.goods_performance, reports.GOODS_PERFORMANCE_SQL),
+    ("hourly_traffic", reports.hourly_traffic, reports.HOURLY_TRAFFIC_SQL),
+    ("cart_conversion", reports.cart_conversion, reports.CART_CONVERSION_SQL),
     ("dimension_upsert", dimension_jobs.dimension_upsert, dimension_jobs.DIMENSION_UPSERT_SQL),
     ("dimension_delete", dimension_jobs.dimension_delete, dimension_jobs.DIMENSION_DELETE_SQL),
     ("dimension_duplicate_ids", dimension_jobs.dimension_duplicate_ids, dimension_jobs.DUPLICATE_IDS_SQL),
