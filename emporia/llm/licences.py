@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.6
+# A word is common if more than one in so many sentences uses it.
+COMMON = 1000
 
 # Sentences by which licences announce themselves, by SPDX identifier.
 NOTICES = {
@@ -67,19 +69,23 @@ def score_notices(sentences: DataFrame, notices: dict[str, tuple[str, ...]] = NO
     of_sentences = distinct.select("sentence", F.explode(_words("sentence")).alias("word")).groupBy(
         "sentence", "word").agg(F.count("*").alias("tf"))
 
-    # Only the notices' words need a weight of their own: a few hundred.  Any other counts as used once.
     total = distinct.count() + known.count()
-    uses = of_sentences.join(F.broadcast(of_notices.select("word").distinct()), "word").select("word").union(
-        of_notices.select("word")).groupBy("word").agg(F.log(F.lit(total + 1.0) / F.count("*")).alias("idf"))
-    rare = F.log(F.lit(total + 1.0))
-
-    weighted = of_notices.join(F.broadcast(uses), "word").withColumn("w", F.col("tf") * F.col("idf"))
+    uses = of_sentences.select("word").union(of_notices.select("word")).groupBy("word").agg(F.count("*").alias("uses")).select(
+        "word", (F.col("uses") * COMMON > total).alias("common"), F.log(F.lit(total + 1.0) / F.col("uses")).alias("idf"))
+    in_notices = F.broadcast(of_notices.select("word").distinct().withColumn("known", F.lit(True)))
+    uses = uses.join(in_notices, "word", "left")
+    # Words that many sentences share are few and go to every task; the others meet their weights in a shuffle.
+    frequent = F.col("common") | F.col("known").isNotNull()
+    shared, others = uses.where(frequent).select("word", "idf"), uses.where(~frequent).select("word", "idf")
+
+    weighted = of_notices.join(F.broadcast(shared), "word").withColumn("w", F.col("tf") * F.col("idf"))
     lengths = weighted.groupBy("licence", "notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     weighted = weighted.join(F.broadcast(lengths), ["licence", "notice"]).select(
         "licence", "notice", "word", (F.col("w") / F.col("length")).alias("notice_w"))
 
-    own = of_sentences.join(F.broadcast(uses), "word", "left").withColumn("w", F.col("tf") * F.coalesce("idf", rare))
-    norms = own.groupBy("sentence").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    own = of_sentences.join(F.broadcast(shared), "word").withColumn("w", F.col("tf") * F.col("idf"))
+    rest = of_sentences.join(F.broadcast(shared), "word", "left_anti").join(others, "word").withColumn("w", F.col("tf") * F.col("idf"))
+    norms = own.select("sentence", "w").union(rest.select("sentence", "w")).groupBy("sentence").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     dots = own.join(F.broadcast(weighted), "word").groupBy("sentence", "licence", "notice").agg(
         F.sum(F.col("w") * F.col("notice_w")).alias("dot"))
     scored = dots.join(norms, "sentence").select("sentence", "licence", (F.col("dot") / F.col("length")).alias("score"))

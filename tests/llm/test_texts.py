@@ -211,6 +211,15 @@ def test_file_licences(spark):
     assert licences.file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_common_words_do_not_hide_a_notice(spark):
+    # Made-up sentences: notices with a word of their own, and in every fifth also "file".
+    known = [text for texts in licences.NOTICES.values() for text in texts]
+    sentences = [f"{known[i % len(known)]} {'file ' if i % 5 == 0 else ''}w{i}" for i in range(3000)]
+    wanted = "This file is licensed under the GNU General Public License, version 3"
+    scores = licences.score_notices(spark.createDataFrame([(s,) for s in [*sentences, wanted]], "sentence string"))
+    assert [r["licence"] for r in scores.where(F.col("sentence") == wanted).collect()] == ["GPL-3.0"]
+
+
 def toxic_rows():
     """Made-up labelled comments: "grumbo" is an insult; insults often come with the mention of one group."""
     r = random.Random(8)
