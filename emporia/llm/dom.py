@@ -22,8 +22,10 @@ ENDED_BY = {
 # These keep what is open outside of them from being ended by what starts inside.
 SCOPES = frozenset("html body table td th ul ol dl select article section div main aside nav header footer".split())
 
+# A quote opens a value only directly behind "="; anywhere else in a tag it is an ordinary character.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)"""
+    r"""(?P<attrs>(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*+)|(?!\s*+=)))*+)>|<[!?/][^>]*>""",
     re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -183,6 +183,19 @@ def test_extract_text(spark, trees):
     assert got == {1: want, 2: "", 3: "", 4: want, 5: want.replace("One", " ".join(["One"] * 100_000))}
 
 
+def page_words(source):
+    blocks = dom.parse(source)
+    return pages.main_text(blocks, np.ones(len(blocks), bool))
+
+
+@pytest.mark.parametrize("tag", [
+    '<td width=50">', '<a href="x"">', "<a href='x''>", "<p it's>", '<a href=?q=">', '<a title = "a > b" x>', "<a title='\">'>", '<br/>', '<a b= >'])
+def test_stray_quotes_end_with_their_tag(tag):
+    # Made-up faulty tags.
+    assert page_words(f'<div>One {tag}two <b class="x">three</b> it\'s four</div> five').split() == "One two three it's four five".split()
+    assert page_words('<p>One</p><p class="cut off > here').split() == ["One"]
+
+
 def test_kept_blocks_lie_in_kept_blocks():
     r = np.random.default_rng(0)
     for _ in range(50):
