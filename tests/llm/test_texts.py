@@ -230,7 +230,29 @@ def test_common_words_do_not_hide_a_notice(spark):
     sentences = [f"{known[i % len(known)]} {'file ' if i % 5 == 0 else ''}w{i}" for i in range(3000)]
     wanted = "This file is licensed under the GNU General Public License, version 3"
     scores = licences.score_notices(spark.createDataFrame([(s,) for s in [*sentences, wanted]], "sentence string"))
-    assert [r["licence"] for r in scores.where(F.col("sentence") == wanted).collect()] == ["GPL-3.0"]
+    assert [r["licence"] for r in scores.where(F.col("id") == F.md5(F.lit(wanted))).collect()] == ["GPL-3.0"]
+
+
+def test_licences_of_wrapped_headers_tags_and_whole_texts(spark):
+    gpl = """/*
+ * Copyright (C) 2020 Some Body
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int x;"""
+    bsd = licences.TEXTS["BSD-3-Clause"]
+    files = {
+        "LICENSE": ("Released under the MIT License", "MIT"), "gpl2.c": (gpl, "GPL-2.0"), "gpl3.c": (gpl.replace("version 2", "version 3"), "GPL-3.0"),
+        "lgpl.c": (gpl.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"), "LGPL-2.1"),
+        "bsd.c": ("// " + bsd.replace("\n", "\n// "), "BSD-3-Clause"), "a.py": ("# SPDX-License-Identifier: Apache-2.0\n", "Apache-2.0"),
+        "b.c": ("/* SPDX-License-Identifier: GPL-2.0-only */\n// All rights reserved.", "GPL-2.0"),
+        "c.rs": ("// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"), "d.c": ("<!-- SPDX-License-Identifier: EPL-2.0-->", "EPL-2.0"),
+        **{f"{name}/LICENSE": ("Copyright (c) 2021 Some Body. All rights reserved.\n\n" + text, name) for name, text in licences.TEXTS.items()}}
+    got = licences.file_licences(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r["path"]: (r["licence"], r["origin"]) for r in got.collect()} == {path: (want, "notice") for path, (_, want) in files.items()}
 
 
 def toxic_rows():
