@@ -9,11 +9,16 @@ from dataclasses import dataclass, field
 # Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
-HIDDEN = frozenset("script style template noscript iframe title textarea svg math object audio video canvas".split())
+HIDDEN = frozenset("script style template noscript iframe title textarea svg object audio video canvas"
+                   " annotation annotation-xml mphantom".split())
 # Elements that run on within a line of text.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rp rt s samp small span"
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark math nobr q ruby rp rt s samp small span"
     " strike strong sub sup time tt u var".split())
+# The parts of a formula; the whole formula is one inline element.
+FORMULA = frozenset(
+    "maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms mspace msqrt mstyle msub"
+    " msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 # An element on the left is ended by the start of one on the right.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
@@ -93,6 +98,10 @@ def parse(source: str) -> list[Block]:
         at, name = tag.end(), (tag["name"] or "").lower()
         if not name:
             continue
+        if name in FORMULA:
+            if name in ("mtd", "mspace"):
+                text(" ")
+            continue
         if tag["end"]:
             if name in INLINE or any(open_name == name for open_name, _ in stack):
                 for i in range(len(stack) - 1, 0, -1):

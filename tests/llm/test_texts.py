@@ -196,6 +196,12 @@ def test_stray_quotes_end_with_their_tag(tag):
     assert page_words('<p>One</p><p class="cut off > here').split() == ["One"]
 
 
+def test_formulas_are_text():
+    formula = ("<math display='block'><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow>"
+               "<annotation encoding='TeX'>x^2=4</annotation></semantics></math>")
+    assert page_words(f"<p>If {formula}, then</p><p>so</p>") == "If x2=4, then so"
+
+
 def test_kept_blocks_lie_in_kept_blocks():
     r = np.random.default_rng(0)
     for _ in range(50):
