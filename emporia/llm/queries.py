@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import exact, fingerprints, mixing, neardup, packing, pages, toxicity
+from emporia.llm import exact, fingerprints, mixing, neardup, packing, pages, quality, toxicity
 from emporia.llm.neighbours import with_next
 from emporia.sources.tables import table_path
 
@@ -79,3 +79,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     score = toxicity.toxicity(F.col("text"), toxicity_model(spark, docs, base))
     return docs.select("doc_id", F.coalesce(~in_training(), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of every document's text and whether it passes the quality rules that the labels certify for its language."""
+    return quality.check_quality(read(spark, base, "documents"), read(spark, base, "labels"))
