@@ -94,9 +94,13 @@ class CountTree:
 def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Adds ``counts`` to documents: n_tokens and the tree (run_chars, sums) that later edits update.
 
-    ``docs`` needs ``text``; a null text counts as empty and has no tokens.
+    ``docs`` needs ``text``; a null text counts as empty and has no tokens.  An
+    existing ``counts`` column is replaced.  The tokenizer must drop white space,
+    so that no token spans two runs; any other file is refused.
     """
     path = tokenizer_path(tokenizer)
+    if not part_encoder(path).joins:
+        raise ValueError(f"{path} keeps white space, so its tokens cannot be counted run by run")
 
     @pandas_udf("n_tokens long, run_chars array<int>, sums array<int>")
     def build(texts: pd.Series) -> pd.DataFrame:

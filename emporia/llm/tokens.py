@@ -1,7 +1,8 @@
-"""Token ids of whole texts with a word-based public tokenizer.
+"""Token ids of whole texts with a public tokenizer.
 
-The tokenizers meant here drop white space, so a text's ids are those of its
-space-separated parts in turn.  Parts repeat a lot; their ids are kept.
+Many tokenizers drop white space, so a text's ids are those of its
+space-separated parts in turn.  Parts repeat a lot; their ids are kept.  Texts
+go to any other tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -35,12 +36,16 @@ class PartEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.folds = self.folds_all = False
         self[""] = b""
         ids, probe = self._ids, "abcdefghijklmnopqrstuvwxyz"
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        spaced = " ".join(["\n It's  Probe, \n", *added, "x" + "x ".join(added), "12,000 \u4e2d\u6587. \t end \n "])
+        #: Whether a text's ids are those of its parts; a token that holds a blank would span two of them.
+        self.joins = self._join(spaced) == self._pack(ids(spaced)) and not any(" " in t or "\n" in t for t in added)
         #: Whether letter case and a comma or full stop behind a word can be taken apart first.
         self.folds = ids(probe.upper()) == ids(probe) and ids(probe + ",") == ids(probe) + ids(",")
-        self.folds = self.folds and self._letters(probe) == ids(probe)
+        self.folds = self.folds and self._letters(probe) == ids(probe) and not any(t.isalpha() or t[-1:] in ",." for t in added)
         #: The same for letters beyond a-z, which byte-level vocabularies spell as bytes.
         self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.folds_all = self.folds and all(
@@ -77,11 +82,15 @@ class PartEncoder(dict):
         return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def encode(self, text: str) -> bytes:
+        if not self.joins:
+            return self._pack(self._ids(text))
         if len(self) > CACHED_PARTS:
             self.clear()
             self[""] = b""
-        parts = text.replace("\n", " ").split(" ")
-        return b"".join(map(self.__getitem__, parts))
+        return self._join(text)
+
+    def _join(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def count(self, text: str) -> int:
         return len(self.encode(text)) // 4

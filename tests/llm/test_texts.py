@@ -1,10 +1,12 @@
 import json
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from emporia.llm import dom, licences, mixing, packing, pages, toxicity
 from emporia.llm.layouts import Layouts
@@ -12,7 +14,7 @@ from emporia.llm.token_counts import CountTree, count_tokens, recount_tokens
 from emporia.llm.tokens import PartEncoder, tokenizer_path
 
 DOCS = "doc_id long, text string, source string, length string, copies string, rate string"
-ODD_TEXTS = ["Hello, World's end. 12,000 x́ İ ΑΣ <|endoftext|> ...", "", None, " \n ", "a", "Été\x1c b c", "word " * 30_000]
+ODD_TEXTS = ["end <|endoftext|> next<|startoftext|>, <|endoftext|>x. ", "Hello, World's end. 12,000 x́ İ ΑΣ <|endoftext|> ...", "", None, " \n ", "a", "Été\x1c b c", "word " * 30_000]
 
 
 def table(spark, rows):
@@ -25,8 +27,17 @@ def encoder():
     return PartEncoder(tokenizer_path())
 
 
-def ids_of(encoder, text):
-    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+def ids_of(encoder, text, file="word_bpe_49k.json"):
+    return Tokenizer.from_file(tokenizer_path(os.path.join(os.environ["TOKENIZER_DIR"], file))).encode(
+        text or "", add_special_tokens=False).ids
+
+
+def test_any_tokenizer_file_gives_its_own_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for text in ODD_TEXTS[:-1]:
+        assert np.frombuffer(PartEncoder(path).encode(text or ""), "<u4").tolist() == ids_of(None, text, "byte_bpe_50k.json")
+    with pytest.raises(ValueError, match="white space"):
+        count_tokens(table(spark, []), tokenizer=path)
 
 
 def test_parts_encode_like_the_whole_text(encoder):
@@ -332,3 +343,18 @@ def test_pipeline_stages_on_odd_rows(spark, data_root, tmp_path):
     assert ids(unique) == [-1, *range(12), 51, 61]
     kept = corpus_pipeline.drop_near_copies(spark, unique, base)
     assert ids(kept) == [-1, 0, 61]
+
+
+def test_pipeline_stages_keep_rows_that_share_an_id_apart(spark):
+    import corpus_pipeline
+
+    r = random.Random(9)
+    words = lambda n: [f"w{r.randint(0, 10 ** 6)}" for _ in range(n)]
+    copied = words(200)
+    texts = {(1, " ".join(copied)), (2, " ".join([*copied, "more"])), (2, " ".join(words(150))), (None, " ".join(words(120))),
+             (None, " ".join([*copied[:-1], "last"])), (3, " ".join(words(100)))}
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {(k["doc_id"], k["text"]) for k in kept} == {t for t in texts if not t[1].startswith(copied[0])} | {(1, " ".join(copied))}
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()  # one source, so each document is taken once
+    assert sorted((m["doc_id"] or 0, m["text"]) for m in mixed) == sorted((i or 0, t) for i, t in texts)
