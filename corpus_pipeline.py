@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm import exact, mixing, neardup, packing, toxicity
 from emporia.llm.queries import read, toxicity_model
-from emporia.streaming.work import new_work_dir
+from emporia.streaming.work import checkpoint_root, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +29,30 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).select(docs.columns)
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``: the doc_id or, if rows share or lack one, a number of each row that rises with it."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    checkpoint_root(docs.sparkSession)
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest doc_id."""
-    dropped = neardup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_numbers(docs)
+    dropped = neardup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it, which may be never."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
+    rows = with_row_numbers(docs)
+    copies = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text")).where("copies > 0").select(
+        F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
