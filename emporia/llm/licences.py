@@ -14,9 +14,17 @@ from importlib.resources import files as resources
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.streaming.work import checkpoint_root
+
 THRESHOLD = 0.6
 # A word is common if more than one in so many sentences uses it.
 COMMON = 1000
+BROADCAST_LICENCE_FILES = 200_000
+
+# Sentences that also stand in or above the texts of other licences; they count only without a better notice.
+RESERVED = "All rights reserved"
+REDISTRIBUTION = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+                  " following conditions are met")
 
 # Sentences by which licences announce themselves, by SPDX identifier.
 NOTICES = {
@@ -29,10 +37,16 @@ NOTICES = {
         "The MIT License (MIT)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", REDISTRIBUTION),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met"),
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+        " derived from this software without specific prior written permission"),
+    "ISC": (
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3",
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
@@ -45,9 +59,8 @@ NOTICES = {
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal",),
-    "Proprietary": ("All rights reserved",),
+    "Proprietary": (RESERVED,),
 }
-RESERVED = "Proprietary"
 
 
 def _gnu(licence: str, version: str, date: str) -> tuple[str, ...]:
@@ -111,40 +124,43 @@ def score_notices(sentences: DataFrame, notices: dict[str, tuple[str, ...]] = TE
     """The best licence for each distinct passage (column ``sentence``) that reaches ``threshold``.
 
     Words are weighted by how few distinct passages and notices use them.
-    Returns id (the passage's MD5), licence and score; of equal scores the first identifier wins.
+    Returns id (the passage's MD5), licence, score and weak (whether the notice may stand above other licences too);
+    of equal scores the first identifier wins.
     """
     spark = sentences.sparkSession
-    known = spark.createDataFrame([(licence, text) for licence, texts in notices.items() for text in texts],
-                                  "licence string, text string").withColumn("notice", F.md5("text"))
-    of_notices = known.select("licence", "notice", F.explode(_words(F.regexp_replace("text", NO_NOTICE, ""))).alias("word")).groupBy(
-        "licence", "notice", "word").agg(F.count("*").alias("tf"))
+    checkpoint_root(spark)
+    known = spark.createDataFrame([(licence, text in (RESERVED, REDISTRIBUTION), text) for licence, texts in notices.items() for text in texts],
+                                  "licence string, weak boolean, text string").withColumn("notice", F.md5("text"))
+    of_notices = known.select("licence", "weak", "notice", F.explode(_words(F.regexp_replace("text", NO_NOTICE, ""))).alias("word")).groupBy(
+        "licence", "weak", "notice", "word").agg(F.count("*").alias("tf")).checkpoint()
     distinct = sentences.select(F.md5("sentence").alias("id"), "sentence").dropDuplicates(["id"])
+    # The words are counted once; all that follows joins the counts.
     of_sentences = distinct.select("id", F.explode(_words("sentence")).alias("word")).groupBy(
-        "id", "word").agg(F.count("*").alias("tf"))
+        "id", "word").agg(F.count("*").alias("tf")).checkpoint()
 
-    total = distinct.count() + known.count()
+    total = of_sentences.select("id").distinct().count() + known.count()
     uses = of_sentences.select("word").union(of_notices.select("word")).groupBy("word").agg(F.count("*").alias("uses")).select(
         "word", (F.col("uses") * COMMON > total).alias("common"), F.log(F.lit(total + 1.0) / F.col("uses")).alias("idf"))
     in_notices = F.broadcast(of_notices.select("word").distinct().withColumn("known", F.lit(True)))
-    uses = uses.join(in_notices, "word", "left")
+    uses = uses.join(in_notices, "word", "left").checkpoint()
     # Words that many sentences share are few and go to every task; the others meet their weights in a shuffle.
     frequent = F.col("common") | F.col("known").isNotNull()
     shared, others = uses.where(frequent).select("word", "idf"), uses.where(~frequent).select("word", "idf")
 
     weighted = of_notices.join(F.broadcast(shared), "word").withColumn("w", F.col("tf") * F.col("idf"))
-    lengths = weighted.groupBy("licence", "notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    weighted = weighted.join(F.broadcast(lengths), ["licence", "notice"]).select(
-        "licence", "notice", "word", (F.col("w") / F.col("length")).alias("notice_w"))
+    lengths = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    weighted = weighted.join(F.broadcast(lengths), "notice").select(
+        "licence", "weak", "notice", "word", (F.col("w") / F.col("length")).alias("notice_w"))
 
     own = of_sentences.join(F.broadcast(shared), "word").withColumn("w", F.col("tf") * F.col("idf"))
     rest = of_sentences.join(F.broadcast(shared), "word", "left_anti").join(others, "word").withColumn("w", F.col("tf") * F.col("idf"))
     norms = own.select("id", "w").union(rest.select("id", "w")).groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    dots = own.join(F.broadcast(weighted), "word").groupBy("id", "licence", "notice").agg(
+    dots = own.join(F.broadcast(weighted), "word").groupBy("id", "licence", "weak", "notice").agg(
         F.sum(F.col("w") * F.col("notice_w")).alias("dot"))
-    scored = dots.join(norms, "id").select("id", "licence", (F.col("dot") / F.col("length")).alias("score"))
+    scored = dots.join(norms, "id").select("id", "licence", "weak", (F.col("dot") / F.col("length")).alias("score"))
     best = scored.where(F.col("score") >= threshold).groupBy("id").agg(
-        F.min(F.struct((-F.round("score", 9)).alias("minus"), "licence")).alias("best"))
-    return best.select("id", "best.licence", (-F.col("best.minus")).alias("score"))
+        F.min(F.struct((-F.round("score", 9)).alias("minus"), "weak", "licence")).alias("best"))
+    return best.select("id", "best.licence", (-F.col("best.minus")).alias("score"), "best.weak")
 
 
 def _passages(path, text):
@@ -164,32 +180,35 @@ def file_licences(files: DataFrame, notices: dict[str, tuple[str, ...]] = TEMPLA
     Returns one row per distinct path: path, licence, score, origin ("notice" of
     the file itself, "directory", or null without a licence) and licence_file
     (the one that a directory's licence comes from).  A file's first SPDX tag
-    counts, with score 1, or else the notice with the best score; "All rights
-    reserved" stands above open licences too and counts only without another
-    notice.  Null texts hold no notice; rows without a path are left out.
+    counts, with score 1, or else the notice with the best score; sentences that
+    stand in several licences, and "All rights reserved", count only without
+    another notice.  Null texts hold no notice; rows without a path are left out.
     """
     files = files.where("path is not null")
     speaking = files.where(F.col("text").rlike(KEY_WORDS))
-    sentences = speaking.select("path", F.explode(_passages("path", F.col("text"))).alias("sentence"))
+    checkpoint_root(files.sparkSession)
+    sentences = speaking.select("path", F.explode(_passages("path", F.col("text"))).alias("sentence")).checkpoint()
     scores = score_notices(sentences, notices, threshold)
     found = sentences.select("path", F.md5("sentence").alias("id")).distinct().join(scores, "id").select(
-        "path", F.when(F.col("licence") == RESERVED, 2).otherwise(1).alias("rank"), (-F.col("score")).alias("minus"), "licence")
+        "path", F.when(F.col("weak"), 2).otherwise(1).alias("rank"), (-F.col("score")).alias("minus"), "licence")
     tag = F.regexp_replace(F.regexp_extract("text", SPDX_TAG, 1), r"(GPL-[0-9.]*[0-9])(?:-only|-or-later|\+)", "$1")
     tagged = speaking.select("path", F.lit(0).alias("rank"), F.lit(-1.0).alias("minus"), tag.alias("licence")).where("licence != ''")
     own = found.union(tagged).groupBy("path").agg(F.min(F.struct("rank", "minus", "licence")).alias("own"))
     parts = F.split("path", "/")
     placed = files.select("path").distinct().join(own, "path", "left").select(
         "path", "own.licence", (-F.col("own.minus")).alias("score"),
-        F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("directory"), F.element_at(parts, -1).alias("name"))
+        F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("directory"), F.element_at(parts, -1).alias("name")).checkpoint()
 
     given = placed.where(F.col("licence").isNotNull() & F.col("name").rlike(LICENCE_FILES)).groupBy("directory").agg(
-        F.min(F.struct("path", "licence", "score")).alias("given"))
+        F.min(F.struct("path", "licence", "score")).alias("given")).checkpoint()
     # Each directory asks once for all of its files.
     steps = F.split("directory", "/")
     above = placed.select("directory").distinct().select(
         "directory", F.explode(F.concat(F.array(F.lit("")), F.transform(
             F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/")))).alias("ancestor"))
-    nearest = above.join(given.withColumnRenamed("directory", "ancestor"), "ancestor").groupBy("directory").agg(
+    # All directories ask for the topmost ones; while licence files are few, no such request has to be shuffled.
+    asked = given.withColumnRenamed("directory", "ancestor")
+    nearest = above.join(F.broadcast(asked) if given.count() <= BROADCAST_LICENCE_FILES else asked, "ancestor").groupBy("directory").agg(
         F.max_by("given", F.length("ancestor")).alias("given"))
     joined = placed.join(nearest, "directory", "left")
     has_own = F.col("licence").isNotNull()

@@ -1,7 +1,10 @@
+import hashlib
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -250,6 +253,27 @@ def test_common_words_do_not_hide_a_notice(spark):
     assert [r["licence"] for r in scores.where(F.col("id") == F.md5(F.lit(wanted))).collect()] == ["GPL-3.0"]
 
 
+def test_scores_equal_a_plain_cosine(spark):
+    notices = {k: licences.TEMPLATES[k] for k in ("MIT", "ISC", "BSD-2-Clause", "Proprietary")}
+    passages = ["Released under the MIT License today", "All rights reserved, says the MIT press", "rights rights reserved",
+                licences.TEXTS["ISC"], "unrelated permission slip", "All rights reserved", "--"] * 2
+    count = lambda text: Counter(re.findall("[a-z0-9]+", text.lower()))
+    known = [(k, text, count(text)) for k, texts in notices.items() for text in texts]
+    distinct = [p for p in dict.fromkeys(passages) if count(p)]
+    bags = [count(p) for p in distinct]
+    uses = Counter(w for bag in [*bags, *(c for _, _, c in known)] for w in bag)
+    idf = {w: math.log((len(distinct) + len(known) + 1) / n) for w, n in uses.items()}
+    length = lambda bag: math.sqrt(sum((n * idf[w]) ** 2 for w, n in bag.items()))
+    want = {}
+    for passage, bag in zip(distinct, bags):
+        cosine = lambda c: sum(n * c[w] * idf[w] ** 2 for w, n in bag.items()) / length(bag) / length(c)
+        score, licence = max((round(cosine(c), 6), k) for k, _, c in known)
+        if score >= 0.3:
+            want[hashlib.md5(passage.encode()).hexdigest()] = (licence, score)
+    got = licences.score_notices(spark.createDataFrame([(p,) for p in passages], "sentence string"), notices, threshold=0.3).collect()
+    assert {g["id"]: (g["licence"], round(g["score"], 6)) for g in got} == want and len(want) >= 4
+
+
 def test_licences_of_wrapped_headers_tags_and_whole_texts(spark):
     gpl = """/*
  * Copyright (C) 2020 Some Body
@@ -264,7 +288,8 @@ int x;"""
     files = {
         "LICENSE": ("Released under the MIT License", "MIT"), "gpl2.c": (gpl, "GPL-2.0"), "gpl3.c": (gpl.replace("version 2", "version 3"), "GPL-3.0"),
         "lgpl.c": (gpl.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"), "LGPL-2.1"),
-        "bsd.c": ("// " + bsd.replace("\n", "\n// "), "BSD-3-Clause"), "a.py": ("# SPDX-License-Identifier: Apache-2.0\n", "Apache-2.0"),
+        "bsd.c": ("// " + bsd.replace("\n", "\n// "), "BSD-3-Clause"),
+        **{f"{k}.c": ("// " + licences.TEXTS[k].replace("\n", "\n// "), k) for k in ("BSD-2-Clause", "ISC", "Unlicense")}, "a.py": ("# SPDX-License-Identifier: Apache-2.0\n", "Apache-2.0"),
         "b.c": ("/* SPDX-License-Identifier: GPL-2.0-only */\n// All rights reserved.", "GPL-2.0"),
         "c.rs": ("// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"), "d.c": ("<!-- SPDX-License-Identifier: EPL-2.0-->", "EPL-2.0"),
         **{f"{name}/LICENSE": ("Copyright (c) 2021 Some Body. All rights reserved.\n\n" + text, name) for name, text in licences.TEXTS.items()}}
