@@ -8,9 +8,10 @@ by log position, so applying a batch twice leaves the same state.
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,48 +60,53 @@ class KeyedTable:
 
     Nothing is ever overwritten.  An upsert writes the touched ranges to a new
     version folder under ``data`` and then publishes one small file under
-    ``manifests`` that names the current version of every range.  Readers follow
-    the newest manifest, so they see a write as a whole or not at all, and a
-    write that dies leaves the table as it was.  One writer at a time.
+    ``manifests`` that names the current version of every range.  Readers open
+    the newest manifest and the folders it names, so they see a write as a whole
+    or not at all, and a write that dies leaves the table as it was.  Versions
+    that this object wrote and that no range has needed for ``keep_seconds`` are
+    deleted, so a reader may take that long.  One writer at a time.
     """
 
-    def __init__(self, path: str, key: list[str], position: str = "position", range_width: int = 1_000_000):
+    def __init__(self, path: str, key: list[str], position: str = "position", range_width: int = 1_000_000,
+                 keep_seconds: float = 3600):
         self.path = path
         self.key = key
         self.position = position
         self.range_width = range_width
         self.partitions = key[:-1] + ["keyRange"]
+        self.keep_seconds = keep_seconds
+        self._unneeded: dict[str, float | None] = {}  # own folders and files, and since when nothing names them
 
     def key_range(self) -> Column:
         return F.floor(F.col(self.key[-1]) / F.lit(self.range_width)).cast("bigint")
 
-    def _read(self, spark: SparkSession, part: str) -> DataFrame | None:
-        """File listings are cached per session, and a writer in another one may have added files."""
-        try:
-            spark.catalog.refreshByPath(f"{self.path}/{part}")
-            return spark.read.parquet(f"{self.path}/{part}")
-        except AnalysisException:
-            return None
-
-    def manifest(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
-        """Number of the newest manifest and its rows: one per range, with the range's version."""
-        every = self._read(spark, "manifests")
-        newest = None if every is None else every.agg(F.max("number")).first()[0]
+    def _file(self, spark: SparkSession, name: str):
+        """The file system that holds the table, and a path in it."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def manifest(self, spark: SparkSession) -> tuple[int, StructType | None, dict[tuple, str]]:
+        """Number of the newest manifest, the table's schema, and the current version of each range."""
+        files, folder = self._file(spark, "manifests")
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        newest = max((n for n in names if n.endswith(".json")), default=None)
         if newest is None:
-            return 0, None
-        rows = every.where(F.col("number") == newest).select(*self.partitions, "version").collect()
-        return newest, spark.createDataFrame(rows, every.select(*self.partitions, "version").schema)
+            return 0, None, {}
+        stream = files.open(self._file(spark, f"manifests/{newest}")[1])
+        content = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+        ranges = {tuple(place): version for *place, version in content["ranges"]}
+        return int(newest.removesuffix(".json")), StructType.fromJson(content["schema"]), ranges
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Current rows (with the partition columns), or None before the first write."""
-        return self._current(spark, self.manifest(spark)[1])
+        _, schema, ranges = self.manifest(spark)
+        return self._open(spark, schema, ranges) if ranges else None
 
-    def _current(self, spark: SparkSession, ranges: DataFrame | None) -> DataFrame | None:
-        if ranges is None:
-            return None
-        # One manifest row per key range; the join prunes all other folders.
-        stored = self._read(spark, "data")
-        return stored.join(F.broadcast(ranges), ["version", *self.partitions], "left_semi").drop("version")
+    def _open(self, spark: SparkSession, schema: StructType, ranges: dict[tuple, str]) -> DataFrame:
+        folders = ["/".join([f"{self.path}/data/version={version}", *(f"{c}={v}" for c, v in zip(self.partitions, place))])
+                   for place, version in ranges.items()]
+        return spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders).select(schema.names)
 
     def _latest(self, rows: DataFrame, others: list[str]) -> DataFrame:
         """Latest row per key: a max_by aggregate, combined map-side, so a hot key
@@ -112,35 +118,53 @@ class KeyedTable:
             .withColumn("keyRange", self.key_range())
         )
 
-    def write_version(self, updates: DataFrame) -> DataFrame:
+    def write_version(self, updates: DataFrame) -> tuple[StructType, dict[tuple, str]]:
         """Writes the merged ranges that ``updates`` touch; returns the manifest that would publish them."""
         spark = updates.sparkSession
         checkpoint_root(spark)
         others = [c for c in updates.columns if c not in self.key]
         latest = self._latest(updates, others).checkpoint()
-        touched = latest.select(*self.partitions).distinct()
-        _, ranges = self.manifest(spark)
-        merged = latest
-        if ranges is not None:
-            existing = self._current(spark, ranges).join(touched, self.partitions, "left_semi").select(*latest.columns)
+        touched = [tuple(r) for r in latest.select(*self.partitions).distinct().collect()]  # one for each range of the batch
+        _, schema, ranges = self.manifest(spark)
+        merged, held = latest, {place: ranges[place] for place in touched if place in ranges}
+        if held:
+            existing = self._open(spark, schema, held).select(*latest.columns)
             merged = self._latest(existing.unionByName(latest).drop("keyRange"), others)
         version = f"v{uuid.uuid4().hex}"
-        # One task per range, so the number of files does not grow with the tasks.
-        (merged.select(*latest.columns).repartition(*self.partitions).write
-         .partitionBy(*self.partitions).parquet(f"{self.path}/data/version={version}"))
-        changed = touched.withColumn("version", F.lit(version))
-        return changed if ranges is None else ranges.join(touched, self.partitions, "left_anti").unionByName(changed)
-
-    def publish(self, ranges: DataFrame) -> None:
-        """Makes a manifest current; a single file, so it appears at once."""
-        number, _ = self.manifest(ranges.sparkSession)
-        (ranges.withColumn("keyRange", F.col("keyRange").cast("bigint")).coalesce(1)
-         .write.mode("append").parquet(f"{self.path}/manifests/number={number + 1}"))
+        if touched:
+            # One task per range, so the number of files does not grow with the tasks.
+            self._unneeded[f"data/version={version}"] = None
+            (merged.select(*latest.columns).repartition(*self.partitions).write
+             .partitionBy(*self.partitions).parquet(f"{self.path}/data/version={version}"))
+        return latest.schema, ranges | dict.fromkeys(touched, version)
+
+    def publish(self, spark: SparkSession, schema: StructType, ranges: dict[tuple, str]) -> None:
+        """Makes a manifest current; a single file that is renamed, so it appears at once."""
+        name = f"manifests/{self.manifest(spark)[0] + 1:012d}.json"
+        files, draft = self._file(spark, f"{name}.{uuid.uuid4().hex}")
+        stream = files.create(draft)
+        content = {"schema": schema.jsonValue(), "ranges": [[*place, version] for place, version in ranges.items()]}
+        stream.write(json.dumps(content).encode())
+        stream.close()
+        if not files.rename(draft, self._file(spark, name)[1]):
+            raise RuntimeError(f"another writer published {name} of {self.path}")
+        self._clean(spark, {name, *(f"data/version={v}" for v in ranges.values())})
+        self._unneeded[name] = None
+
+    def _clean(self, spark: SparkSession, needed: set[str]) -> None:
+        """Deletes what this object wrote and nothing has named for long enough."""
+        now = time.monotonic()
+        for name in [n for n in self._unneeded if n not in needed]:
+            since = self._unneeded[name] = self._unneeded[name] or now
+            if now - since >= self.keep_seconds:
+                files, path = self._file(spark, name)
+                files.delete(path, True)
+                del self._unneeded[name]
 
     def upsert(self, updates: DataFrame) -> None:
-        ranges = self.write_version(updates)
-        if not ranges.isEmpty():
-            self.publish(ranges)
+        schema, ranges = self.write_version(updates)
+        if ranges:
+            self.publish(updates.sparkSession, schema, ranges)
 
 
 def publish_kafka(rows: DataFrame, servers: str, topic: str) -> None:

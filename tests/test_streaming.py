@@ -132,7 +132,7 @@ def test_keyed_table_survives_a_write_that_dies(spark, tmp_path):
     before = _upserted(spark, table)
     batch = rows((5, 2, "b"), (7, 0, "late"), (450, 1, "new"))
     table.write_version(batch)  # dies before publishing
-    (tmp_path / "t" / "manifests" / "number=2" / "_temporary").mkdir(parents=True)  # and within it
+    (tmp_path / "t" / "manifests" / "000000000002.json.draft").write_text("{")  # and within it
     assert _upserted(spark, table) == before
     table.upsert(batch)
     want = before - {(5, "a")} | {(5, "b"), (450, "new")}
@@ -143,6 +143,23 @@ def test_keyed_table_survives_a_write_that_dies(spark, tmp_path):
     assert all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
 
 
+def test_keyed_table_opens_current_folders_only_and_deletes_old_ones(spark, tmp_path):
+    path = str(tmp_path / "t")
+    patient, hasty = (sinks.KeyedTable(path, ["id"], "pos", range_width=10, keep_seconds=s) for s in (3600, 0))
+    rows = lambda *r: spark.createDataFrame(list(r), "id bigint, pos int, v string")
+    patient.upsert(rows(*[(i, 0, "a") for i in range(30)]))
+    for n in range(1, 26):
+        patient.upsert(rows((5, n, f"b{n}")))
+    reader = patient.read(spark)
+    assert len(reader.inputFiles()) == 3 and len(list((tmp_path / "t" / "data").iterdir())) == 26
+    for n in range(26, 51):
+        hasty.upsert(rows((15, n, f"c{n}")))
+    want = {(i, "a") for i in range(30)} - {(5, "a")} | {(5, "b25")}
+    assert {(r.id, r.v) for r in reader.collect()} == want  # a reader that began before still has its files
+    assert _upserted(spark, hasty) == want - {(15, "a")} | {(15, "c50")}
+    assert len(hasty.read(spark).inputFiles()) == 3 and len(list((tmp_path / "t" / "data").iterdir())) == 27
+
+
 def test_snapshot_reload_overwrites_by_id(spark, tmp_path):
     # Made-up goods: 1 is changed, 2 deleted, 3 missing in the second snapshot.
     store = jobs.dimension_store(str(tmp_path / "store"))
