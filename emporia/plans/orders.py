@@ -32,15 +32,16 @@ def orders_keyed_table(spark: SparkSession, base: str) -> DataFrame:
     return latest.select(*project.ORDER_COLUMNS, "eventType")
 
 
-def _orders_sql(*extra: str) -> str:
+def orders_sql(*extra: str) -> str:
+    """Readable orders changes with further columns of the feed (DuckDB SQL)."""
     from emporia.plans.changes import _projection_sql
     return _projection_sql("orders", project.ORDER_FIELDS_TYPED, [n for n, t in project.ORDER_FIELDS_TYPED
                                                                    if t != "string"], "".join(f", {c}" for c in extra))
 
 
 # One typed row per readable orders change, without and with positions (DuckDB SQL).
-ORDERS_WIDE_SQL = _orders_sql()
-ORDERS_WIDE_POSITIONS_SQL = _orders_sql(*POSITION_COLUMNS)
+ORDERS_WIDE_SQL = orders_sql()
+ORDERS_WIDE_POSITIONS_SQL = orders_sql(*POSITION_COLUMNS)
 
 # The latest order row per orderId by log position (DuckDB SQL).
 ORDERS_KEYED_TABLE_SQL = f"""
@@ -54,7 +55,7 @@ WHERE rn = 1
 
 # Orders that were not paid within 24 hours of their creation (DuckDB SQL).
 ORDER_TIMEOUT_SQL = f"""
-WITH o AS ({_orders_sql("eventType", "executeTime")}),
+WITH o AS ({orders_sql("eventType", "executeTime")}),
 c AS (SELECT orderId, min(executeTime) AS createdAt, min(executeTime) + 86400000 AS deadline
       FROM o WHERE eventType = 'insert' GROUP BY orderId)
 SELECT * FROM c

@@ -241,3 +241,27 @@ def test_inspect_ranges_in_one_pass(spark):
                                         "beginIp bigint, endIp bigint, country string, area string")
     assert iprange.inspect_ranges(disjoint) == (True, True)
     assert iprange.inspect_ranges(overlapping, max_ranges=1) == (False, False)
+
+
+def test_as_of_lookups_equal_a_search_over_all_versions(spark):
+    from emporia.operators import asof
+
+    r = random.Random(5)  # made-up versions and facts; id 1 has very many of both
+    versions = [(i, None, (-1, 0), True, f"first{i}") for i in range(1, 6)]
+    versions += [(r.choice([1] * 8 + [2, 3, 9]), at, (at // 7, n), r.random() > .2, r.choice([None, f"v{n}"]))
+                 for n, at in enumerate(sorted(r.choices(range(1000), k=400)))]
+    facts = [(n, r.choice([1] * 8 + [2, 3, 4, 9, 10, None]), r.randint(-5, 1005)) for n in range(500)]
+
+    def held(key, at):
+        fit = [v for v in versions if v[0] == key and (v[1] is None or v[1] <= at)]
+        last = max(fit, key=lambda v: v[2], default=None)
+        return last[4] if last and last[3] else "none"
+
+    table = spark.createDataFrame(versions, "id bigint, at bigint, position struct<a: int, b: int>, present boolean, name string")
+    rows = spark.createDataFrame(facts, "n int, key bigint, time bigint")
+    want = {(n, key, time, held(key, time)) for n, key, time in facts}
+    for broadcast, slice_ms in ((True, 1), (False, 7), (False, 10_000)):
+        got = asof.attach_as_of(rows, table, F.col("key"), "time", {"held": "name"}, {"held": "none"}, broadcast, slice_ms)
+        assert {tuple(g) for g in got.collect()} == want and got.count() == len(facts)
+    many = asof.few_versions(table.withColumn("dimension", F.when(F.col("id") == 1, "hot").otherwise("cold")))
+    assert many == {"hot": False, "cold": True}

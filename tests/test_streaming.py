@@ -180,3 +180,29 @@ def test_snapshot_reload_overwrites_by_id(spark, tmp_path):
     assert names() == {(1, "reloaded"), (2, "back"), (3, "three")}
     jobs.apply_dimension_changes(store, change(12, "update", "1", "newer"))
     assert names() == {(1, "newer"), (2, "back"), (3, "three")}
+
+
+def test_order_findings_are_told_once(spark, tmp_path):
+    from emporia.operators.project import ORDER_FIELDS_TYPED
+    from emporia.streaming import lifecycle
+
+    # Made-up orders: 1 jumps from unpaid to received, 2 is paid and waits, 3 is deleted and comes back.
+    def change(offset, order, status, event="update", day=0):
+        image = {n: "0" for n, _ in ORDER_FIELDS_TYPED} | {"orderId": str(order), "orderStatus": str(status)}
+        return ("mysql-bin.000001", offset, day * 86_400_000, "shop", "orders", event, image, 0)
+
+    folder, work = str(tmp_path / "changes"), str(tmp_path / "work")
+    days = [[change(1, 1, -2, "insert"), change(3, 1, 2, day=1), change(4, 2, 0, "insert", 1), change(5, 3, 2, "insert", 1)],
+            [change(6, 3, 2, "delete", 2), change(7, 3, -2, "insert", 8), change(4, 2, 0, "insert", 1), change(8, 9, -2, "insert", 8)],
+            [change(9, 2, 0, day=9), change(2, 9, 2, day=9)]]
+    told = []
+    for number, rows in enumerate(days):
+        spark.createDataFrame(rows, CHANGE_ROWS).write.parquet(f"{folder}/part={number}")
+        for _ in range(2):  # the second run has nothing new to say
+            lifecycle.run_status_changes(stream_folder(spark, folder, CHANGE_ROWS + ", part INT").drop("part"), work)
+            lifecycle.report(spark, work)
+        rows = sinks.read_appended_parquet(spark, f"{work}/findings", lifecycle.FINDINGS).collect()
+        told.append(sorted((r.kind, r.orderId, r.fromStatus, r.toStatus, r.foundAt // 86_400_000) for r in rows))
+    first = [("illegal", 1, -2, 2, 1)]
+    assert told[:2] == [first, first]  # eight days are not yet over for order 2
+    assert told[2] == [("illegal", 1, -2, 2, 1), ("illegal", 9, 2, -2, 8), ("stalled", 2, 0, None, 8)]
