@@ -257,7 +257,7 @@ def _positions_sql() -> str:
     return _enriched_sql(ORDER_LINES_WITH_POSITION_SQL, ", eventType, logfileName, logfileOffset, rowIndex")
 
 
-def _current_dims_sql() -> str:
+def _current_dims_sql(lines: str = PROJECT_ORDER_LINES_SQL) -> str:
     from emporia.plans.dimension_jobs import DIMENSION_BOOTSTRAP_THEN_SYNC_SQL as store
     tables = {
         "goods": f"(SELECT id AS goodsId, name AS goodsName, shopId, goodsCatId, shopPrice FROM ({store}) s "
@@ -267,7 +267,7 @@ def _current_dims_sql() -> str:
         "cats": f"(SELECT id AS catId, parentId, name AS catName FROM ({store}) s WHERE dimension = 'goods_cats')",
         "org": f"(SELECT id AS orgId, parentId, name AS orgName FROM ({store}) s WHERE dimension = 'org')",
     }
-    return _enriched_sql(PROJECT_ORDER_LINES_SQL, tables=tables)
+    return _enriched_sql(lines, tables=tables)
 
 
 # The flagship with each line's event type and log position (DuckDB SQL).
@@ -276,6 +276,9 @@ ORDER_DETAIL_WIDE_POSITIONS_SQL = _positions_sql()
 # The flagship against the final dimension state: snapshots then all changes (DuckDB SQL).
 ORDER_DETAIL_WIDE_CURRENT_DIMS_SQL = _current_dims_sql()
 
+# The latest change of each order line against the final dimension state (DuckDB SQL).
+DETAIL_CORRECTIONS_SQL = _current_dims_sql("SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName FROM (" + LATEST_LINES_SQL + ") k")
+
 # The keyed table's rows as (rowkey, family, qualifier, text value) cells (DuckDB SQL).
 SINK_WIDE_COLUMN_CELLS_SQL = f"""
 SELECT rowkey, 'detail' AS family, qualifier, value

@@ -28,6 +28,18 @@ def append_parquet(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
+def _file(spark: SparkSession, name: str):
+    """The file system that holds a path, and the path in its form."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def is_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a batch was appended to ``path`` as a whole."""
+    files, mark = _file(spark, f"{batch_folder(path, batch_id)}/_SUCCESS")
+    return files.exists(mark)
+
+
 def append_json(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a batch as JSON messages (one per line, null members omitted)."""
     rows.select(F.to_json(F.struct(*rows.columns)).alias("value")).write.mode("overwrite").text(
@@ -80,27 +92,24 @@ class KeyedTable:
     def key_range(self) -> Column:
         return F.floor(F.col(self.key[-1]) / F.lit(self.range_width)).cast("bigint")
 
-    def _file(self, spark: SparkSession, name: str):
-        """The file system that holds the table, and a path in it."""
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
     def manifest(self, spark: SparkSession) -> tuple[int, StructType | None, dict[tuple, str]]:
         """Number of the newest manifest, the table's schema, and the current version of each range."""
-        files, folder = self._file(spark, "manifests")
+        files, folder = _file(spark, f"{self.path}/manifests")
         names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
         newest = max((n for n in names if n.endswith(".json")), default=None)
         if newest is None:
             return 0, None, {}
-        stream = files.open(self._file(spark, f"manifests/{newest}")[1])
+        stream = files.open(_file(spark, f"{self.path}/manifests/{newest}")[1])
         content = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         stream.close()
         ranges = {tuple(place): version for *place, version in content["ranges"]}
         return int(newest.removesuffix(".json")), StructType.fromJson(content["schema"]), ranges
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """Current rows (with the partition columns), or None before the first write."""
+    def read(self, spark: SparkSession, places: list[tuple] | None = None) -> DataFrame | None:
+        """Current rows (with the partition columns), of all ranges or of ``places``; None if there are none."""
         _, schema, ranges = self.manifest(spark)
+        if places is not None:
+            ranges = {place: ranges[place] for place in places if place in ranges}
         return self._open(spark, schema, ranges) if ranges else None
 
     def _open(self, spark: SparkSession, schema: StructType, ranges: dict[tuple, str]) -> DataFrame:
@@ -141,12 +150,12 @@ class KeyedTable:
     def publish(self, spark: SparkSession, schema: StructType, ranges: dict[tuple, str]) -> None:
         """Makes a manifest current; a single file that is renamed, so it appears at once."""
         name = f"manifests/{self.manifest(spark)[0] + 1:012d}.json"
-        files, draft = self._file(spark, f"{name}.{uuid.uuid4().hex}")
+        files, draft = _file(spark, f"{self.path}/{name}.{uuid.uuid4().hex}")
         stream = files.create(draft)
         content = {"schema": schema.jsonValue(), "ranges": [[*place, version] for place, version in ranges.items()]}
         stream.write(json.dumps(content).encode())
         stream.close()
-        if not files.rename(draft, self._file(spark, name)[1]):
+        if not files.rename(draft, _file(spark, f"{self.path}/{name}")[1]):
             raise RuntimeError(f"another writer published {name} of {self.path}")
         self._clean(spark, {name, *(f"data/version={v}" for v in ranges.values())})
         self._unneeded[name] = None
@@ -157,7 +166,7 @@ class KeyedTable:
         for name in [n for n in self._unneeded if n not in needed]:
             since = self._unneeded[name] = self._unneeded[name] or now
             if now - since >= self.keep_seconds:
-                files, path = self._file(spark, name)
+                files, path = _file(spark, f"{self.path}/{name}")
                 files.delete(path, True)
                 del self._unneeded[name]
 

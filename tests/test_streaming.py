@@ -206,3 +206,43 @@ def test_order_findings_are_told_once(spark, tmp_path):
     first = [("illegal", 1, -2, 2, 1)]
     assert told[:2] == [first, first]  # eight days are not yet over for order 2
     assert told[2] == [("illegal", 1, -2, 2, 1), ("illegal", 9, 2, -2, 8), ("stalled", 2, 0, None, 8)]
+
+
+def test_corrected_detail_equals_a_recomputation_after_every_batch(spark, data_root, tmp_path):
+    from emporia.operators import dimensions, lookups
+    from emporia.streaming import corrections
+
+    base, work = f"{data_root}/odd", str(tmp_path / "work")
+    snapshots = {k: v for k, v in Warehouse(spark, base).snapshots().items() if k in corrections.SHOWN}
+    real = Warehouse(spark, base).table("change_rows").filter(F.col("tableName").isin("order_goods", *corrections.SHOWN))
+    half = lambda i: real.filter(F.pmod(F.xxhash64("logfileName", "logfileOffset"), F.lit(2)) == i)
+    region, shop, cat = (snapshots[d].filter(f"{k} > 0").agg(F.max(k)).first()[0] for d, k in (
+        ("org", "parentId"), ("shops", "shopId"), ("goods_cats", "parentId")))
+
+    # Made-up late changes: a region and a category get new names, a shop is deleted, and an organisation 0 appears.
+    def change(offset, table, event, **image):
+        return ("mysql-bin.900000", offset, 0, "shop", table, event, {k: str(v) for k, v in image.items()}, 0)
+
+    late = [[change(1, "org", "update", orgId=region, parentId=0, orgName="renamed region", orgLevel=1),
+             change(2, "goods_cats", "update", catId=cat, parentId=0, catName="renamed", cat_level=1)],
+            [change(3, "shops", "delete", shopId=shop)], [change(4, "org", "insert", orgId=0, parentId=region, orgName="nowhere", orgLevel=2)]]
+    seen = None
+    store, keyed = jobs.dimension_store(f"{work}/dimensions"), jobs.keyed_detail_table(f"{work}/keyed")
+    keyed.range_width = 50
+    jobs.bootstrap_store(store, snapshots)
+    process = corrections.corrected_detail_batches(store, keyed, work)
+    for number, batch in enumerate([half(1), half(0), *(spark.createDataFrame(rows, CHANGE_ROWS) for rows in late)]):
+        if number == 2:  # this batch dies after the store has changed, and is repeated below
+            sinks.append_parquet(corrections.altered_rows(batch, store.read(spark)), f"{work}/altered", number)
+            jobs.apply_dimension_changes(store, batch)
+        ranges = keyed.manifest(spark)[2]
+        process(batch, number)
+        seen = batch if seen is None else seen.unionByName(batch)
+        final = dimensions.bootstrap_then_sync(snapshots, seen)
+        dims = lookups.Dimensions(spark, *[dimensions.as_records(final, d) for d in ("goods", "shops", "goods_cats", "org")])
+        latest = order_detail.latest_per_line(order_detail.order_lines(seen, positions=True))
+        want = order_detail.enrich_order_lines(latest, dims).select(*ORDER_DETAIL_COLUMNS)
+        assert spark_rows(keyed.read(spark).select(*ORDER_DETAIL_COLUMNS)) == spark_rows(want), number
+        if number == 3:  # one shop's lines are in some ranges only
+            now = keyed.manifest(spark)[2]
+            assert 0 < sum(now[r] != ranges[r] for r in now) < len(now)
