@@ -2,8 +2,8 @@
 
 import pytest
 
-from emporia.plans import as_of, carts, changes, clicks, dimension_jobs, goods, iptable, order_detail, orders, reports, reviews
-from emporia.streaming import corrections, jobs, lifecycle
+from emporia.plans import as_of, audits, carts, changes, clicks, dimension_jobs, goods, iptable, order_detail, orders, reports, reviews
+from emporia.streaming import corrections, jobs, lifecycle, visits
 from tests.helpers import duckdb_rows, spark_rows
 
 TABLES = ["change_rows", "goods_snapshot", "shop_snapshot", "goods_cat_snapshot", "org_snapshot",
@@ -20,6 +20,10 @@ CASES = [
     ("order_detail_as_of", as_of.order_detail_as_of, as_of.ORDER_DETAIL_AS_OF_SQL),
     ("order_lifecycle", lifecycle.order_lifecycle, lifecycle.ORDER_LIFECYCLE_SQL),
     ("detail_corrections", corrections.detail_corrections, order_detail.DETAIL_CORRECTIONS_SQL),
+    ("click_sessions", visits.click_sessions, visits.CLICK_SESSIONS_SQL),
+    ("message_gaps", audits.message_gaps, audits.MESSAGE_GAPS_SQL),
+    ("dimension_snapshot_changes", audits.dimension_snapshot_changes, audits.DIMENSION_SNAPSHOT_CHANGES_SQL),
+    ("category_tree_paths", audits.category_tree_paths, audits.CATEGORY_TREE_PATHS_SQL),
     ("sink_wide_column_cells", order_detail.sink_wide_column_cells, order_detail.SINK_WIDE_COLUMN_CELLS_SQL),
     ("sink_keyed_upsert", order_detail.sink_keyed_upsert, order_detail.SINK_KEYED_UPSERT_SQL),
     ("stream_fan_out", jobs.stream_fan_out, order_detail.ORDER_DETAIL_WIDE_SQL),
