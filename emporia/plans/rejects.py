@@ -15,10 +15,9 @@ def message_rejects(rejected: DataFrame, source: str) -> DataFrame:
                            "reason")
 
 
-def change_rejects_by_source(changes: DataFrame, tables=("orders", "order_goods", "goods")) -> DataFrame:
-    """Rejected changes of the fact tables, referenced as file:offset:rowIndex."""
-    rows = project.change_rejects(changes.filter(F.col("tableName").isin(list(tables))))
-    return rows.select(
+def rejected_changes(rejected: DataFrame) -> DataFrame:
+    """Rejected changes in the shared reject layout, referenced as file:offset:rowIndex."""
+    return rejected.select(
         F.col("tableName").alias("source"),
         F.concat_ws(":", "logfileName", F.col("logfileOffset").cast("string"),
                     F.col("rowIndex").cast("string")).alias("ref"),
@@ -26,6 +25,11 @@ def change_rejects_by_source(changes: DataFrame, tables=("orders", "order_goods"
     )
 
 
+def change_rejects_by_source(changes: DataFrame, tables=("orders", "order_goods", "goods")) -> DataFrame:
+    """The changes of some tables that cannot be projected."""
+    return rejected_changes(project.change_rejects(changes.filter(F.col("tableName").isin(list(tables)))))
+
+
 def stream_bad_records(spark: SparkSession, base: str) -> DataFrame:
     """Every feed's rejected rows in one table, with their source and reason."""
     wh = Warehouse(spark, base)

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from emporia.functions.positions import log_position
 from emporia.operators import dimensions as dims_ops
-from emporia.operators import ingest, iprange, lookups
-from emporia.plans import carts, clicks, goods, order_detail, orders, reviews
+from emporia.operators import ingest, iprange, lookups, project
+from emporia.plans import carts, clicks, goods, order_detail, reviews
 from emporia.plans.common import Warehouse
-from emporia.plans.rejects import change_rejects_by_source, message_rejects
+from emporia.plans.rejects import change_rejects_by_source, message_rejects, rejected_changes
 from emporia.schemas import CLICK_WIDE_COLUMNS, DIMENSION_STORE_COLUMNS, ORDER_DETAIL_COLUMNS, POSITION_COLUMNS
 from emporia.sources.tables import stream_table
 from emporia.streaming import sinks
@@ -108,9 +108,10 @@ def change_message_batches(out: str) -> BatchFn:
 def orders_batches(json_out: str, rejects: str) -> BatchFn:
     """Per batch: typed orders as JSON messages; unreadable orders to the rejects."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_json(orders.orders_rows(batch), json_out, batch_id)
-        sinks.append_parquet(change_rejects_by_source(batch.filter(F.col("tableName") == "orders"), ("orders",)),
-                             rejects, batch_id)
+        projected = _persisted(project.project_orders(batch))
+        sinks.append_json(project.accepted(projected, project.ORDER_COLUMNS), json_out, batch_id)
+        sinks.append_parquet(rejected_changes(project.rejected(projected)), rejects, batch_id)
+        projected.unpersist()
     return process
 
 
@@ -119,9 +120,11 @@ def goods_batches(dims_for_batch: Callable[[DataFrame, int], tuple[lookups.Dimen
     """Per batch: enriched goods as JSON messages; goods without a readable id to the rejects."""
     def process(batch: DataFrame, batch_id: int) -> None:
         dims, shop_cats = dims_for_batch(batch, batch_id)
-        sinks.append_json(goods.enrich_goods(goods.goods_rows(batch), dims, shop_cats), json_out, batch_id)
-        sinks.append_parquet(change_rejects_by_source(batch.filter(F.col("tableName") == "goods"), ("goods",)),
-                             rejects, batch_id)
+        projected = _persisted(project.project_goods(batch))
+        rows = project.accepted(projected, goods.GOODS_IMAGE_COLUMNS)
+        sinks.append_json(goods.enrich_goods(rows, dims, shop_cats), json_out, batch_id)
+        sinks.append_parquet(rejected_changes(project.rejected(projected)), rejects, batch_id)
+        projected.unpersist()
     return process
 
 
@@ -135,10 +138,11 @@ def run_keyed_orders(changes: DataFrame, work: str, once: bool = True) -> sinks.
     table = sinks.KeyedTable(f"{work}/keyed", ["orderId"], "position")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = orders.orders_rows(batch, positions=True).withColumn("position", log_position())
+        projected = _persisted(project.project_orders(batch))
+        rows = project.accepted(projected, project.ORDER_COLUMNS + POSITION_COLUMNS).withColumn("position", log_position())
         table.upsert(rows.drop("logfileName", "logfileOffset", "rowIndex"))
-        sinks.append_parquet(change_rejects_by_source(batch.filter("tableName = 'orders'"), ("orders",)),
-                             f"{work}/rejects", batch_id)
+        sinks.append_parquet(rejected_changes(project.rejected(projected)), f"{work}/rejects", batch_id)
+        projected.unpersist()
 
     run(changes, process, f"{work}/checkpoint", once)
     return table
@@ -160,8 +164,9 @@ def click_log_batches(tiles: DataFrame, out: str, rejects: str, broadcast_tiles:
         structured = _persisted(ingest.ingest_access_log(batch))
         rows = clicks.enrich_clicks(ingest.accepted(structured, ingest.CLICK_COLUMNS), tiles, broadcast_tiles)
         sinks.append_parquet(rows, out, batch_id)
-        if json_out:
-            sinks.append_json(rows, json_out, batch_id)
+        if json_out:  # the rows as they were written, so that they are enriched once
+            written = batch.sparkSession.read.schema(rows.schema).parquet(sinks.batch_folder(out, batch_id))
+            sinks.append_json(written, json_out, batch_id)
         sinks.append_parquet(message_rejects(ingest.rejected(structured), "click"), rejects, batch_id)
         structured.unpersist()
     return process
@@ -194,22 +199,14 @@ def order_detail_batches(dims_for_batch: Callable[[DataFrame, int], lookups.Dime
                          keyed: sinks.KeyedTable, rejects: str) -> BatchFn:
     """Per batch: enrich the order lines once, then append JSON and upsert the keyed table."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds the dimension update, the lines and the rejects: read it
-        # once (a caller that already cached it keeps its cache).
-        cached_here = not batch.is_cached
-        if cached_here:
-            batch = _persisted(batch)
-        projected = order_detail.project.project_order_lines(batch)
-        lines = order_detail.project.accepted(projected, order_detail.LINE_COLUMNS + POSITION_COLUMNS)
+        projected = _persisted(project.project_order_lines(batch))
+        lines = project.accepted(projected, order_detail.LINE_COLUMNS + POSITION_COLUMNS)
         enriched = _persisted(order_detail.enrich_order_lines(lines, dims_for_batch(batch, batch_id)))
         sinks.append_json(enriched.select(*ORDER_DETAIL_COLUMNS), json_out, batch_id)
         keyed.upsert(enriched.withColumn("position", log_position()).drop(*POSITION_COLUMNS))
-        sinks.append_parquet(
-            change_rejects_by_source(batch.filter(F.col("tableName") == "order_goods")), rejects, batch_id
-        )
+        sinks.append_parquet(rejected_changes(project.rejected(projected)), rejects, batch_id)
         enriched.unpersist()
-        if cached_here:
-            batch.unpersist()
+        projected.unpersist()
     return process
 
 
