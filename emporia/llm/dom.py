@@ -11,6 +11,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text is never shown as text.
 HIDDEN = frozenset("script style template noscript iframe title textarea svg object audio video canvas"
                    " annotation annotation-xml mphantom".split())
+# Of these only drawings and formulas may close themselves with "/>".
+SELF_CLOSING = frozenset("svg annotation annotation-xml mphantom".split())
+# Controls of a form; their labels are no text of the page.
+CONTROLS = frozenset("label button select datalist".split())
+# Names of things that are put into a line of text without belonging to it.
+INSERTED = frozenset("ad ads advert adverts advertisement sponsored promo cookie consent notice newsletter subscribe share sharing social".split())
 # Elements that run on within a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark math nobr q ruby rp rt s samp small span"
@@ -39,7 +45,10 @@ NAMING = ("class", "id", "role", "itemprop")
 
 @dataclass(slots=True)
 class Block:
-    """A block element: its place in the tree, and the text that belongs to no smaller block."""
+    """A block element: its place in the tree, and the text that belongs to no smaller block.
+
+    Text that stands beside smaller blocks is a block of its own, with the tag "text".
+    """
 
     tag: str
     parent: int
@@ -48,6 +57,7 @@ class Block:
     texts: list[tuple[int, str]] = field(default_factory=list)
     link_chars: int = 0
     elements: int = 0
+    start: int = 0
 
 
 def _tokens(attributes: str) -> frozenset[str]:
@@ -67,6 +77,7 @@ def parse(source: str) -> list[Block]:
     blocks = [Block("page", -1, 0)]
     stack: list[tuple[str, int]] = [("page", 0)]  # open elements with the block each belongs to
     order, joined, at, links = 0, False, 0, 0
+    linked: dict[int, int] = {}  # characters within links of each text
 
     def text(piece: str) -> None:
         nonlocal order, joined
@@ -79,7 +90,7 @@ def parse(source: str) -> list[Block]:
             block.texts.append((order, piece))
         joined = True
         if links:
-            block.link_chars += len(piece.strip())
+            linked[order] = linked.get(order, 0) + len(piece.strip())
 
     while at < len(source):
         start = source.find("<", at)
@@ -113,8 +124,11 @@ def parse(source: str) -> list[Block]:
                         break
             joined = joined and name in INLINE
             continue
+        if name in CONTROLS and (end := re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)):
+            at = end.end()
+            continue
         if name in HIDDEN:
-            if not tag["attrs"].endswith("/"):
+            if name not in SELF_CLOSING or not tag["attrs"].endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
             continue
@@ -125,7 +139,8 @@ def parse(source: str) -> list[Block]:
             elif name == "hr":
                 joined = False
             continue
-        if name in INLINE:
+        tokens = _tokens(tag["attrs"])
+        if name in INLINE and not tokens & INSERTED:
             stack.append((name, stack[-1][1]))
             links += name == "a"
             continue
@@ -136,8 +151,25 @@ def parse(source: str) -> list[Block]:
                 break
             if stack[i][0] in SCOPES:
                 break
-        parent = stack[-1][1]
-        blocks.append(Block(name, parent, blocks[parent].depth + 1, _tokens(tag["attrs"])))
+        parent, order = stack[-1][1], order + 1
+        blocks.append(Block(name, parent, blocks[parent].depth + 1, tokens, start=order))
         stack.append((name, len(blocks) - 1))
         joined = False
-    return blocks
+    return _with_text_blocks(blocks, linked)
+
+
+def _with_text_blocks(blocks: list[Block], linked: dict[int, int]) -> list[Block]:
+    """The blocks in page order, with a block for each text that stands beside others."""
+    containers = {b.parent for b in blocks}
+    loose = []
+    for i, block in enumerate(blocks):
+        if i in containers:
+            loose += [Block("text", i, block.depth + 1, texts=[t], start=t[0]) for t in block.texts if t[1].strip()]
+            block.texts = []
+    every = blocks + loose
+    order = sorted(range(len(every)), key=lambda i: every[i].start)
+    place, ordered = {old: new for new, old in enumerate(order)}, [every[i] for i in order]
+    for block in ordered:
+        block.parent = place.get(block.parent, -1)
+        block.link_chars = sum(linked.get(text, 0) for text, _ in block.texts)
+    return ordered

@@ -87,6 +87,10 @@ class Layouts:
                 parts.append(f"<blockquote><p>{text}</p></blockquote>")
             else:
                 parts.append(f"<table><tr><td>{self.words(1, 5, MAIN)}</td><td>{self.words(1, 5, MAIN)}</td></tr></table>")
+            if r.random() < .1:  # text directly in the article's container
+                parts.append(f"{self.words(3, 40, MAIN)}<br><br>")
+            if r.random() < .06:
+                parts.append(f'<p>{self.words(3, 30, MAIN)} <span class="{r.choice(["ad", "sponsored", "share", "cookie-notice"])}">{self.words(1, 6)}</span></p>')
             if r.random() < .08:
                 parts.append(self.part(r.choice(["advert", "share", "side", "notice", "form"])))
         if r.random() < .12:
@@ -94,10 +98,21 @@ class Layouts:
         tag, name = r.choice(ARTICLES)
         return self.element(tag, name, "".join(parts))
 
+    def loose(self, kind: str) -> str:
+        """A menu, an advert's heading or a copyright line that stands directly in the page."""
+        if kind == "menu":
+            return self.random.choice([" | ", " ", " - "]).join(f'<a href="#">{self.words(1, 2)}</a>' for _ in range(self.random.randint(2, 8)))
+        return "&copy; " + self.words(2, 12) if kind == "footer" else self.words(1, 4)
+
     def page(self) -> str:
         r = self.random
+        if r.random() < .03:  # nothing but text
+            body = "".join(f"<{t}>{self.words(1, 30, MAIN)}</{t}>" for t in r.choices(["p", "p", "p", "div", "h1"], k=r.randint(1, 4)))
+            return body if r.random() < .5 else f"<html><body>{body}</body></html>"
         before = [self.part(k) for k in ("header", "menu", "notice", "advert", "form") if r.random() < .5]
         after = [self.part(k) for k in ("share", "advert", "comments", "side", "form", "footer") if r.random() < .5]
+        before += [self.loose(k) for k in ("menu", "advert") if r.random() < .2]
+        after += [self.loose(k) for k in ("advert", "footer", "menu") if r.random() < .15]
         r.shuffle(before)
         middle = self.article() if r.random() < .97 else ""
         if r.random() < .3:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from emporia.llm import dom
 from emporia.llm.layouts import MAIN, Layouts
 
-TRAINING_PAGES = 2000
+TRAINING_PAGES = 2500
 PAGES_PER_SEED = 50
-TREES = 12
+TREES = 14
 DEPTH = 6
 STEP = 0.5
 BATCH_CHARS = 4_000_000
@@ -42,7 +42,7 @@ GROUPS = {
     "share": "share sharing social follow tags",
 }
 _GROUP_OF = {name: i for i, names in enumerate(GROUPS.values()) for name in names.split()}
-TEXT_TAGS = ("p", "h1", "h2", "li", "ul", "div", "table")
+TEXT_TAGS = ("text", "p", "h1", "h2", "li", "ul", "div", "table")
 
 
 def features(blocks: list[dom.Block]) -> np.ndarray:
@@ -75,7 +75,9 @@ def features(blocks: list[dom.Block]) -> np.ndarray:
     columns = [np.log1p(chars), np.log1p(own_chars), chars / max(chars[0], 1), chars / some[up], chars / elements, links / some,
                points / some, [b.depth for b in blocks], place, siblings[up], siblings, alike,
                *[[b.tag == t for b in blocks] for t in TEXT_TAGS]]
-    return np.column_stack([np.column_stack(columns), own, inside]).astype(np.float32)
+    # Whether any name at all speaks against main text is the first thing to ask; each single name is rare.
+    against = [own[:, 1:].max(axis=1), inside[:, 1:].max(axis=1)]
+    return np.column_stack([*columns, *against, own, inside]).astype(np.float32)
 
 
 def keep_blocks(blocks: list[dom.Block], probability: np.ndarray) -> np.ndarray:

@@ -383,3 +383,25 @@ def test_pipeline_stages_keep_rows_that_share_an_id_apart(spark):
     assert {(k["doc_id"], k["text"]) for k in kept} == {t for t in texts if not t[1].startswith(copied[0])} | {(1, " ".join(copied))}
     mixed = corpus_pipeline.mix(spark, docs, "").collect()  # one source, so each document is taken once
     assert sorted((m["doc_id"] or 0, m["text"]) for m in mixed) == sorted((i or 0, t) for i, t in texts)
+
+
+ARTICLE = "<article><h1>A title</h1>" + "".join(f"<p>Paragraph {i} of the story, with some more words in it.</p>" for i in range(4)) + "</article>"
+
+
+@pytest.mark.parametrize("page", [
+    "<a href=/>Home</a> | <a href=/n>News</a>{}", "<div class=wrapper>Advertisement{}</div>", "{}&copy; 2026 Example Corp. All rights reserved.",
+    "<span class=cookie-notice>We use cookies</span>{}", "<script src=//cdn.example/>var a=1;</script>{}",
+    "{}<form><label>Your name</label><select><option>One<option>Two</select></form>"])
+def test_loose_text_around_an_article_is_left_out(trees, page):
+    # Pages made up for the test: what stands beside the article has no element of its own.
+    blocks = dom.parse(f"<html><body>{page.format(ARTICLE)}</body></html>")
+    found = pages.main_text(blocks, pages.keep_blocks(blocks, trees.probability(pages.features(blocks))))
+    assert found == "A title " + " ".join(f"Paragraph {i} of the story, with some more words in it." for i in range(4))
+
+
+def test_text_of_given_pages_is_their_article(spark, trees, data_root):
+    wanted = F.regexp_extract("html", r"(?s)<article[^>]*>(.*?)</article>", 1)
+    rows = pages.extract_text(spark.read.parquet(f"{data_root}/odd/pages.parquet").withColumn("article", wanted), trees)
+    alone = pages.extract_text(rows.select("page_id", "text", F.concat(F.lit("<article>"), "article", F.lit("</article>")).alias("html")).withColumnRenamed(
+        "text", "whole"), trees)
+    assert alone.where("whole <> text and whole <> ''").count() == 0 and rows.where("text <> ''").count() > 200
