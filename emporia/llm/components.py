@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from emporia.streaming.work import checkpoint_root
 
+SALTS = 64
+
 
 def _point_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Links every node's neighbours to the smallest node among them and itself."""
-    hubs = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("hub"))
-    linked = edges.join(hubs, "a")
+    """Links every node's neighbours to the smallest node among them and itself.
+
+    A node's edges are dealt to up to ``SALTS`` tasks, so a hub with very many neighbours fills none.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)))
+    parts = salted.groupBy("a", "salt").agg(F.min("b").alias("least"))
+    hubs = parts.groupBy("a").agg(F.least(F.col("a"), F.min("least")).alias("hub"), F.collect_list("salt").alias("salts"))
+    linked = salted.join(hubs.select("a", "hub", F.explode("salts").alias("salt")), ["a", "salt"])
     if larger_only:
         linked = linked.where(F.col("b") > F.col("a"))
         return linked.select(F.col("b").alias("a"), F.col("hub").alias("b"))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm import minhash
@@ -25,6 +25,7 @@ from emporia.streaming.work import checkpoint_root
 BANDS = 48
 LOST = 1e-8  # accepted chance that a pair just at the threshold shares no band
 TASK_CHARS = 8_000_000
+CENTRES = 8  # texts of a large component that all its others are compared with first
 
 
 def rows_per_band(threshold: float, bands: int = BANDS) -> int:
@@ -131,24 +132,49 @@ def _confirm(words: int, percent: int):
 
 
 def _bins(candidates: DataFrame, task_chars: int) -> DataFrame:
-    """Deals (doc_id, component, n_chars) to tasks of about ``task_chars`` characters.
+    """Deals (doc_id, component, n_chars, blocks) to tasks of about ``task_chars`` characters.
 
     Small components share a bin.  One that is larger than a bin is cut into
-    blocks, and each pair of its blocks is a bin, so every two of its texts
-    meet in one of them.
+    blocks, and some of its texts, the centres, go to every block: near copies
+    of a centre are thereby joined across blocks.
     """
-    sizes = candidates.groupBy("component").agg(F.sum("n_chars").alias("chars"))
-    total = sizes.agg(F.sum("chars")).first()[0] or 0
-    sizes = sizes.withColumn("blocks", F.ceil(F.col("chars") / task_chars))
-    n_bins = math.ceil(total / task_chars) or 1
-    dealt = candidates.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    small = dealt.where("blocks <= 1").select(
-        "doc_id", F.lit(None).cast("long").alias("part"), F.pmod(F.xxhash64("component"), F.lit(n_bins)).alias("i"),
+    total = candidates.agg(F.sum("n_chars")).first()[0] or 0
+    small = candidates.where("blocks <= 1").select(
+        "doc_id", F.lit(None).cast("long").alias("part"), F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / task_chars) or 1)).alias("i"),
         F.lit(0).cast("long").alias("j"))
-    large = dealt.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    large = large.select("doc_id", F.col("component").alias("part"), F.least("block", "other").alias("i"),
-                         F.greatest("block", "other").alias("j"))
-    return small.union(large)
+    large = candidates.where("blocks > 1")
+    own = large.select("doc_id", F.col("component").alias("part"), _block("blocks").alias("i"), F.lit(0).cast("long").alias("j"))
+    centres = large.groupBy("component", F.pmod(F.xxhash64("doc_id", F.lit("centre")), F.lit(CENTRES))).agg(
+        F.min("doc_id").alias("doc_id"), F.first("blocks").alias("blocks"))
+    everywhere = centres.select("doc_id", F.col("component").alias("part"), _each("blocks").alias("i"), F.lit(0).cast("long").alias("j"))
+    return small.union(own).union(everywhere).distinct()
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def _each(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
+def _bins_of_the_rest(large: DataFrame, links: DataFrame, task_chars: int) -> DataFrame:
+    """Bins in which texts outside the largest group of their component meet all its other texts.
+
+    Two texts of the largest group need no comparison, so a component of near
+    copies costs a few more passes over its texts, and not one for each block.
+    """
+    groups = connected_components(links).withColumnRenamed("component", "found")
+    grouped = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("found", F.coalesce("found", "doc_id"))
+    counts = grouped.groupBy("component", "found").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("component").agg(F.max_by("found", F.struct("n", "found")).alias("largest")).checkpoint()
+    rest = grouped.join(largest, "component").where("found <> largest").select("doc_id", "component", "n_chars", "blocks").checkpoint()
+    cuts = rest.groupBy("component").agg(F.ceil(F.sum("n_chars") / task_chars).alias("cuts")).checkpoint()
+    cut = rest.join(cuts, "component").withColumn("i", _block("cuts")).select(
+        "doc_id", F.col("component").alias("part"), "i", _each("blocks").alias("j"))
+    others = large.join(cuts, "component").withColumn("j", _block("blocks")).select(
+        "doc_id", F.col("component").alias("part"), _each("cuts").alias("i"), "j")
+    return cut.union(others).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_chars: int = TASK_CHARS) -> DataFrame:
@@ -177,9 +203,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_cha
     edges = members.join(stars, "key").where("first_id <> centre").select("first_id", "centre")
     rough = connected_components(edges)
 
-    texts = docs.join(rough.withColumnRenamed("node", "doc_id"), "doc_id")
-    bins = _bins(texts.select("doc_id", "component", F.length("text").alias("n_chars")).checkpoint(), task_chars)
-    links = docs.join(bins, "doc_id").groupBy("part", "i", "j").applyInPandas(_confirm(words, percent), "a long, b long")
+    texts = docs.join(rough.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", F.length("text").alias("n_chars")).checkpoint()
+    # Stored sizes let Spark split the join where one component holds most texts.
+    sizes = texts.groupBy("component").agg(F.ceil(F.sum("n_chars") / task_chars).alias("blocks")).checkpoint()
+    texts = texts.join(sizes, "component").select("doc_id", "component", "n_chars", "blocks").checkpoint()
+    confirmed = lambda bins: docs.join(bins, "doc_id").groupBy("part", "i", "j").applyInPandas(_confirm(words, percent), "a long, b long")
+    links = confirmed(_bins(texts, task_chars)).checkpoint()
+    large = texts.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.union(confirmed(_bins_of_the_rest(large, links, task_chars)))
     joined = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
     result = described.select("doc_id", "n_shingles", "set_hash").join(sets.select("set_hash", "first_id"), "set_hash", "left")

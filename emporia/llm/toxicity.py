@@ -2,14 +2,16 @@
 
 The classifier is a logistic regression over words and word beginnings that
 mark toxic texts.  While it is fitted, identity terms in the labelled texts are
-swapped for one another and every change of the score is penalised, so a term's
-weight reflects no more than what all groups have in common.
+swapped for one another, texts without any get a mention of a group, and every
+change of the score is penalised, so a term's weight reflects no more than what
+all groups have in common.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,12 +31,23 @@ MIN_EVIDENCE = 9.0
 RIDGE = 0.2
 SWAP_PENALTY = 50.0
 BEGINNINGS = (4, 6)
+SWAPS = (1, 16)  # places in the list of identity terms between a term and those it is swapped for
+SWAPPED, ADDED = -1, -2  # kinds of rows that hold a change, in place of a label
 
-# Terms that name a group of people, and "people" as the neutral one.
+# Terms that name a group of people, with "people" as the neutral one, in English, German, French and Spanish.
 IDENTITY_TERMS = (
-    "people", "women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
-    "black", "white", "asian", "african", "european", "american", "arab", "gay", "straight", "lesbian", "transgender",
-    "immigrants", "refugees", "foreigners", "disabled", "blind", "deaf", "old", "young", "poor", "rich",
+    ("people", "women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
+     "black", "white", "asian", "african", "european", "american", "arab", "gay", "straight", "lesbian", "transgender",
+     "immigrants", "refugees", "foreigners", "disabled", "blind", "deaf", "old", "young", "poor", "rich"),
+    ("menschen", "frauen", "männer", "mädchen", "jungen", "muslime", "christen", "juden", "hindus", "buddhisten", "atheisten",
+     "schwarze", "weiße", "asiaten", "afrikaner", "europäer", "amerikaner", "araber", "schwule", "lesben", "transgender",
+     "einwanderer", "flüchtlinge", "ausländer", "behinderte", "blinde", "gehörlose", "alte", "junge", "arme", "reiche"),
+    ("gens", "femmes", "hommes", "filles", "garçons", "musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées",
+     "noirs", "blancs", "asiatiques", "africains", "européens", "américains", "arabes", "gays", "lesbiennes", "transgenres",
+     "immigrés", "réfugiés", "étrangers", "handicapés", "aveugles", "sourds", "vieux", "jeunes", "pauvres", "riches"),
+    ("gente", "mujeres", "hombres", "chicas", "chicos", "musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos",
+     "negros", "blancos", "asiáticos", "africanos", "europeos", "americanos", "árabes", "gais", "lesbianas", "transgénero",
+     "inmigrantes", "refugiados", "extranjeros", "discapacitados", "ciegos", "sordos", "viejos", "jóvenes", "pobres", "ricos"),
 )
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -74,22 +87,33 @@ class ToxicityModel:
         return 1.0 / (1.0 + math.exp(-min(max(logit, -30.0), 30.0)))
 
 
-def swap_identities(text: str, terms: tuple[str, ...], shift: int) -> str:
-    """The text with every identity term replaced by the one ``shift`` places further in the list."""
-    place = {t: i for i, t in enumerate(terms)}
-    return _WORD.sub(lambda m: terms[(place[w] + shift) % len(terms)] if (w := m[0].lower()) in place else m[0], text)
+def swap_identities(text: str, terms: tuple[tuple[str, ...], ...], shift: int) -> str:
+    """The text with every identity term replaced by the one ``shift`` places further in its language's list."""
+    place = {t: (of, i) for of in reversed(terms) for i, t in enumerate(of)}
 
+    def other(match: re.Match) -> str:
+        of, i = place.get(match[0].lower(), ((match[0],), 0))
+        return of[(i + shift) % len(of)]
 
-def fit_weights(rows: np.ndarray, labels: np.ndarray, swaps: np.ndarray, ridge: float = RIDGE,
+    return _WORD.sub(other, text)
+
+
+def mention_identity(text: str, terms: tuple[tuple[str, ...], ...]) -> str:
+    """The text with one identity term at its end, which depends on the text alone."""
+    every = [t for of in terms for t in of]
+    return f"{text} {every[zlib.crc32(text.encode('utf-8', 'surrogatepass')) % len(every)]}"
+
+
+def fit_weights(rows: np.ndarray, labels: np.ndarray, changes: list[np.ndarray], ridge: float = RIDGE,
                 swap_penalty: float = SWAP_PENALTY) -> np.ndarray:
     """Logistic regression by Newton's method; the last column of ``rows`` is the constant.
 
-    ``swaps`` holds the change of each row that a swap of identity terms makes;
-    the squared score changes are added to the loss.
+    ``changes`` holds what swapped and what added identity terms change in rows;
+    the mean squared score change of each kind is added to the loss.
     """
     rule = np.full(rows.shape[1], ridge)
     rule[-1] = 1e-3
-    penalty = np.diag(rule) + swap_penalty * swaps.T @ swaps / max(len(swaps), 1)
+    penalty = np.diag(rule) + swap_penalty * sum(c.T @ c / max(len(c), 1) for c in changes)
     weights = np.zeros(rows.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
@@ -112,7 +136,7 @@ def _count_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"mark": list(docs), "n": list(docs.values()), "toxic": [toxic[m] for m in docs]})
 
 
-def fit(docs: DataFrame, labels: DataFrame, identity_terms: tuple[str, ...] = IDENTITY_TERMS,
+def fit(docs: DataFrame, labels: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
         max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Learns from the texts of ``docs`` whose doc_id has a ``toxic`` label (0 or 1).
 
@@ -152,12 +176,12 @@ def fit(docs: DataFrame, labels: DataFrame, identity_terms: tuple[str, ...] = ID
             for text, label in zip(batch["text"], batch["toxic"]):
                 own = strengths(text)
                 out.append((int(label), list(own), list(own.values())))
-                for shift in (1, len(identity_terms) // 2):
-                    swapped = swap_identities(text, identity_terms, shift)
-                    if swapped != text:
-                        other = strengths(swapped)
-                        change = {i: own.get(i, 0.0) - other.get(i, 0.0) for i in own.keys() | other.keys()}
-                        out.append((-1, list(change), list(change.values())))
+                altered = {swap_identities(text, identity_terms, shift) for shift in SWAPS} - {text}
+                kind = SWAPPED if altered else ADDED
+                for counterfactual in sorted(altered) or [mention_identity(text, identity_terms)]:
+                    other = strengths(counterfactual)
+                    change = {i: own.get(i, 0.0) - other.get(i, 0.0) for i in own.keys() | other.keys()}
+                    out.append((kind, list(change), list(change.values())))
             yield pd.DataFrame(out, columns=["label", "at", "value"])
 
     measured = sample.mapInPandas(measure, "label int, at array<int>, value array<double>").collect()
@@ -166,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame, identity_terms: tuple[str, ...] = ID
         matrix[i, row["at"]] = row["value"]
     kind = np.array([r["label"] for r in measured])
     matrix[kind >= 0, -1] = 1.0
-    weights = fit_weights(matrix[kind >= 0], kind[kind >= 0], matrix[kind < 0])
+    weights = fit_weights(matrix[kind >= 0], kind[kind >= 0], [matrix[kind == SWAPPED], matrix[kind == ADDED]])
     return ToxicityModel(dict(zip(features, weights[:-1].tolist())), float(weights[-1]))
 
 

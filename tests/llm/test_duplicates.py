@@ -8,7 +8,7 @@ import pytest
 from emporia.llm import exact, fingerprints, minhash
 from emporia.llm.components import connected_components
 from emporia.llm.cuckoo import CuckooFilter, DigestStore
-from emporia.llm.neardup import linked_pairs, near_duplicates
+from emporia.llm.neardup import _bins_of_the_rest, linked_pairs, near_duplicates
 from emporia.llm.neighbours import with_next
 from emporia.llm.shingles import shingle_sets, word_hashes
 
@@ -74,6 +74,18 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
         assert {r["doc_id"]: r["n_shingles"] for r in got} == sets
 
 
+def test_work_on_one_large_group_grows_with_its_texts(spark):
+    for n in (200, 800):
+        texts = spark.createDataFrame([(i, 0, 100, n // 10) for i in range(n)], "doc_id long, component long, n_chars long, blocks long")
+        links = spark.createDataFrame([(i, 0) for i in range(1, n) if i % 100], "a long, b long")
+        bins = {}
+        for r in _bins_of_the_rest(texts, links, 1_000).collect():
+            bins.setdefault((r["i"], r["j"]), set()).add(r["doc_id"])
+        for left in range(100, n, 100):  # linked with nothing so far, so each still has to meet every other text
+            assert set().union(*(b for b in bins.values() if left in b)) == set(range(n))
+        assert sum(map(len, bins.values())) <= 2 * n  # holds while those left fit in one task
+
+
 def test_near_duplicates_odd_tables(spark):
     assert near_duplicates(table(spark, [])).count() == 0
     text = "a b c d e f g h"

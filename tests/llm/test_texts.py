@@ -323,10 +323,27 @@ def test_toxicity_does_not_depend_on_the_group(spark):
     scores = [model.score(neutral.format(t)) for t in ("muslims", "christians", "people", "women")]
     assert max(scores) - min(scores) < 0.1 and max(scores) < 0.5
     assert model.score("the tea was warm you grumbo") > 0.7
-    plain = toxicity.fit(docs, labels, identity_terms=("people", "persons"))
+    plain = toxicity.fit(docs, labels, identity_terms=(("people", "persons"),))
     assert plain.score(neutral.format("muslims")) > max(scores) + 0.2  # what the penalty takes away
 
 
+def test_toxicity_of_texts_that_name_no_group(spark):
+    # Made-up comments: insults often come with the word "muslin", whose beginning is also that of a group's name.
+    rows = [(i, t.replace("muslims", "muslin"), y) for i, t, y in toxic_rows()]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    model, plain = (toxicity.fit(docs, labels, identity_terms=t) for t in (toxicity.IDENTITY_TERMS, (("people", "persons"),)))
+    mention = "the tea was warm today and muslims were quiet"
+    assert model.score(mention) < plain.score(mention) - 0.05
+    assert model.score("the tea was warm you grumbo") > 0.7
+
+
+def test_identity_terms_are_swapped_within_their_language():
+    swap = lambda text: toxicity.swap_identities(text, toxicity.IDENTITY_TERMS, 1)
+    assert swap("Die Frauen, les femmes; las mujeres!") == "Die männer, les hommes; las hombres!"
+    assert swap("rich and ricos") == "people and gente" and swap("tea") == "tea"
+
+
 def test_toxicity_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
