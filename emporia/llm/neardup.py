@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm import minhash
-from emporia.llm.components import connected_components
+from emporia.llm.components import SALTS, connected_components
 from emporia.llm.shingles import chunks, shingle_sets
 from emporia.streaming.work import checkpoint_root
 
@@ -56,8 +56,8 @@ def _describe(words: int, rows: int, smallest: int):
                     for j in range(rows):
                         key = minhash.mix(key + bands[:, j])
                     keys.append(key.view(np.int64))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[start:end], "n_shingles": sizes,
-                                    "set_hash": hashes, "keys": keys})
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[start:end], "n_chars": [len(t) for t in texts[start:end]],
+                                    "n_shingles": sizes, "set_hash": hashes, "keys": keys})
 
     return run
 
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_cha
     smallest = math.ceil(percent / (100 - percent)) if percent < 100 else 1 << 62
     described = docs.mapInPandas(
         _describe(words, rows_per_band(percent / 100), smallest),
-        "doc_id long, n_shingles long, set_hash binary, keys array<long>").checkpoint()
+        "doc_id long, n_chars long, n_shingles long, set_hash binary, keys array<long>").checkpoint()
 
     # Equal sets count once from here on; only their smallest document is compared.
     sets = described.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_cha
     edges = members.join(stars, "key").where("first_id <> centre").select("first_id", "centre")
     rough = connected_components(edges)
 
-    texts = docs.join(rough.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", F.length("text").alias("n_chars")).checkpoint()
+    texts = described.join(rough.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", "n_chars").checkpoint()
     # Stored sizes let Spark split the join where one component holds most texts.
     sizes = texts.groupBy("component").agg(F.ceil(F.sum("n_chars") / task_chars).alias("blocks")).checkpoint()
     texts = texts.join(sizes, "component").select("doc_id", "component", "n_chars", "blocks").checkpoint()
@@ -214,8 +214,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_cha
         links = links.union(confirmed(_bins_of_the_rest(large, links, task_chars)))
     joined = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
-    result = described.select("doc_id", "n_shingles", "set_hash").join(sets.select("set_hash", "first_id"), "set_hash", "left")
-    result = result.join(joined, "first_id", "left")
+    # A set that very many documents share is met by them in up to SALTS tasks.
+    rows = described.select("doc_id", "n_shingles", "set_hash", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    shared = rows.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(
+        F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts"))
+    shared = shared.join(joined, "first_id", "left").select("set_hash", "first_id", "component", F.explode("salts").alias("salt"))
+    result = rows.join(shared, ["set_hash", "salt"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
