@@ -25,10 +25,8 @@ def _point_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     hubs = parts.groupBy("a").agg(F.least(F.col("a"), F.min("least")).alias("hub"), F.collect_list("salt").alias("salts"))
     linked = salted.join(hubs.select("a", "hub", F.explode("salts").alias("salt")), ["a", "salt"])
     if larger_only:
-        linked = linked.where(F.col("b") > F.col("a"))
-        return linked.select(F.col("b").alias("a"), F.col("hub").alias("b"))
-    own = hubs.select("a", F.col("hub").alias("b"))
-    return linked.select(F.col("b").alias("a"), F.col("hub").alias("b")).union(own)
+        return linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("hub").alias("b"))
+    return linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("hub").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

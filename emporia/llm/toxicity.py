@@ -185,12 +185,17 @@ def fit(docs: DataFrame, labels: DataFrame, identity_terms: tuple[tuple[str, ...
             yield pd.DataFrame(out, columns=["label", "at", "value"])
 
     measured = sample.mapInPandas(measure, "label int, at array<int>, value array<double>").collect()
-    matrix = np.zeros((len(measured), len(features) + 1))
-    for i, row in enumerate(measured):
-        matrix[i, row["at"]] = row["value"]
     kind = np.array([r["label"] for r in measured])
-    matrix[kind >= 0, -1] = 1.0
-    weights = fit_weights(matrix[kind >= 0], kind[kind >= 0], [matrix[kind == SWAPPED], matrix[kind == ADDED]])
+
+    def matrix(chosen: np.ndarray) -> np.ndarray:
+        out = np.zeros((chosen.sum(), len(features) + 1))
+        for i, at in enumerate(np.flatnonzero(chosen)):
+            out[i, measured[at]["at"]] = measured[at]["value"]
+        return out
+
+    rows = matrix(kind >= 0)
+    rows[:, -1] = 1.0
+    weights = fit_weights(rows, kind[kind >= 0], [matrix(kind == SWAPPED), matrix(kind == ADDED)])
     return ToxicityModel(dict(zip(features, weights[:-1].tolist())), float(weights[-1]))
 
 
