@@ -21,14 +21,21 @@ def _point_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     A node's edges are dealt to up to ``SALTS`` tasks, so a hub with very many neighbours fills none.
     """
     salted = edges.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)))
-    parts = salted.groupBy("a", "salt").agg(F.min("b").alias("least"))
-    hubs = parts.groupBy("a").agg(F.least(F.col("a"), F.min("least")).alias("hub"), F.collect_list("salt").alias("salts"))
+    hubs = salted.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("hub"), F.collect_set("salt").alias("salts"))
     linked = salted.join(hubs.select("a", "hub", F.explode("salts").alias("salt")), ["a", "salt"])
     if larger_only:
         return linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("hub").alias("b"))
     return linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("hub").alias("b"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has at most one edge to a smaller one, which has none itself."""
+    role = lambda node, up, down: F.struct(F.col(node).alias("node"), F.lit(up).alias("up"), F.lit(down).alias("down"))
+    ends = edges.select(F.inline(F.array(role("a", 1, 0), role("b", 0, 1))))
+    nodes = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return (nodes.agg(F.max("roles")).first()[0] or 1) == 1
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns ``node`` and ``component`` (its smallest reachable node) for every node that ``edges`` links.
 
@@ -39,14 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left, right = edges.columns
     edges = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
     edges = edges.where("a <> b").distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _point_to_smallest(both, larger_only=True).where("a <> b").distinct()
+    while not _are_stars(edges):
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        large = _point_to_smallest(both, larger_only=True).where("a <> b")
         edges = _point_to_smallest(large, larger_only=False).where("a <> b").distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = edges.select(F.col("b").alias("a")).distinct().select("a", F.col("a").alias("b"))
     return edges.union(roots).toDF("node", "component")

@@ -128,6 +128,20 @@ def test_connected_components(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
+def jobs_of(spark, name, run):
+    """Number of Spark jobs that a call starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    run()
+    found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    spark.sparkContext.setJobGroup("other", "other")
+    return found
+
+
+def test_components_of_stars_take_no_rounds(spark):
+    stars = spark.createDataFrame([(i, i % 7) for i in range(7, 100)], "x long, y long")
+    assert jobs_of(spark, "stars", lambda: connected_components(stars)) <= 6
+
+
 def test_exact_duplicates(spark):
     rows = [(1, "a"), (2, "a"), (3, "a "), (4, None), (5, ""), (6, "A"), (2, "a"), (None, "b"), (None, "b"), (9, "long " * 50_000)]
     got = exact.exact_duplicates(table(spark, rows)).collect()
