@@ -118,36 +118,56 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def smallest_reachable(n: int, links: list[tuple[int, int]]) -> list[int]:
+    """The smallest of the numbers below ``n`` that each one reaches over links."""
+    parent = list(range(n))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i, j in links:
+        i, j = root(i), root(j)
+        parent[max(i, j)] = min(i, j)
+    return [root(i) for i in range(n)]
+
+
 def _confirm(words: int, percent: int):
-    """Confirmed links among the texts of one bin."""
+    """Links every text of one bin to the first text of its group: the smallest centre or else the smallest text."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id")
+        group = group.sort_values(["centre", "doc_id"], ascending=[False, True])
         ids, texts = group["doc_id"].to_numpy(), group["text"].tolist()
         sets = [s for start, end in chunks(texts) for s in shingle_sets(texts[start:end], words)]
-        links = linked_pairs(sets, percent)
-        return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}, dtype="int64")
+        repeated = np.flatnonzero(ids[1:] == ids[:-1]).tolist()
+        first = ids[smallest_reachable(len(ids), linked_pairs(sets, percent) + [(i, i + 1) for i in repeated])]
+        linked = first != ids
+        return pd.DataFrame({"part": group["part"].to_numpy()[linked], "a": ids[linked], "b": first[linked]})
 
     return run
 
 
-def _bins(candidates: DataFrame, task_chars: int) -> DataFrame:
-    """Deals (doc_id, component, n_chars, blocks) to tasks of about ``task_chars`` characters.
+def _bins(texts: DataFrame, bins: int) -> DataFrame:
+    """Deals (doc_id, component, n_chars, blocks) to tasks; components of one block share ``bins`` bins.
 
-    Small components share a bin.  One that is larger than a bin is cut into
-    blocks, and some of its texts, the centres, go to every block: near copies
-    of a centre are thereby joined across blocks.
+    A component that is larger than a bin is cut into blocks.
     """
-    total = candidates.agg(F.sum("n_chars")).first()[0] or 0
-    small = candidates.where("blocks <= 1").select(
-        "doc_id", F.lit(None).cast("long").alias("part"), F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / task_chars) or 1)).alias("i"),
-        F.lit(0).cast("long").alias("j"))
-    large = candidates.where("blocks > 1")
-    own = large.select("doc_id", F.col("component").alias("part"), _block("blocks").alias("i"), F.lit(0).cast("long").alias("j"))
+    one = F.col("blocks") <= 1
+    return texts.select(
+        "doc_id", F.when(~one, F.col("component")).alias("part"),
+        F.when(one, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(_block("blocks")).alias("i"),
+        F.lit(0).cast("long").alias("j"), F.lit(False).alias("centre"))
+
+
+def _with_centres(bins: DataFrame, large: DataFrame) -> DataFrame:
+    """Adds some texts of each large component, the centres, to all its blocks: near copies of a centre are thereby joined."""
     centres = large.groupBy("component", F.pmod(F.xxhash64("doc_id", F.lit("centre")), F.lit(CENTRES))).agg(
         F.min("doc_id").alias("doc_id"), F.first("blocks").alias("blocks"))
-    everywhere = centres.select("doc_id", F.col("component").alias("part"), _each("blocks").alias("i"), F.lit(0).cast("long").alias("j"))
-    return small.union(own).union(everywhere).distinct()
+    everywhere = centres.select("doc_id", F.col("component").alias("part"), _each("blocks").alias("i"),
+                                F.lit(0).cast("long").alias("j"), F.lit(True).alias("centre"))
+    return bins.union(everywhere).groupBy("doc_id", "part", "i", "j").agg(F.max("centre").alias("centre"))
 
 
 def _block(blocks: str) -> Column:
@@ -161,15 +181,17 @@ def _each(blocks: str) -> Column:
 def _bins_of_the_rest(large: DataFrame, links: DataFrame, task_chars: int) -> DataFrame:
     """Bins in which texts outside the largest group of their component meet all its other texts.
 
-    Two texts of the largest group need no comparison, so a component of near
-    copies costs a few more passes over its texts, and not one for each block.
+    ``links`` has the first text ``b`` of the group in which a text ``a`` was
+    found.  Two texts of the largest group need no comparison, so a component of
+    near copies costs a few more passes over its texts, and not one for each block.
     """
-    groups = connected_components(links).withColumnRenamed("component", "found")
-    grouped = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("found", F.coalesce("found", "doc_id"))
+    groups = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("found"))
+    grouped = large.join(groups, "doc_id", "left").withColumn("found", F.coalesce("found", "doc_id"))
     counts = grouped.groupBy("component", "found").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("component").agg(F.max_by("found", F.struct("n", "found")).alias("largest")).checkpoint()
+    # One row for each component of more than task_chars characters, so few.
+    largest = F.broadcast(counts.groupBy("component").agg(F.max_by("found", F.struct("n", "found")).alias("largest")))
     rest = grouped.join(largest, "component").where("found <> largest").select("doc_id", "component", "n_chars", "blocks").checkpoint()
-    cuts = rest.groupBy("component").agg(F.ceil(F.sum("n_chars") / task_chars).alias("cuts")).checkpoint()
+    cuts = F.broadcast(rest.groupBy("component").agg(F.ceil(F.sum("n_chars") / task_chars).alias("cuts")))
     cut = rest.join(cuts, "component").withColumn("i", _block("cuts")).select(
         "doc_id", F.col("component").alias("part"), "i", _each("blocks").alias("j"))
     others = large.join(cuts, "component").withColumn("j", _block("blocks")).select(
@@ -203,16 +225,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_cha
     edges = members.join(stars, "key").where("first_id <> centre").select("first_id", "centre")
     rough = connected_components(edges)
 
-    texts = described.join(rough.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", "n_chars").checkpoint()
-    # Stored sizes let Spark split the join where one component holds most texts.
-    sizes = texts.groupBy("component").agg(F.ceil(F.sum("n_chars") / task_chars).alias("blocks")).checkpoint()
-    texts = texts.join(sizes, "component").select("doc_id", "component", "n_chars", "blocks").checkpoint()
-    confirmed = lambda bins: docs.join(bins, "doc_id").groupBy("part", "i", "j").applyInPandas(_confirm(words, percent), "a long, b long")
-    links = confirmed(_bins(texts, task_chars)).checkpoint()
-    large = texts.where("blocks > 1")
-    if not large.isEmpty():
-        links = links.union(confirmed(_bins_of_the_rest(large, links, task_chars)))
-    joined = connected_components(links).select(F.col("node").alias("first_id"), "component")
+    texts = described.join(rough.withColumnRenamed("node", "doc_id"), "doc_id").groupBy("doc_id", "component").agg(
+        F.sum("n_chars").alias("n_chars")).checkpoint()
+    sizes = texts.groupBy("component").agg(F.sum("n_chars").alias("chars")).checkpoint()
+    total, longest = sizes.agg(F.coalesce(F.sum("chars"), F.lit(0)), F.coalesce(F.max("chars"), F.lit(0))).first()
+    # At most total / task_chars rows.
+    blocks = F.broadcast(sizes.where(F.col("chars") > task_chars).select("component", F.ceil(F.col("chars") / task_chars).alias("blocks")))
+    texts = texts.join(blocks, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+
+    def confirmed(bins: DataFrame) -> DataFrame:
+        return docs.join(bins, "doc_id").groupBy("part", "i", "j").applyInPandas(_confirm(words, percent), "part long, a long, b long")
+
+    bins = _bins(texts, math.ceil(total / task_chars) or 1)
+    if longest <= task_chars:
+        joined = confirmed(bins).select(F.col("a").alias("first_id"), F.col("b").alias("component"))
+    else:
+        large = texts.where("blocks > 1")
+        found = confirmed(_with_centres(bins, large)).checkpoint()
+        links = found.where("part is not null").select("a", "b")
+        rest = confirmed(_bins_of_the_rest(large, links, task_chars).withColumn("centre", F.lit(False)))
+        joined = connected_components(links.union(rest.select("a", "b"))).union(found.where("part is null").select("a", "b")).toDF(
+            "first_id", "component")
 
     # A set that very many documents share is met by them in up to SALTS tasks.
     rows = described.select("doc_id", "n_shingles", "set_hash", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))

@@ -142,6 +142,11 @@ def test_components_of_stars_take_no_rounds(spark):
     assert jobs_of(spark, "stars", lambda: connected_components(stars)) <= 6
 
 
+def test_groups_of_near_duplicates_take_few_jobs(spark):
+    docs = table(spark, edited_copies(3))
+    assert jobs_of(spark, "groups", lambda: near_duplicates(docs, 3, 85)) <= 50
+
+
 def test_exact_duplicates(spark):
     rows = [(1, "a"), (2, "a"), (3, "a "), (4, None), (5, ""), (6, "A"), (2, "a"), (None, "b"), (None, "b"), (9, "long " * 50_000)]
     got = exact.exact_duplicates(table(spark, rows)).collect()
