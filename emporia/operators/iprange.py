@@ -245,8 +245,9 @@ def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
 
 
 # Disjoint tiles number at most twice the ranges plus one per zone, and their
-# block listing adds at most one row per /16 block (65,536).
-MAX_BROADCAST_RANGES = 1_000_000
+# block listing adds at most one row per /16 block (65,536).  Every micro-batch
+# ships them anew, so this keeps one broadcast near 10 MB.
+MAX_BROADCAST_RANGES = 50_000
 
 
 def tiles_broadcastable(ranges: DataFrame, max_ranges: int | None = MAX_BROADCAST_RANGES) -> bool:

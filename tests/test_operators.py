@@ -265,3 +265,9 @@ def test_as_of_lookups_equal_a_search_over_all_versions(spark):
         assert {tuple(g) for g in got.collect()} == want and got.count() == len(facts)
     many = asof.few_versions(table.withColumn("dimension", F.when(F.col("id") == 1, "hot").otherwise("cold")))
     assert many == {"hot": False, "cold": True}
+
+
+def test_many_address_ranges_are_not_broadcast(spark):
+    ranges = lambda n: spark.range(n).selectExpr("id * 256 AS beginIp", "id * 256 + 255 AS endIp", "'p' AS country", "'a' AS area")
+    assert iprange.inspect_ranges(ranges(1_000)) == (True, True)
+    assert iprange.inspect_ranges(ranges(100_000)) == (True, False)
