@@ -222,6 +222,7 @@ def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
     if broadcast:
         t = F.broadcast(t)
     else:
+        t = t.hint("merge")  # else compressed sizes can still pass for small enough to broadcast
         # A block can be hot (one crawler address sends a large share of all
         # lines): salt its facts and repeat its tiles once per salt.
         hot = hot_keys(tagged, F.col("_ipBlock"), hot_rows)
