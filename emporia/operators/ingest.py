@@ -127,21 +127,23 @@ def _structure(lines: DataFrame, with_headers: bool) -> DataFrame:
     count = 10 if with_headers else 9
     # One regex pass rewrites a matching line to its groups joined by a control
     # character; a line that already holds that character is read with one
-    # pass per group instead.  The groups are computed once, in their own
-    # projection, and every field reads them from there.
-    rewritten = F.regexp_replace(value, pattern, _SEPARATOR.join(f"${i}" for i in range(1, count + 1)))
+    # pass per group instead.  The rewritten line, the groups and the host are
+    # computed once, each in a projection before those that read it more often.
+    lines = lines.select("topic_offset", "value", F.regexp_replace(
+        value, pattern, _SEPARATOR.join(f"${i}" for i in range(1, count + 1))).alias("_rewritten"))
+    rewritten = F.col("_rewritten")
     one_pass = ~value.contains(_SEPARATOR)
     matched = F.when(one_pass, rewritten != value).otherwise(value.rlike(pattern))
     groups = F.when(one_pass, F.split(rewritten, _SEPARATOR)).otherwise(
         F.array(*[F.regexp_extract(value, pattern, i) for i in range(1, count + 1)]))
     parsed = lines.select("topic_offset", "value", F.coalesce(matched, F.lit(False)).alias("_matched"),
-                          groups.alias("_groups"))
+                          F.when(matched, groups).alias("_groups"))  # null for other lines, and so are all fields
     group = {i: F.get(F.col("_groups"), i - 1) for i in range(1, count + 1)}
     request = _dash_null(group[5])
-    staged = parsed.withColumn("_request", F.split(request, " "))
+    referer = _dash_null(group[8])
+    staged = parsed.withColumns({"_request": F.split(request, " "), "_host": F.regexp_extract(referer, ABSOLUTE_URL_HOST, 1)})
     parts = F.col("_request")
     three = F.size(parts) == 3
-    referer = _dash_null(group[8])
     fields = {
         "connectionClientUser": _dash_null(group[1]),
         "connectionClientHost": _dash_null(group[2]),
@@ -153,17 +155,16 @@ def _structure(lines: DataFrame, with_headers: bool) -> DataFrame:
         "responseBodyBytes": _dash_null(group[7]),
         "referer": referer,
         "userAgent": _dash_null(group[9]),
-        "refererDomain": F.nullif(F.regexp_extract(referer, ABSOLUTE_URL_HOST, 1), F.lit("")),
+        "refererDomain": F.nullif(F.col("_host"), F.lit("")),
     }
-    matched = F.col("_matched")
     extra = []
     if with_headers:
         extra = [F.regexp_extract_all(group[10], F.lit(_QUOTED), 1)]
     return staged.select(
         "topic_offset", "value",
-        *[F.when(matched, c).alias(n) for n, c in fields.items()],
-        *[F.when(matched, e).alias("extra_headers") for e in extra],
-        F.when(~matched, F.lit("line does not match the access-log format")).alias("reason"),
+        *[c.alias(n) for n, c in fields.items()],
+        *[e.alias("extra_headers") for e in extra],
+        F.when(~F.col("_matched"), F.lit("line does not match the access-log format")).alias("reason"),
     )
 
 

@@ -7,7 +7,8 @@ lookup goes through *tiles*: the ranges are cut at every /16 block boundary
 and at every point where the winning range changes, giving disjoint pieces
 keyed by block.  A fact then finds its tile with an equi-join on the block
 plus a range condition, which Spark runs as a hash join with at most one match
-per address.
+per address.  Tiles too many to broadcast are sorted together with the facts
+instead, block by block, and each address takes the last tile before it.
 """
 
 from __future__ import annotations
@@ -207,6 +208,32 @@ def location_tiles(ranges: DataFrame, disjoint: bool | None = None) -> DataFrame
     )
 
 
+def _join_last_start(tagged: DataFrame, tiles: DataFrame, hot_rows: int) -> DataFrame:
+    """Left join of each address with its tile: the last of its block that starts by it, if it reaches that far.
+
+    Facts and tiles are sorted together and read once.  A join on the block
+    would compare each address with all tiles of its block, and blocks fill up
+    as the range table grows.
+    """
+    # A block can be hot (one crawler address sends a large share of all
+    # lines): salt its facts and repeat its tiles once per salt.  Invalid
+    # addresses have no block, so no tiles either, and are always spread.
+    block, salts = F.col("_ipBlock"), F.sequence(F.lit(0), F.lit(HOT_KEY_SALTS - 1))
+    hot = hot_keys(tagged, block, hot_rows)
+    row_hash = F.xxhash64(*[F.col(c) for c, d in tagged.dtypes if not d.startswith("map")])
+    salt = F.when(block.isNull() | block.isin(hot), F.pmod(row_hash, F.lit(HOT_KEY_SALTS))).otherwise(F.lit(0))
+    starts = tiles.select(
+        F.col("_block").alias("_ipBlock"), F.col("_lo").alias("_ipKey"), F.struct("_hi", "_country", "_area").alias("_tile"),
+        F.explode(F.when(F.col("_block").isin(hot), salts).otherwise(F.array(F.lit(0)))).alias("_salt"),
+        F.lit(False).alias("_isFact"))
+    rows = tagged.withColumns({"_salt": salt, "_isFact": F.lit(True)}).unionByName(starts, allowMissingColumns=True)
+    so_far = Window.partitionBy("_ipBlock", "_salt").orderBy("_ipKey", "_isFact").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_tile", F.last("_tile", ignorenulls=True).over(so_far)).filter("_isFact").select(
+        *tagged.columns, F.when(F.col("_ipKey") <= F.col("_tile._hi"), block).alias("_block"),
+        F.col("_tile._country").alias("_country"), F.col("_tile._area").alias("_area"))
+
+
 def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
                        country: str = "country", area: str = "area", broadcast: bool = True,
                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -218,25 +245,11 @@ def lookup_ip_location(facts: DataFrame, ip: Column | str, tiles: DataFrame,
     tagged = facts.withColumn("_ipKey", key).withColumn("_ipBlock", ip_bucket(F.col("_ipKey")))
     t = tiles.select(F.col("block").alias("_block"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
                      F.col("country").alias("_country"), F.col("area").alias("_area"))
-    cond = (F.col("_ipBlock") == F.col("_block"))
     if broadcast:
-        t = F.broadcast(t)
+        within = F.col("_ipKey").between(F.col("_lo"), F.col("_hi"))
+        joined = tagged.join(F.broadcast(t), (F.col("_ipBlock") == F.col("_block")) & within, "left")
     else:
-        t = t.hint("merge")  # else compressed sizes can still pass for small enough to broadcast
-        # A block can be hot (one crawler address sends a large share of all
-        # lines): salt its facts and repeat its tiles once per salt.
-        hot = hot_keys(tagged, F.col("_ipBlock"), hot_rows)
-        if hot:
-            tagged = tagged.withColumn("_salt", F.when(F.col("_ipBlock").isin(hot),
-                                                       F.pmod(F.xxhash64(*[F.col(c) for c, d in tagged.dtypes
-                                                                           if not d.startswith("map")]),
-                                                              F.lit(HOT_KEY_SALTS))).otherwise(F.lit(0)))
-            t = t.withColumn("_saltT", F.explode(F.when(F.col("_block").isin(hot),
-                                                        F.sequence(F.lit(0), F.lit(HOT_KEY_SALTS - 1)))
-                                                 .otherwise(F.array(F.lit(0)))))
-            cond = cond & (F.col("_salt") == F.col("_saltT"))
-    cond = cond & (F.col("_lo") <= F.col("_ipKey")) & (F.col("_ipKey") <= F.col("_hi"))
-    joined = tagged.join(t, cond, "left")
+        joined = _join_last_start(tagged, t, hot_rows)
     found = F.col("_block").isNotNull()
     return joined.select(
         *[c for c in facts.columns if c not in (country, area)],

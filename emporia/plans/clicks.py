@@ -38,13 +38,13 @@ def _tiles(wh: Warehouse) -> tuple[DataFrame, bool]:
 def enrich_clicks(clicks: DataFrame, tiles: DataFrame, broadcast_tiles: bool = True) -> DataFrame:
     """The 14 wide click columns (extra input columns such as headers follow them)."""
     extra = [c for c in clicks.columns if c not in CLICK_FIELDS and c != "topic_offset"]
-    wide = click_columns(clicks.drop("topic_offset"))
+    # The time is read before the lookup, the place after it: all in one step, the generated code is too long to be compiled.
+    wide = click_columns(clicks.drop("topic_offset")).withColumn("timestamp", log_time_text("requestTime"))
     located = iprange.lookup_ip_location(wide, F.col("ip"), tiles, country="_country", area="_area",
                                          broadcast=broadcast_tiles)
     province, city = click_region(F.col("_country"))
     return located.select(
-        *CLICK_WIDE_FIELDS, province.alias("province"), city.alias("city"),
-        log_time_text("requestTime").alias("timestamp"), *extra,
+        *CLICK_WIDE_FIELDS, province.alias("province"), city.alias("city"), "timestamp", *extra,
     )
 
 

@@ -271,3 +271,23 @@ def test_many_address_ranges_are_not_broadcast(spark):
     ranges = lambda n: spark.range(n).selectExpr("id * 256 AS beginIp", "id * 256 + 255 AS endIp", "'p' AS country", "'a' AS area")
     assert iprange.inspect_ranges(ranges(1_000)) == (True, True)
     assert iprange.inspect_ranges(ranges(100_000)) == (True, False)
+
+
+def test_addresses_are_not_compared_with_every_range_of_their_block(spark):
+    # Ranges of 16 addresses with gaps of 4 fill one /16 block; one is wide and reaches into the next blocks.
+    ranges = spark.range(3_000).selectExpr("id * 20 AS beginIp", "id * 20 + 15 AS endIp", "concat('p', id) AS country", "'a' AS area")
+    ranges = ranges.union(spark.createDataFrame([(65_000, 200_000, "wide", "a")], ranges.schema))
+    tiles = iprange.location_tiles(ranges, disjoint=True)
+
+    def place(key):
+        if 65_000 <= key <= 200_000:
+            return "wide"
+        return f"p{key // 20}" if key < 60_000 and key % 20 < 16 else iprange.UNKNOWN_COUNTRY
+
+    keys = [*range(0, 60_100, 7), 15, 16, 64_999, 65_000, 65_536, 131_072, 200_000, 200_001]
+    want = sorted([(f"0.{k >> 16}.{k >> 8 & 255}.{k & 255}", place(k)) for k in keys] + [("1.2.3", iprange.UNKNOWN_COUNTRY)] * 2)
+    facts = spark.createDataFrame([(ip,) for ip, _ in want], "ip string")
+    for hot_rows in (100, 1_000_000):
+        found = iprange.lookup_ip_location(facts, F.col("ip"), tiles, broadcast=False, hot_rows=hot_rows)
+        assert sorted((r.ip, r.country) for r in found.collect()) == want
+        assert "Join" not in found._jdf.queryExecution().toString()
